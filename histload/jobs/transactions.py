@@ -277,8 +277,8 @@ SELECT *, CAST(sum(batch_rows - replaced_rows) OVER (ORDER BY business_date) AS
 TRANSACTION_CORRECTIONS_SQL = """
 WITH d AS (SELECT DISTINCT * FROM account_txns WHERE transaction_id IS NOT NULL)
 SELECT transaction_id, count(*) AS deliveries, min(load_timestamp) AS first_load, max(load_timestamp) AS last_load,
-       arg_min(amount, (load_timestamp, amount IS NULL, -amount)) AS first_amount,
-       arg_max(amount, (load_timestamp, amount IS NOT NULL, amount)) AS last_amount,
+       arg_min_null(amount, (load_timestamp, amount IS NULL, -amount)) AS first_amount,
+       arg_max_null(amount, (load_timestamp, amount IS NOT NULL, amount)) AS last_amount,
        count(DISTINCT CAST(start_time AS DATE)) AS partitions,
        count(DISTINCT CAST(start_time AS DATE)) > 1 AS moved,
        coalesce(bool_or(delete_flag), false) AS deleted
@@ -289,6 +289,7 @@ CURRENT_STATE_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY transaction_id
       ORDER BY load_timestamp DESC NULLS LAST, start_time DESC NULLS LAST, amount DESC NULLS LAST,
-               description DESC NULLS LAST) AS rn
+               description DESC NULLS LAST, account_id DESC NULLS LAST, transaction_date DESC NULLS LAST,
+               transaction_type DESC NULLS LAST, end_time DESC NULLS LAST, delete_flag DESC NULLS LAST) AS rn
   FROM account_txns WHERE transaction_id IS NOT NULL) WHERE rn = 1
 """

@@ -76,9 +76,8 @@ def check_batch_keys(batch: DataFrame, key: str = "account_id") -> None:
 
 def stamp(batch: DataFrame, key: str = "account_id", updated_at: str = "start_date", prefix: str = "dbt_") -> DataFrame:
     h = history_columns(prefix)
-    payload = RAW_COLUMNS if set(RAW_COLUMNS) <= set(batch.columns) else batch.columns
     return batch.select(
-        *payload,
+        "*",
         version_id(key, updated_at).alias(h["scd_id"]),
         F.col(updated_at).cast("date").alias(h["updated_at"]),
         F.col(updated_at).cast("date").alias(h["valid_from"]),
@@ -258,3 +257,20 @@ def returns(batches: DataFrame, days: Sequence[dt.date], key: str = "account_id"
         _day_at(days, F.col("__a")).alias("returned_on"),
         F.coalesce(F.col("__first_u") == F.col("__pu"), F.lit(False)).alias("same_version"),
     )
+
+
+def closed_keys(history: DataFrame, key: str = "account_id", prefix: str = "dbt_") -> DataFrame:
+    """Keys with no open row: the greatest end date (the day they were last
+    closed), the start date of that row, and their number of rows."""
+    h = history_columns(prefix)
+    g = history.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.count(F.when(F.col(h["valid_to"]).isNull(), 1)).alias("__open"),
+        F.max(F.struct(F.col(h["valid_to"]).alias("vt"), F.col("start_date").alias("sd"))).alias("__last"),
+        F.count(F.lit(1)).alias("versions"),
+    )
+    return g.where(F.col("__open") == 0).select(
+        key,
+        F.col("__last.vt").alias("closed_on"),
+        F.col("__last.sd").alias("last_start_date"),
+        F.col("versions").cast("bigint"),
+    )
