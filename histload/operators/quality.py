@@ -16,38 +16,42 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     (text compared exactly), empty strings (NULL for non-text columns) and
     the table's repeated rows (rows minus distinct rows).
 
-    All per-column counts come from one aggregation; Spark evaluates the
-    distinct counts together with map-side partial aggregation. The distinct
-    row count is a second aggregation over all columns."""
+    NULL and empty counts come from one plain aggregation. Distinct values
+    come from unpivoting the table to (column, value) pairs, de-duplicated
+    with map-side partial aggregation and then counted per column, which
+    keeps one simple plan however many columns there are. Values are
+    compared through their text form, which is exact for every feed type."""
+    fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("__rows")]
-    for f in df.schema.fields:
+    for i, f in enumerate(fields):
         c = F.col(f"`{f.name}`")
-        aggs.append(F.count(F.when(c.isNull(), 1)).alias(f"n__{f.name}"))
-        aggs.append(F.countDistinct(c).alias(f"d__{f.name}"))
+        aggs.append(F.count(F.when(c.isNull(), 1)).alias(f"n{i}"))
         if isinstance(f.dataType, T.StringType):
-            aggs.append(F.count(F.when(F.length(c) == 0, 1)).alias(f"e__{f.name}"))
-    stats = df.agg(*aggs).withColumn("__k", F.lit(1))
-    dup = df.distinct().agg(F.count(F.lit(1)).alias("__distinct")).withColumn("__k", F.lit(1))
-    both = stats.join(dup, "__k")
-    per_column = []
-    for f in df.schema.fields:
-        empty = F.col(f"e__{f.name}") if isinstance(f.dataType, T.StringType) else F.lit(None)
-        per_column.append(
-            F.struct(
-                F.lit(f.name).alias("column_name"),
-                F.col(f"n__{f.name}").cast("bigint").alias("nulls"),
-                F.col(f"d__{f.name}").cast("bigint").alias("distinct_values"),
-                empty.cast("bigint").alias("empty_strings"),
-            )
+            aggs.append(F.count(F.when(F.length(c) == 0, 1)).alias(f"e{i}"))
+    plain = df.agg(*aggs)
+    per_column = [
+        F.struct(
+            F.lit(i).alias("i"),
+            F.lit(f.name).alias("column_name"),
+            F.col(f"n{i}").alias("nulls"),
+            (F.col(f"e{i}") if isinstance(f.dataType, T.StringType) else F.lit(None).cast("bigint")).alias("empty"),
         )
-    out = both.select("__rows", "__distinct", F.explode(F.array(*per_column)).alias("__c"))
-    return out.select(
+        for i, f in enumerate(fields)
+    ]
+    base = plain.select("__rows", F.explode(F.array(*per_column)).alias("c")).select("__rows", "c.*")
+    pairs = df.select(
+        F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.col(f"`{f.name}`").cast("string").alias("v")) for i, f in enumerate(fields)]))
+    ).select("col.*")
+    distinct = pairs.where(F.col("v").isNotNull()).distinct().groupBy("i").agg(F.count(F.lit(1)).alias("__d"))
+    dup = df.distinct().agg(F.count(F.lit(1)).alias("__distinct")).withColumn("__k", F.lit(1))
+    out = base.join(distinct, "i", "left").withColumn("__k", F.lit(1)).join(dup, "__k")
+    return out.orderBy("i").select(
         F.lit(table_name).alias("table_name"),
-        F.col("__c.column_name").alias("column_name"),
+        "column_name",
         F.col("__rows").cast("bigint").alias("rows"),
-        F.col("__c.nulls").alias("nulls"),
-        F.col("__c.distinct_values").alias("distinct_values"),
-        F.col("__c.empty_strings").alias("empty_strings"),
+        F.col("nulls").cast("bigint").alias("nulls"),
+        F.coalesce("__d", F.lit(0)).cast("bigint").alias("distinct_values"),
+        F.col("empty").cast("bigint").alias("empty_strings"),
         (F.col("__rows") - F.col("__distinct")).cast("bigint").alias("duplicate_rows"),
     )
 

@@ -94,7 +94,7 @@ def write_table(
     schema_name = _schema_of(name)
     if schema_name:
         create_schema_if_absent(spark, schema_name)
-    writer = df.write.format(fmt).mode(mode)
+    writer = (rebalanced(df, partition_by) if partition_by else df).write.format(fmt).mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if location:
@@ -104,6 +104,14 @@ def write_table(
     return spark.table(name).select(*df.columns)
 
 
+def rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Group rows by the table's partition columns before a partitioned
+    write, letting adaptive execution split large partitions and merge small
+    ones, so that each table partition gets a few well-sized files instead
+    of one small file per task."""
+    return df.hint("rebalance", *partition_by)
+
+
 def drop_table(spark: SparkSession, name: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {name}")
 
@@ -189,7 +197,9 @@ def stage_partitions(spark: SparkSession, table: str, new_rows: DataFrame, part_
     name = name or unique_name(f"{table.replace('.', '_')}__parts")
     target_cols = spark.table(table).columns
     drop_table(spark, name)
-    new_rows.select(*target_cols).write.format("parquet").mode("overwrite").partitionBy(part_col).saveAsTable(name)
+    rebalanced(new_rows.select(*target_cols), [part_col]).write.format("parquet").mode("overwrite").partitionBy(
+        part_col
+    ).saveAsTable(name)
     return name
 
 
