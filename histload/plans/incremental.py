@@ -107,17 +107,32 @@ def interrupted_steps(spark: SparkSession, table: str) -> list[Step]:
 
 
 def stage_step(spark: SparkSession, raw: DataFrame, table: str, dates: Sequence[dt.date], first: bool) -> Step:
-    """Steps 1-4: freeze the batch, find touched partitions, stage their new
-    content and log the step as staged. The table is not changed."""
+    """Steps 1-4 for business ``dates`` of the raw feed: freeze the batch,
+    find touched partitions, stage their new content and log the step as
+    staged. The table is not changed. A ``first`` step loads every row
+    arrived by the (single) date and replaces the whole table."""
     dates = sorted(dates)
-    step = Step(uuid.uuid4().hex[:12], dates, "", [])
-    batch_name = unique_name(f"{table.replace('.', '_')}__batch")
-    target = spark.table(table).select(*FACT_COLUMNS)
     if first:
         batch = arrived_by(raw, dates[-1]).withColumn(RUN, F.lit(dates[-1]))
     else:
         batch = runs_of(raw, dates, first_run=False)
-    batch.write.format("parquet").mode("overwrite").saveAsTable(batch_name)
+    return stage_tagged(spark, table, batch, dates, first=first)
+
+
+def stage_tagged(
+    spark: SparkSession,
+    table: str,
+    tagged: DataFrame,
+    dates: Sequence[dt.date],
+    first: bool = False,
+    step_id: str | None = None,
+) -> Step:
+    """Steps 1-4 for a batch already projected and tagged with its run
+    (column ``__run``), whatever its origin (the raw feed, a micro-batch)."""
+    step = Step(step_id or uuid.uuid4().hex[:12], sorted(dates), "", [])
+    batch_name = unique_name(f"{table.replace('.', '_')}__batch")
+    target = spark.table(table).select(*FACT_COLUMNS)
+    tagged.select(*FACT_COLUMNS, RUN).write.format("parquet").mode("overwrite").saveAsTable(batch_name)
     try:
         frozen = spark.table(batch_name)
         if first:
@@ -136,6 +151,16 @@ def stage_step(spark: SparkSession, raw: DataFrame, table: str, dates: Sequence[
     return step
 
 
+def finish_interrupted(spark: SparkSession, table: str) -> None:
+    """Finish every step that was staged but never logged as done."""
+    for step in interrupted_steps(spark, table):
+        finish_step(spark, table, step)
+
+
+def step_done(spark: SparkSession, table: str, step_id: str) -> bool:
+    return any(r["step"] == step_id and r["status"] == "done" for r in _entries(spark, table))
+
+
 def finish_step(spark: SparkSession, table: str, step: Step) -> None:
     """Steps 5-6: swap in the staged partitions, drop emptied ones, log the
     dates as done and drop the stage. Safe to repeat."""
@@ -156,8 +181,7 @@ def load_transactions(
     then delete+insert the dates not done yet, ``dates_per_step`` at a time
     (all at once by default). Returns the table."""
     create_fact_table(spark, table)
-    for step in interrupted_steps(spark, table):
-        finish_step(spark, table, step)
+    finish_interrupted(spark, table)
     done = completed_dates(spark, table)
     todo = sorted(d for d in set(dates) if d not in done)
     if not todo:
