@@ -50,7 +50,9 @@ from histload.sources.tables import (
     distinct_values,
     drop_table,
     partition_filter,
+    rebalanced,
     stage_partitions,
+    table_partitions,
     target_exists,
 )
 
@@ -137,7 +139,7 @@ def stage_tagged(
         frozen = spark.table(batch_name)
         if first:
             touched = distinct_values(frozen, FACT_PARTITION)
-            touched += [v for v in distinct_values(target, FACT_PARTITION) if v not in touched]
+            touched += [v for v in table_partitions(spark, table, FACT_PARTITION) if v not in touched]
             content = frozen.select(*FACT_COLUMNS)
         else:
             touched = distinct_values(touched_partition_values(target, frozen), FACT_PARTITION)
@@ -180,14 +182,17 @@ def load_transactions(
     absent, finish an interrupted step, run the first load if none has run,
     then delete+insert the dates not done yet, ``dates_per_step`` at a time
     (all at once by default). Returns the table."""
-    create_fact_table(spark, table)
+    created = create_fact_table(spark, table)
     finish_interrupted(spark, table)
     done = completed_dates(spark, table)
     todo = sorted(d for d in set(dates) if d not in done)
     if not todo:
         return spark.table(table).select(*FACT_COLUMNS)
     if not done:
-        finish_step(spark, table, stage_step(spark, raw, table, [todo[0]], first=True))
+        if created:
+            _first_into_new_table(spark, raw, table, todo[0])
+        else:
+            finish_step(spark, table, stage_step(spark, raw, table, [todo[0]], first=True))
         todo = todo[1:]
     size = dates_per_step or max(len(todo), 1)
     for i in range(0, len(todo), size):
@@ -195,6 +200,16 @@ def load_transactions(
     return spark.table(table).select(*FACT_COLUMNS)
 
 
+def _first_into_new_table(spark: SparkSession, raw: DataFrame, table: str, day: dt.date) -> None:
+    """The first load of a table this run created: overwrite the whole table
+    with every row arrived by ``day``. Repeating it gives the same table, so
+    it needs no staged copy; the date is logged as done afterwards."""
+    rows = rebalanced(arrived_by(raw, day), [FACT_PARTITION])
+    rows.write.insertInto(table, overwrite=True)
+    spark.catalog.refreshTable(table)
+    _log(spark, table, Step(uuid.uuid4().hex[:12], [day], "", []), "done")
+
+
 def rerun_date(spark: SparkSession, raw: DataFrame, table: str, day: dt.date) -> DataFrame:
     """Run ``day`` again on a loaded table, as a restart that lost its
     progress would: its batch replaces every row of its keys."""
@@ -209,8 +224,8 @@ def first_load(spark: SparkSession, raw: DataFrame, table: str) -> DataFrame:
     step = Step(uuid.uuid4().hex[:12], [], "", [])
     content = arrived_by(raw)
     step.staging = stage_partitions(spark, table, content, FACT_PARTITION)
-    step.touched = distinct_values(spark.table(step.staging), FACT_PARTITION)
-    step.touched += [v for v in distinct_values(spark.table(table), FACT_PARTITION) if v not in step.touched]
+    step.touched = table_partitions(spark, step.staging, FACT_PARTITION)
+    step.touched += [v for v in table_partitions(spark, table, FACT_PARTITION) if v not in step.touched]
     _log(spark, table, step, "staged")
     finish_step(spark, table, step)
     return spark.table(table).select(*FACT_COLUMNS)

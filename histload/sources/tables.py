@@ -174,6 +174,24 @@ def distinct_values(df: DataFrame, col: str) -> list:
     return [r[0] for r in df.select(col).distinct().collect()]
 
 
+def table_partitions(spark: SparkSession, table: str, col: str) -> list:
+    """Values of a table's single partition column, read from the catalog
+    (no scan). The NULL partition is ``None``; values keep the column's type."""
+    dtype = dict((f.name, f.dataType) for f in spark.table(table).schema.fields)[col]
+    out = []
+    for (spec,) in spark.sql(f"SHOW PARTITIONS {table}").collect():
+        raw = spec.split("=", 1)[1]
+        if raw == "__HIVE_DEFAULT_PARTITION__":
+            out.append(None)
+        elif isinstance(dtype, T.DateType):
+            out.append(dt.date.fromisoformat(raw))
+        elif isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
+            out.append(int(raw))
+        else:
+            out.append(raw)
+    return out
+
+
 def drop_partitions(spark: SparkSession, table: str, col: str, values: Sequence) -> None:
     for v in values:
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({_partition_spec(col, v)})")
@@ -219,7 +237,7 @@ def apply_staged_partitions(
     limits the step to some of the touched partitions."""
     scope = list(touched) if only is None else [v for v in touched if v in set(only) or (v is None and None in only)]
     staged_rows = spark.table(staging)
-    present = set(distinct_values(staged_rows.where(partition_filter(part_col, scope)), part_col))
+    present = set(table_partitions(spark, staging, part_col)) & set(scope)
     target_cols = spark.table(table).columns
     if present:
         with dynamic_overwrite(spark):
