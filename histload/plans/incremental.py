@@ -182,17 +182,14 @@ def load_transactions(
     absent, finish an interrupted step, run the first load if none has run,
     then delete+insert the dates not done yet, ``dates_per_step`` at a time
     (all at once by default). Returns the table."""
-    created = create_fact_table(spark, table)
+    create_fact_table(spark, table)
     finish_interrupted(spark, table)
     done = completed_dates(spark, table)
     todo = sorted(d for d in set(dates) if d not in done)
     if not todo:
         return spark.table(table).select(*FACT_COLUMNS)
     if not done:
-        if created:
-            _first_into_new_table(spark, raw, table, todo[0])
-        else:
-            finish_step(spark, table, stage_step(spark, raw, table, [todo[0]], first=True))
+        _first_load_step(spark, raw, table, todo[0])
         todo = todo[1:]
     size = dates_per_step or max(len(todo), 1)
     for i in range(0, len(todo), size):
@@ -200,14 +197,14 @@ def load_transactions(
     return spark.table(table).select(*FACT_COLUMNS)
 
 
-def _first_into_new_table(spark: SparkSession, raw: DataFrame, table: str, day: dt.date) -> None:
-    """The first load of a table this run created: overwrite the whole table
-    with every row arrived by ``day``. Repeating it gives the same table, so
-    it needs no staged copy; the date is logged as done afterwards."""
+def _first_load_step(spark: SparkSession, raw: DataFrame, table: str, day: dt.date | None) -> None:
+    """A first load replaces the whole table with every row arrived by
+    ``day`` (all rows without a day). Repeating it after a stop gives the
+    same table, so it needs no staged copy; it is logged as done after."""
     rows = rebalanced(arrived_by(raw, day), [FACT_PARTITION])
     rows.write.insertInto(table, overwrite=True)
     spark.catalog.refreshTable(table)
-    _log(spark, table, Step(uuid.uuid4().hex[:12], [day], "", []), "done")
+    _log(spark, table, Step(uuid.uuid4().hex[:12], [day] if day else [], "", []), "done")
 
 
 def rerun_date(spark: SparkSession, raw: DataFrame, table: str, day: dt.date) -> DataFrame:
@@ -221,11 +218,5 @@ def first_load(spark: SparkSession, raw: DataFrame, table: str) -> DataFrame:
     """Create the table and write the whole projected source in one load,
     whatever its arrival dates."""
     create_fact_table(spark, table)
-    step = Step(uuid.uuid4().hex[:12], [], "", [])
-    content = arrived_by(raw)
-    step.staging = stage_partitions(spark, table, content, FACT_PARTITION)
-    step.touched = table_partitions(spark, step.staging, FACT_PARTITION)
-    step.touched += [v for v in table_partitions(spark, table, FACT_PARTITION) if v not in step.touched]
-    _log(spark, table, step, "staged")
-    finish_step(spark, table, step)
+    _first_load_step(spark, raw, table, None)
     return spark.table(table).select(*FACT_COLUMNS)

@@ -15,9 +15,15 @@ from histload.functions.pick import latest_per_key
 from histload.operators import quality, scd2, snapshot
 from histload.operators.transactions import FACT_COLUMNS, RUN, project_transactions
 from histload.plans import incremental
-from histload.plans.snapshot_load import load_snapshot, read_snapshot
+from histload.plans.snapshot_load import load_snapshot, read_snapshot, rebuild_snapshot
 from histload.schemas import ACCOUNT_PAYLOAD, ACCOUNTS_RAW, scd2_columns
-from histload.sources.tables import create_table_if_absent, distinct_values, partition_filter, rewrite_partitions
+from histload.sources.tables import (
+    create_table_if_absent,
+    distinct_values,
+    partition_filter,
+    rewrite_partitions,
+    target_exists,
+)
 from histload.streaming.day_buffer import DayBuffer
 from histload.streaming.sources import feed_stream, run_until_caught_up
 
@@ -125,7 +131,10 @@ def history_stream(
 def snapshot_stream(spark: SparkSession, folder: str, table: str, state_dir: str) -> DataFrame:
     """Run the account snapshot once per complete extract day, dated by that
     day. Applied days are logged; a day replayed after a failure was the
-    latest one applied, and rerunning the latest extract changes nothing."""
+    latest one applied, and rerunning the latest extract changes nothing.
+    The first complete days, into a table that does not exist yet, are
+    applied together by the one-pass replay, which equals running them in
+    order."""
     day_col = snapshot.DAY
     buffer = DayBuffer(spark, f"{state_dir}/held", day_col)
     applied_path = f"{state_dir}/applied"
@@ -140,6 +149,10 @@ def snapshot_stream(spark: SparkSession, folder: str, table: str, state_dir: str
 
     def apply(rows: DataFrame, days: list[dt.date]) -> None:
         done = applied()
+        if not target_exists(spark, table) and not done:
+            rebuild_snapshot(spark, table, rows.drop(day_col), days)
+            spark.createDataFrame([(d,) for d in days], "day date").write.mode("append").parquet(applied_path)
+            return
         for d in days:
             if d in done:
                 continue
