@@ -50,14 +50,18 @@ def clean_versions(
     """One row per key and ``updated_at``: exact repeats count once, and of
     differing rows the latest ``arrival`` wins, then the greatest address.
 
-    Rows with a NULL key cannot be told apart by key, so they are only
-    de-duplicated as exact repeats. ``rows`` must hold ``columns`` and
-    ``arrival``; the result holds ``columns``."""
-    keyed = rows.where(F.col(key).isNotNull() & F.col(updated_at).isNotNull())
+    Rows with a NULL key or date cannot be told apart by key, so they are
+    only de-duplicated as exact repeats: their group also carries the whole
+    row. One aggregation does both, with map-side partial aggregation.
+    ``rows`` must hold ``columns`` and ``arrival``; the result holds
+    ``columns``."""
+    columns = list(columns)
+    unkeyed = F.col(key).isNull() | F.col(updated_at).isNull()
+    whole = F.when(unkeyed, F.struct(*[F.col(c) for c in columns]))
     order = [F.col(arrival)] + ([F.col("address")] if "address" in columns else [])
-    best = latest_per_key(keyed, [key, updated_at], order, columns=list(columns))
-    unkeyed = rows.where(F.col(key).isNull() | F.col(updated_at).isNull()).select(*columns).dropDuplicates()
-    return best.select(*columns).unionByName(unkeyed)
+    tagged = rows.withColumn("__whole", whole)
+    best = latest_per_key(tagged, [key, updated_at, "__whole"], order, columns=columns + ["__whole"])
+    return best.select(*columns)
 
 
 def stamp(batch: DataFrame, key: str = "account_id", updated_at: str = "start_date", prefix: str = "dbt_") -> DataFrame:
@@ -171,15 +175,19 @@ def history_from_versions(
 ) -> DataFrame:
     """Closed form of loading cleaned versions (one per key and date) in date
     order into an empty history: each version ends the day before its key's
-    next one, the last stays open. NULL-key rows stay open with a NULL id."""
+    next one, the last stays open. NULL-key rows stay open with a NULL id.
+
+    One window: keyed rows are partitioned by key, NULL-key rows by a hash of
+    the whole row, so they spread over tasks instead of forming one group."""
     h = history_columns(prefix)
     stamped = stamp(versions, key, updated_at, prefix)
-    keyed = stamped.where(F.col(key).isNotNull())
-    nxt = F.lead(F.col(h["valid_from"])).over(Window.partitionBy(key).orderBy(h["valid_from"]))
-    keyed = keyed.withColumn(
-        h["valid_to"], F.coalesce(F.date_sub(nxt, 1), F.lit(END_OF_TIME))
+    spread = F.when(F.col(key).isNull(), F.xxhash64(*[F.col(c) for c in versions.columns]))
+    stamped = stamped.withColumn("__spread", spread)
+    nxt = F.lead(F.col(h["valid_from"])).over(Window.partitionBy(key, "__spread").orderBy(h["valid_from"]))
+    valid_to = F.when(F.col(key).isNull(), F.lit(END_OF_TIME)).otherwise(
+        F.coalesce(F.date_sub(nxt, 1), F.lit(END_OF_TIME))
     )
-    return keyed.unionByName(stamped.where(F.col(key).isNull()))
+    return stamped.withColumn(h["valid_to"], valid_to).drop("__spread")
 
 
 def current_rows(history: DataFrame, prefix: str = "dbt_") -> DataFrame:
