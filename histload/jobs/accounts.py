@@ -206,7 +206,8 @@ def transactions_with_account_version(spark: SparkSession, base_dir: str) -> Dat
         "transaction_id", "account_id", "transaction_date", "amount"
     )
     history = scd2_history(spark, base_dir).withColumn("version_from", F.col("dbt_valid_from"))
-    out = hist.attach_version(facts, history, "transaction_date", ["last_name", "address", "version_from"])
+    bound = common.accounts(spark, base_dir).count()
+    out = hist.attach_version(facts, history, "transaction_date", ["last_name", "address", "version_from"], rows_bound=bound)
     return out.select("transaction_id", "account_id", "transaction_date", "amount", "last_name", "address", "version_from")
 
 

@@ -36,9 +36,11 @@ def snapshot_history(spark: SparkSession, base_dir: str, before: dt.date | None
 
 def snapshot_initial(spark: SparkSession, base_dir: str) -> DataFrame:
     """First run: the first extract stored with the four snapshot columns,
-    in table ``dbt_snapshots.snapshot_accounts``."""
+    as a new history table in schema ``dbt_snapshots``."""
     ex = common.extracts(spark, base_dir)
-    return snapshot_load.rebuild_snapshot(spark, SNAPSHOT_TABLE, ex, distinct_days(ex)[:1])
+    table = f"dbt_snapshots.{common.fresh_table('snapshot_accounts')}"
+    first = snapshot.extract_batch(ex, distinct_days(ex)[0])
+    return snapshot_load.load_snapshot(spark, table, first, distinct_days(ex)[0])
 
 
 def accounts_snapshot_load(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -110,6 +110,7 @@ def attach_version(
     key: str = "account_id",
     broadcast_rows: int = 2_000_000,
     salts: int = 16,
+    rows_bound: int | None = None,
 ) -> DataFrame:
     """Left-join each fact row to the history row of its key whose inclusive
     interval holds ``fact_date``; ``keep`` names the history columns to add.
@@ -124,7 +125,7 @@ def attach_version(
     side = history.where(F.col(key).isNotNull()).select(
         F.col(key).alias("__hk"), F.col(h["valid_from"]).alias("__hf"), F.col(h["valid_to"]).alias("__ht"), *keep
     )
-    n = side.count()
+    n = rows_bound if rows_bound is not None else side.count()
     if n <= broadcast_rows:
         side = F.broadcast(side)
         cond = (facts[key] == side["__hk"]) & (facts[fact_date] >= side["__hf"]) & (facts[fact_date] <= side["__ht"])

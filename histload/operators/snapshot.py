@@ -56,8 +56,11 @@ def clean_batch(rows: DataFrame, key: str = "account_id", extra_keys: Sequence[s
 
 
 def extract_batches(extracts: DataFrame, key: str = "account_id") -> DataFrame:
-    """Cleaned batches of every extract day at once, tagged with ``__day``."""
-    tagged = extracts.withColumn(DAY, F.to_date("load_timestamp"))
+    """Cleaned batches of every extract day at once, tagged with ``__day``.
+
+    Rows are grouped by key once; the per-day cleaning and the replay's
+    windows over each key's days then run without another shuffle."""
+    tagged = extracts.where(F.col(key).isNotNull()).withColumn(DAY, F.to_date("load_timestamp")).repartition(key)
     return clean_batch(tagged, key, extra_keys=[DAY])
 
 
@@ -209,27 +212,32 @@ def _zero(c: str) -> Column:
 
 def run_counts(spark: SparkSession, batches: DataFrame, days: Sequence[dt.date], hard_deletes: bool = True, key: str = "account_id", updated_at: str = "start_date") -> DataFrame:
     """Per extract day of a replay: batch rows, inserted new or returning,
-    changed, unchanged, closed as missing, and table rows after the run."""
+    changed, unchanged, closed as missing, and table rows after the run.
+
+    Each batch row counts on its own day, and the last row of a presence
+    run also counts a close on the day after the run; one aggregation sums
+    both."""
     days = sorted(days)
     x = annotate_runs(batches, days, hard_deletes, key, updated_at)
-    per_day = x.groupBy("__i").agg(
-        F.count(F.lit(1)).alias("batch_rows"),
-        F.count(F.when(F.col("__start"), 1)).alias("inserted_new"),
-        F.count(F.when(~F.col("__start") & F.col("__ins"), 1)).alias("changed"),
-        F.count(F.when(~F.col("__start") & ~F.col("__ins"), 1)).alias("unchanged"),
+    one, zero = F.lit(1), F.lit(0)
+    own = F.struct(
+        F.col("__i").alias("i"),
+        one.alias("batch_rows"),
+        F.col("__start").cast("int").alias("inserted_new"),
+        (~F.col("__start") & F.col("__ins")).cast("int").alias("changed"),
+        (~F.col("__start") & ~F.col("__ins")).cast("int").alias("unchanged"),
+        zero.alias("closed_missing"),
     )
-    if hard_deletes:
-        ends = (
-            x.where(F.col("__i") == F.col("__end"))
-            .where(F.col("__end") < len(days))
-            .groupBy((F.col("__end") + 1).alias("__i"))
-            .agg(F.count(F.lit(1)).alias("closed_missing"))
-        )
-    else:
-        ends = spark.createDataFrame([], "__i int, closed_missing bigint")
+    closes_next = (F.col("__i") == F.col("__end")) & (F.col("__end") < len(days)) & F.lit(hard_deletes)
+    close = F.when(
+        closes_next,
+        F.struct((F.col("__end") + 1).alias("i"), zero.alias("batch_rows"), zero.alias("inserted_new"), zero.alias("changed"), zero.alias("unchanged"), one.alias("closed_missing")),
+    )
+    events = x.select(F.explode(F.array(own, close)).alias("e")).where(F.col("e").isNotNull()).select("e.*")
+    metrics = ["batch_rows", "inserted_new", "changed", "unchanged", "closed_missing"]
+    per_day = events.groupBy(F.col("i").alias("__i")).agg(*[F.sum(m).alias(m) for m in metrics])
     base = spark.createDataFrame([(i + 1, d) for i, d in enumerate(days)], "__i int, load_day date")
-    out = base.join(per_day, "__i", "left").join(ends, "__i", "left")
-    out = out.select("__i", "load_day", _zero("batch_rows"), _zero("inserted_new"), _zero("changed"), _zero("unchanged"), _zero("closed_missing"))
+    out = base.join(F.broadcast(per_day), "__i", "left").select("__i", "load_day", *[_zero(m) for m in metrics])
     grow = F.col("inserted_new") + F.col("changed")
     total = F.sum(grow).over(Window.orderBy("__i").rowsBetween(Window.unboundedPreceding, 0))
     return out.withColumn("table_rows", total.cast("bigint")).drop("__i")

@@ -72,3 +72,31 @@ def test_snapshot_counts_follow_their_laws(spark):
     assert rows[-1].table_rows == snapshot.replay(snapshot.extract_batches(ex), days).count()
     first = loaded_on(ex, days[0]).where(F.col("account_id").isNotNull()).select("account_id").distinct().count()
     assert rows[0].inserted_new == first
+
+
+def test_snapshot_counts_and_returns_match_stepwise_runs(spark):
+    ex = common.extracts(spark, data_dir("odd"))
+    days = distinct_days(ex)[:7]
+    hist = None
+    want_counts, want_returns = [], set()
+    closed_at = {}
+    for d in days:
+        b = snapshot.extract_batch(ex, d)
+        if hist is None:
+            labels = {r.account_id: "new" for r in b.select("account_id").collect()}
+            hist = snapshot.stamp(b)
+        else:
+            labels = {r.account_id: r.change for r in snapshot.classify_changes(hist, b).collect()}
+            hist = snapshot.merge(hist, b, d).checkpoint()
+        for k, c in labels.items():
+            if c == "new" and k in closed_at:
+                want_returns.add((k, closed_at.pop(k), d))
+            if c == "missing":
+                closed_at[k] = d
+        n = [sum(1 for c in labels.values() if c == x) for x in ("new", "changed", "unchanged", "missing")]
+        want_counts.append((d, n[0] + n[1] + n[2], n[0], n[1], n[2], n[3], hist.count()))
+    batches = snapshot.extract_batches(ex).where(F.col(snapshot.DAY).isin(days))
+    got = [tuple(r) for r in snapshot.run_counts(spark, batches, days).orderBy("load_day").collect()]
+    assert got == want_counts
+    got_returns = {(r.account_id, r.closed_on, r.returned_on) for r in snapshot.returns(batches, days).collect()}
+    assert got_returns == want_returns
