@@ -98,3 +98,46 @@ def rebuild_snapshot(
         history = snapshot.replay(frozen, days, run_dates, hard_deletes, key, prefix=prefix)
         write_table(spark, history, table, partition_by=[h["valid_to"]])
     return read_snapshot(spark, table, prefix)
+
+
+RUNS_DDL = "run_day date, logged_at timestamp"
+
+
+def runs_table(table: str) -> str:
+    return f"{table}__runs"
+
+
+def applied_days(spark: SparkSession, table: str) -> set[dt.date]:
+    """Extract days already run into ``table`` (from its run log)."""
+    if not target_exists(spark, runs_table(table)):
+        return set()
+    return {r[0] for r in spark.table(runs_table(table)).select("run_day").collect()}
+
+
+def _log_runs(spark: SparkSession, table: str, days: Sequence[dt.date]) -> None:
+    rows = [(d, dt.datetime.now()) for d in days]
+    writer = spark.createDataFrame(rows, RUNS_DDL).write.format("parquet")
+    if target_exists(spark, runs_table(table)):
+        writer.insertInto(runs_table(table))
+    else:
+        writer.saveAsTable(runs_table(table))
+
+
+def catch_up_snapshot(
+    spark: SparkSession, table: str, extracts: DataFrame, days: Sequence[dt.date], hard_deletes: bool = True
+) -> DataFrame:
+    """Run every extract day of ``days`` not yet run into ``table``, in
+    order, logging each. A new table takes all of them in one pass; an
+    existing one takes them run by run."""
+    done = applied_days(spark, table)
+    todo = sorted(d for d in set(days) if d not in done)
+    if not todo:
+        return read_snapshot(spark, table)
+    if not target_exists(spark, table):
+        rebuild_snapshot(spark, table, extracts, todo, hard_deletes=hard_deletes)
+        _log_runs(spark, table, todo)
+        return read_snapshot(spark, table)
+    for d in todo:
+        load_snapshot(spark, table, snapshot.extract_batch(extracts, d), d, hard_deletes)
+        _log_runs(spark, table, [d])
+    return read_snapshot(spark, table)
