@@ -1,7 +1,8 @@
 """Command line: run business dates against the lake tables.
 
-    spark-submit -m histload run-date --feeds DIR --date 2024-02-05
     python -m histload catch-up --feeds DIR --through 2024-03-31
+    python -m histload run-date --feeds DIR --date 2024-04-01
+    spark-submit histload/__main__.py run-date --feeds DIR --date 2024-04-01
 
 ``run-date`` runs one business date through the daily entry point (the
 transaction load through that date, the type-2 account load for it and, on

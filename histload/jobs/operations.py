@@ -67,3 +67,26 @@ def accounts_scd2_late_backfill(spark: SparkSession, base_dir: str) -> DataFrame
     history = scd2.history_from_versions(scd2.clean_versions(on_time)).select(*scd2_columns())
     late_versions = scd2.stamp(scd2.clean_versions(late))
     return scd2.merge_dates_in_order(history, late_versions)
+
+
+def _profile_sql() -> str:
+    """DuckDB statement of the feed profile, one SELECT per feed column,
+    generated from the declared feed schemas."""
+    from pyspark.sql import types as T
+
+    from histload.schemas import FEEDS
+
+    parts = []
+    for table in ("account_txns", "accounts", "account_extracts"):
+        for f in FEEDS[table].fields:
+            empty = f"count(*) FILTER (WHERE length({f.name}) = 0)" if isinstance(f.dataType, T.StringType) else "CAST(NULL AS BIGINT)"
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, count(*) AS rows, "
+                f"count(*) - count({f.name}) AS nulls, count(DISTINCT {f.name}) AS distinct_values, "
+                f"{empty} AS empty_strings, "
+                f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS duplicate_rows FROM {table}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+SOURCE_QUALITY_PROFILE_SQL = _profile_sql()

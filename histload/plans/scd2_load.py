@@ -72,6 +72,21 @@ def load_scd2(
     return read_history(spark, table, columns)
 
 
+def _check_one_row_per_key_and_date(batches: DataFrame, key: str, updated_at: str) -> None:
+    """Two rows of one key on one date would both close the same open row:
+    refuse such batches before anything is written."""
+    bad = (
+        batches.where(F.col(key).isNotNull())
+        .groupBy(key, updated_at)
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > 1)
+        .limit(5)
+        .collect()
+    )
+    if bad:
+        raise scd2.MergeCardinalityError(f"several batch rows for one key and date: {[(r[0], r[1]) for r in bad]}")
+
+
 def load_scd2_dates(
     spark: SparkSession,
     table: str,
@@ -94,6 +109,7 @@ def load_scd2_dates(
     batches = versions.where(F.col(updated_at).isin(dates))
     if not target_exists(spark, table):
         with staged(spark, batches) as frozen:
+            _check_one_row_per_key_and_date(frozen, key, updated_at)
             history = scd2.history_from_versions(frozen, key, updated_at, prefix)
             write_table(spark, history, table, partition_by=[h["valid_to"]])
         return read_history(spark, table, list(versions.columns) + [h["valid_from"], h["valid_to"], h["scd_id"], h["dlet_flag"]])

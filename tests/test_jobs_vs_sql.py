@@ -3,7 +3,7 @@ tables and over the small copy with NULLs, repeats and repeated keys."""
 
 import pytest
 
-from histload.jobs import accounts, snapshots, streams, transactions
+from histload.jobs import accounts, operations, snapshots, streams, transactions
 from tests.conftest import assert_same_rows, data_dir, duck, norm_rows, rows_of
 
 CASES = {
@@ -27,6 +27,7 @@ CASES = {
 CASES.update({name: (getattr(accounts, name), sql) for name, sql in accounts.REFERENCE_SQL.items()})
 CASES.update({name: (getattr(snapshots, name), sql) for name, sql in snapshots.REFERENCE_SQL.items()})
 CASES.update({name: (getattr(streams, name), sql) for name, sql in streams.REFERENCE_SQL.items()})
+CASES["source_quality_profile"] = (operations.source_quality_profile, operations.SOURCE_QUALITY_PROFILE_SQL)
 CASES["accounts_history_stream"] = (streams.accounts_history_stream, accounts.REFERENCE_SQL["accounts_history_rebuild"])
 
 

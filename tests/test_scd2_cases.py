@@ -115,3 +115,13 @@ def test_load_refuses_a_view(spark):
 def test_custom_prefix(spark):
     out = scd2.stamp(batch(spark, (1, D[1], "a")), prefix="hist_")
     assert out.columns[-4:] == ["hist_valid_from", "hist_valid_to", "hist_scd_id", "hist_dlet_flag"]
+
+
+def test_multi_date_load_refuses_repeated_key_and_date(spark):
+    from histload.plans.scd2_load import load_scd2_dates
+
+    table = unique_name("scd2_dates")
+    bad = batch(spark, (1, D[1], "a"), (1, D[1], "b"), (2, D[2], "c"))
+    with pytest.raises(scd2.MergeCardinalityError):
+        load_scd2_dates(spark, table, bad, [D[1], D[2]])
+    assert not spark.catalog.tableExists(table)
