@@ -13,6 +13,7 @@ from histload.jobs import common
 from histload.operators import quality, reconcile
 from histload.operators import transactions as tx
 from histload.plans import incremental
+from histload.session import shared_dir
 from histload.sources import tables
 
 
@@ -32,6 +33,7 @@ def stage_batch(spark: SparkSession, base_dir: str, day: dt.date = common.DAY) -
     and return the rows read back from it; the staging table is dropped
     afterwards, also on failure."""
     batch = tx.load_day_batch(common.transactions(spark, base_dir), day)
+    shared_dir(spark)
     with tables.staged(spark, batch, name="stg_transactions_batch") as frozen:
         return frozen.checkpoint(eager=True)
 
