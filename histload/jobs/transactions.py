@@ -159,6 +159,27 @@ def approx_daily_distinct_accounts(spark: SparkSession, base_dir: str) -> DataFr
     return quality.daily_distinct_accounts(common.transactions(spark, base_dir))
 
 
+def transactions_deleted_still_loaded(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transactions whose latest delivery marks them deleted but which the
+    fully loaded fact table still holds: the load never reads the deletion
+    flag, so source deletes do not reach the table. One row per such id,
+    with the deleting delivery's arrival and the rows still loaded."""
+    raw = common.transactions(spark, base_dir)
+    dates = common.calendar_dates(spark, base_dir)
+    deleted = quality.current_state(raw).where(F.col("delete_flag")).select(
+        "transaction_id", F.col("load_timestamp").alias("deleted_at")
+    )
+    loaded = (
+        tx.table_after(raw, dates)
+        .where(F.col("transaction_id").isNotNull())
+        .groupBy("transaction_id")
+        .agg(F.count(F.lit(1)).alias("table_rows"))
+    )
+    return deleted.join(loaded, "transaction_id").select(
+        "transaction_id", "deleted_at", F.col("table_rows").cast("bigint")
+    )
+
+
 # DuckDB statements that state the same results over the raw tables; the
 # tests compare the jobs with them.
 LOAD_DAY_BATCH_SQL = """
@@ -295,3 +316,11 @@ SELECT * EXCLUDE (rn) FROM (
                transaction_type DESC NULLS LAST, end_time DESC NULLS LAST, delete_flag DESC NULLS LAST) AS rn
   FROM account_txns WHERE transaction_id IS NOT NULL) WHERE rn = 1
 """
+
+DELETED_STILL_LOADED_SQL = f"""
+WITH latest AS ({CURRENT_STATE_SQL}),
+loaded AS (SELECT transaction_id, count(*) AS table_rows FROM ({INCREMENTAL_LOAD_SQL})
+           WHERE transaction_id IS NOT NULL GROUP BY transaction_id)
+SELECT l.transaction_id, l.load_timestamp AS deleted_at, t.table_rows
+FROM latest l JOIN loaded t USING (transaction_id) WHERE l.delete_flag
+"""

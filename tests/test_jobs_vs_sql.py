@@ -23,6 +23,10 @@ CASES = {
     "partition_row_counts": (transactions.partition_row_counts, transactions.PARTITION_ROW_COUNTS_SQL),
     "transaction_corrections": (transactions.transaction_corrections, transactions.TRANSACTION_CORRECTIONS_SQL),
     "transactions_current_state": (transactions.transactions_current_state, transactions.CURRENT_STATE_SQL),
+    "transactions_deleted_still_loaded": (
+        transactions.transactions_deleted_still_loaded,
+        transactions.DELETED_STILL_LOADED_SQL,
+    ),
 }
 CASES.update({name: (getattr(accounts, name), sql) for name, sql in accounts.REFERENCE_SQL.items()})
 CASES.update({name: (getattr(snapshots, name), sql) for name, sql in snapshots.REFERENCE_SQL.items()})
