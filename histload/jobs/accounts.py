@@ -247,7 +247,7 @@ _HIST_BEFORE_DAY = _history_sql(
 )
 _STAMP = "start_date AS dbt_valid_from, DATE '9999-12-31' AS dbt_valid_to, upper(md5(CAST(account_id AS VARCHAR))) AS dbt_scd_id, CAST(0 AS INTEGER) AS dbt_dlet_flag"
 
-REFERENCE_SQL = {
+RESULT_SQL = {
     "effective_day_batch": f"SELECT {_PAYLOAD} FROM accounts WHERE start_date = DATE '2024-02-01'",
     "history_row_ids": """
 SELECT DISTINCT account_id, start_date, upper(md5(CAST(account_id AS VARCHAR))) AS entity_id,

@@ -160,7 +160,7 @@ _CLEAN_BATCH_ORDER = (
     "end_date DESC NULLS LAST"
 )
 
-REFERENCE_SQL = {
+RESULT_SQL = {
     "snapshot_initial": f"""
 WITH e AS (SELECT * FROM account_extracts WHERE account_id IS NOT NULL
            AND CAST(load_timestamp AS DATE) = (SELECT min(CAST(load_timestamp AS DATE)) FROM account_extracts)),

@@ -57,7 +57,7 @@ def accounts_snapshot_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # DuckDB statements of the same results over the raw tables; the tests
 # compare the jobs with them.
-REFERENCE_SQL = {
+RESULT_SQL = {
     "raw_transactions_stream_ingest": "SELECT *, CAST(load_timestamp AS DATE) AS load_day FROM account_txns",
     "late_transactions_by_load_day": """
 SELECT CAST(load_timestamp AS DATE) AS load_day, count(*) AS rows,

@@ -28,11 +28,11 @@ CASES = {
         transactions.DELETED_STILL_LOADED_SQL,
     ),
 }
-CASES.update({name: (getattr(accounts, name), sql) for name, sql in accounts.REFERENCE_SQL.items()})
-CASES.update({name: (getattr(snapshots, name), sql) for name, sql in snapshots.REFERENCE_SQL.items()})
-CASES.update({name: (getattr(streams, name), sql) for name, sql in streams.REFERENCE_SQL.items()})
+CASES.update({name: (getattr(accounts, name), sql) for name, sql in accounts.RESULT_SQL.items()})
+CASES.update({name: (getattr(snapshots, name), sql) for name, sql in snapshots.RESULT_SQL.items()})
+CASES.update({name: (getattr(streams, name), sql) for name, sql in streams.RESULT_SQL.items()})
 CASES["source_quality_profile"] = (operations.source_quality_profile, operations.SOURCE_QUALITY_PROFILE_SQL)
-CASES["accounts_history_stream"] = (streams.accounts_history_stream, accounts.REFERENCE_SQL["accounts_history_rebuild"])
+CASES["accounts_history_stream"] = (streams.accounts_history_stream, accounts.RESULT_SQL["accounts_history_rebuild"])
 
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
