@@ -81,15 +81,18 @@ def rebuild_snapshot(
     table: str,
     extracts: DataFrame,
     days: Sequence[dt.date],
-    run_dates: Sequence[dt.date] | None = None,
+    run_dates: Sequence[dt.date | dt.datetime] | None = None,
     hard_deletes: bool = True,
     key: str = "account_id",
     prefix: str = "dbt_",
 ) -> DataFrame:
     """Replace ``table`` with the snapshot that running every extract day
-    of ``days`` in order (run date = the day, or ``run_dates``) produces,
-    written once from a frozen copy of the cleaned batches."""
+    of ``days`` in order (run date = the day, or ``run_dates``: run times
+    cast to dates) produces, written once from a frozen copy of the cleaned
+    batches."""
     h = history_columns(prefix)
+    if run_dates is not None:
+        run_dates = [_as_date(r) for r in run_dates]
     if _schema(table):
         create_schema_if_absent(spark, _schema(table))
     target_exists(spark, table)

@@ -77,3 +77,15 @@ def test_load_run_time_cast_to_date(spark):
     out = load_snapshot(spark, table, batch(spark, (1, D[4], "b")), dt.datetime(2024, 1, 8, 2, 30))
     assert intervals(out) == sorted([(1, D[1], D[4]), (1, D[4], None), (2, D[1], D[8])], key=repr)
     assert out.columns == snapshot_columns()
+
+
+def test_rebuild_takes_run_times_cast_to_dates(spark):
+    from histload.plans.snapshot_load import rebuild_snapshot
+
+    rows = [(1, "F", "L", "a", "e", "m", D[1], None, dt.datetime(2024, 1, 1, 5)),
+            (2, "F", "L", "a", "e", "m", D[1], None, dt.datetime(2024, 1, 1, 5)),
+            (1, "F", "L", "a", "e", "m", D[1], None, dt.datetime(2024, 1, 8, 5))]
+    ex = spark.createDataFrame(rows, ACCOUNTS_RAW)
+    out = rebuild_snapshot(spark, unique_name("snap_rt"), ex, [D[1], D[8]],
+                           run_dates=[dt.datetime(2024, 1, 2, 2), dt.datetime(2024, 1, 9, 2, 30)])
+    assert intervals(out) == sorted([(1, D[1], None), (2, D[1], D[9])], key=repr)
