@@ -16,6 +16,7 @@ from histload.operators import quality, scd2
 from histload.operators import transactions as tx
 from histload.plans import scd2_load
 from histload.schemas import ACCOUNT_PAYLOAD, scd2_columns
+from histload.session import shared_dir
 from histload.sources import tables
 
 SCD2_COLUMNS = scd2_columns()
@@ -99,7 +100,8 @@ def scd2_merge_day(spark: SparkSession, base_dir: str, day: dt.date = common.DAY
 
 def scd2_close_superseded(spark: SparkSession, base_dir: str, day: dt.date = common.DAY) -> DataFrame:
     """The close step of ``day``'s merge alone, inserting nothing."""
-    target = scd2_history(spark, base_dir, before=day)
+    shared_dir(spark)
+    target = scd2_history(spark, base_dir, before=day).checkpoint()
     return scd2.close_superseded(target, scd2.stamp(_day_batch(spark, base_dir, day))).select(*SCD2_COLUMNS)
 
 
@@ -143,7 +145,9 @@ def accounts_scd2_rerun_day_skip_stale(spark: SparkSession, base_dir: str, day:
 def scd2_history_integrity(spark: SparkSession, base_dir: str, day: dt.date = common.RERUN_DAY) -> DataFrame:
     """Damage in the history after a naive rerun of ``day``: open rows other
     than one, overlaps, inverted intervals and gaps, per account."""
-    damaged = scd2.merge(scd2_history(spark, base_dir), scd2.stamp(_day_batch(spark, base_dir, day)))
+    shared_dir(spark)
+    history = scd2_history(spark, base_dir).checkpoint()
+    damaged = scd2.merge(history, scd2.stamp(_day_batch(spark, base_dir, day))).checkpoint()
     return hist.integrity(damaged)
 
 
