@@ -83,9 +83,9 @@ def transaction_corrections(raw: DataFrame) -> DataFrame:
     count once): deliveries, first and last load, first and last amount
     (ties to the greater amount, NULL lowest), partitions spanned, whether
     they moved partition, and whether any delivery was a delete."""
-    # Clustering by id serves both the de-duplication of whole rows and the
-    # per-id aggregation, so the feed is shuffled once.
-    rows = raw.where(F.col("transaction_id").isNotNull()).repartition("transaction_id").distinct()
+    # Whole-row de-duplication spreads a hot id's distinct rows over tasks,
+    # and the per-id aggregation that follows combines map-side.
+    rows = raw.where(F.col("transaction_id").isNotNull()).distinct()
     amount_first = F.struct(
         F.col("load_timestamp").alias("t"), F.col("amount").isNull().alias("n"), F.negative("amount").alias("a")
     )

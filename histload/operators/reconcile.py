@@ -24,9 +24,9 @@ def z(c: str):
 
 def load_reconciliation(raw: DataFrame, calendar: DataFrame, dates: Sequence[dt.date], key: str = FACT_KEY) -> DataFrame:
     tagged = runs_of(raw, dates)
-    # One exchange on the key serves both the count per (key, run) and the
-    # window over a key's runs.
-    keyed = tagged.where(F.col(key).isNotNull()).select(key, RUN).repartition(key)
+    # Counting per (key, run) first combines map-side, so a hot key reaches
+    # the window over its runs as one row per run, not as all of its rows.
+    keyed = tagged.where(F.col(key).isNotNull()).select(key, RUN)
     per_key = keyed.groupBy(key, RUN).agg(F.count(F.lit(1)).alias("__n"))
     per_key = per_key.withColumn("__prev", F.lag("__n").over(Window.partitionBy(key).orderBy(RUN)))
     keyed = per_key.groupBy(RUN).agg(

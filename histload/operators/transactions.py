@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from histload.functions.dates import load_day, loaded_on, on_or_before_day
@@ -92,15 +92,15 @@ def latest_run_rows(tagged: DataFrame, key: str = FACT_KEY) -> DataFrame:
     """Of run-tagged rows, keep for each non-NULL key the rows of its latest
     run (all of them, repeats included) and every NULL-key row.
 
-    NULL-key rows bypass the shuffle, so they never pile into one task."""
-    w = Window.partitionBy(key)
-    keyed = (
-        tagged.where(F.col(key).isNotNull())
-        .withColumn("__last", F.max(RUN).over(w))
-        .where(F.col(RUN) == F.col("__last"))
-        .drop("__last")
-    )
-    return keyed.unionByName(tagged.where(F.col(key).isNull()))
+    The latest run per key is an aggregation combined map-side, so a key
+    holding a large share of the rows ships one value per task; the join
+    back on the key is one that adaptive execution can split when a key is
+    hot. A window over the key would instead put all of a hot key's rows
+    in one task. NULL-key rows bypass the shuffle altogether."""
+    keyed = tagged.where(F.col(key).isNotNull())
+    last = keyed.groupBy(key).agg(F.max(RUN).alias("__last"))
+    kept = keyed.join(last, key).where(F.col(RUN) == F.col("__last")).drop("__last")
+    return kept.select(*tagged.columns).unionByName(tagged.where(F.col(key).isNull()))
 
 
 def table_after(raw: DataFrame, dates: Sequence[dt.date], key: str = FACT_KEY) -> DataFrame:
