@@ -182,7 +182,7 @@ def accounts_scd2_as_run(spark: SparkSession, base_dir: str) -> DataFrame:
     runs = common.calendar(spark, base_dir).select(F.col("business_date").alias("start_date"), "run_ts")
     arrived = (
         common.accounts(spark, base_dir)
-        .join(F.broadcast(runs), "start_date")
+        .join(tables.broadcast_if_small(runs), "start_date")
         .where(F.col("load_timestamp") <= F.col("run_ts"))
     )
     return scd2.history_from_versions(scd2.clean_versions(arrived)).select(*SCD2_COLUMNS)

@@ -14,6 +14,7 @@ from histload.plans import daily, incremental, snapshot_load
 from histload.plans.scd2_load import load_scd2_dates
 from histload.schemas import scd2_columns
 from histload.sources.feeds import distinct_days
+from histload.sources.tables import broadcast_if_small
 
 
 def source_quality_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -61,7 +62,7 @@ def accounts_scd2_late_backfill(spark: SparkSession, base_dir: str) -> DataFrame
     ``scd2_history_integrity``-style checks then report."""
     accts = common.accounts(spark, base_dir)
     runs = common.calendar(spark, base_dir).select(F.col("business_date").alias("start_date"), "run_ts")
-    tagged = accts.join(F.broadcast(runs), "start_date")
+    tagged = accts.join(broadcast_if_small(runs), "start_date")
     on_time = tagged.where(F.col("load_timestamp") <= F.col("run_ts"))
     late = tagged.where(F.col("load_timestamp") > F.col("run_ts"))
     history = scd2.history_from_versions(scd2.clean_versions(on_time)).select(*scd2_columns())

@@ -237,6 +237,7 @@ def run_counts(spark: SparkSession, batches: DataFrame, days: Sequence[dt.date],
     metrics = ["batch_rows", "inserted_new", "changed", "unchanged", "closed_missing"]
     per_day = events.groupBy(F.col("i").alias("__i")).agg(*[F.sum(m).alias(m) for m in metrics])
     base = spark.createDataFrame([(i + 1, d) for i, d in enumerate(days)], "__i int, load_day date")
+    # per_day has at most one row per extract day, a bound known here.
     out = base.join(F.broadcast(per_day), "__i", "left").select("__i", "load_day", *[_zero(m) for m in metrics])
     grow = F.col("inserted_new") + F.col("changed")
     total = F.sum(grow).over(Window.orderBy("__i").rowsBetween(Window.unboundedPreceding, 0))

@@ -257,6 +257,14 @@ def rewrite_partitions(spark: SparkSession, table: str, new_rows: DataFrame, par
         drop_table(spark, staging)
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """``df`` marked for broadcast when a count proves it has at most
+    ``max_rows`` rows; otherwise unchanged, so the join falls back to a
+    shuffle join (which adaptive execution may still broadcast at run time
+    from measured sizes)."""
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def cache_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Register ``df`` under ``name`` and hold it in memory until
     :func:`release_table`. Reads by the name use the cached copy."""
