@@ -179,16 +179,18 @@ def load_transactions(
     dates_per_step: int | None = None,
 ) -> DataFrame:
     """Bring ``table`` up to date with the business ``dates``: create it if
-    absent, finish an interrupted step, run the first load if none has run,
-    then delete+insert the dates not done yet, ``dates_per_step`` at a time
-    (all at once by default). Returns the table."""
-    create_fact_table(spark, table)
+    absent, finish an interrupted step, run the first load into a new or
+    empty table, then delete+insert the dates not done yet,
+    ``dates_per_step`` at a time (all at once by default). A table that
+    already holds rows but has no logged run is loaded incrementally, never
+    replaced. Returns the table."""
+    created = create_fact_table(spark, table)
     finish_interrupted(spark, table)
     done = completed_dates(spark, table)
     todo = sorted(d for d in set(dates) if d not in done)
     if not todo:
         return spark.table(table).select(*FACT_COLUMNS)
-    if not done:
+    if not done and (created or spark.table(table).limit(1).count() == 0):
         _first_load_step(spark, raw, table, todo[0])
         todo = todo[1:]
     size = dates_per_step or max(len(todo), 1)

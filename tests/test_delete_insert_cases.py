@@ -74,3 +74,15 @@ def test_interrupted_step_is_finished_once(spark):
     out = incremental.load_transactions(spark, raw, table, [D[1], D[2]])
     assert triples(out) == sorted([(None, 5, D[1]), (1, 12, D[3]), (2, 20, D[3])], key=repr)
     assert incremental.completed_dates(spark, table) == {D[1], D[2]}
+
+
+def test_existing_table_without_log_is_loaded_incrementally(spark):
+    from histload.sources.tables import drop_table
+
+    table = unique_name("fact_case")
+    raw = _raw(spark, [(1, 10, D[1], D[1]), (2, 20, D[1], D[1]), (1, 11, D[2], D[2])])
+    incremental.create_fact_table(spark, table)
+    fact(spark, (9, 90, D[1])).write.insertInto(table)
+    drop_table(spark, incremental.progress_table(table))
+    out = incremental.load_transactions(spark, raw, table, [D[2]])
+    assert triples(out) == sorted([(9, 90, D[1]), (1, 11, D[2])], key=repr)
