@@ -190,6 +190,35 @@ def history_from_versions(
     return stamped.withColumn(h["valid_to"], valid_to).drop("__spread")
 
 
+def chain_violations(target: DataFrame, versions: DataFrame, key: str = "account_id", updated_at: str = "start_date", prefix: str = "dbt_") -> DataFrame:
+    """Keys for which loading ``versions`` in date order is not a plain
+    chain: the key has several open rows, or a version not strictly newer
+    than its open row. Such keys need the merges run date by date."""
+    h = history_columns(prefix)
+    opened = target.where(is_open(prefix) & F.col(key).isNotNull()).groupBy(key).agg(
+        F.count(F.lit(1)).alias("__open"), F.max(h["valid_from"]).alias("__ovf")
+    )
+    first = versions.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(updated_at).alias("__first"))
+    j = first.join(opened, key)
+    return j.where((F.col("__open") > 1) | (F.col("__first") <= F.col("__ovf"))).select(key)
+
+
+def chain_onto(target: DataFrame, versions: DataFrame, key: str = "account_id", updated_at: str = "start_date", prefix: str = "dbt_") -> DataFrame:
+    """The history after loading cleaned ``versions`` (one per key and date)
+    in date order onto ``target``, for keys without chain violations: each
+    key's open row ends the day before its first new version, the new
+    versions end the day before their successor, the last stays open.
+    NULL-key versions are appended open."""
+    h = history_columns(prefix)
+    fresh = history_from_versions(versions, key, updated_at, prefix).select(*target.columns)
+    first = versions.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(updated_at).alias("__first"))
+    opened = target.where(is_open(prefix))
+    closed = target.where(~is_open(prefix) | F.col(h["valid_to"]).isNull())
+    j = opened.join(first, key, "left")
+    new_to = F.when(F.col("__first").isNotNull(), F.date_sub("__first", 1)).otherwise(F.col(h["valid_to"]))
+    return closed.unionByName(j.withColumn(h["valid_to"], new_to).select(*target.columns)).unionByName(fresh)
+
+
 def current_rows(history: DataFrame, prefix: str = "dbt_") -> DataFrame:
     """Rows whose end is still the open-ended sentinel."""
     return history.where(is_open(prefix))

@@ -99,21 +99,38 @@ def load_scd2_dates(
     """Load the effective ``dates`` in order. ``versions`` holds cleaned rows
     (one per key and date, NULL-key rows distinct).
 
-    Into a new table, the dates together have a closed form (each version
-    ends the day before its key's next one), so the history is created in
-    one write from a frozen copy of all the dates' batches. No open row can
-    be matched twice there, since each date's batch holds one row per key.
-    Into an existing table the dates run one by one."""
+    All the dates' batches are frozen together in one staging table, dropped
+    afterwards. With no target, the history table is created from them in
+    one write: from an empty table each version simply ends the day before
+    its key's next one. Onto an existing table the dates have the same
+    closed form as long as every key they touch has at most one open row
+    and only strictly newer versions (checked first): the open row ends the
+    day before the key's first new version. That is written as one
+    partition rewrite (the open partition and the partitions rows close
+    into). Otherwise the dates run one by one. A batch with two rows for one
+    key and date is refused before anything is written."""
     dates = sorted(set(dates))
     h = history_columns(prefix)
+    columns = list(versions.columns) + [h["valid_from"], h["valid_to"], h["scd_id"], h["dlet_flag"]]
+    if not dates:
+        return read_history(spark, table, columns) if target_exists(spark, table) else None
     batches = versions.where(F.col(updated_at).isin(dates))
-    if not target_exists(spark, table):
-        with staged(spark, batches) as frozen:
-            _check_one_row_per_key_and_date(frozen, key, updated_at)
+    with staged(spark, batches) as frozen:
+        _check_one_row_per_key_and_date(frozen, key, updated_at)
+        rest = dates
+        if not target_exists(spark, table):
             history = scd2.history_from_versions(frozen, key, updated_at, prefix)
             write_table(spark, history, table, partition_by=[h["valid_to"]])
-        return read_history(spark, table, list(versions.columns) + [h["valid_from"], h["valid_to"], h["scd_id"], h["dlet_flag"]])
-    out = None
-    for d in dates:
-        out = load_scd2(spark, table, batches.where(F.col(updated_at) == F.lit(d)), key, updated_at, prefix)
-    return out if out is not None else read_history(spark, table, list(versions.columns) + list(h.values())[:4])
+            return read_history(spark, table, columns)
+        later = frozen.where(F.col(updated_at).isin(rest))
+        target = read_history(spark, table, columns)
+        if scd2.chain_violations(target, later, key, updated_at, prefix).limit(1).count():
+            for d in rest:
+                load_scd2(spark, table, later.where(F.col(updated_at) == F.lit(d)), key, updated_at, prefix)
+            return read_history(spark, table, columns)
+        chained = scd2.chain_onto(target.where(scd2.is_open(prefix)), later, key, updated_at, prefix)
+        ends = distinct_values(chained.select(F.col(h["valid_to"]).alias("__e")), "__e")
+        touched = [END_OF_TIME] + [e for e in ends if e != END_OF_TIME]
+        closed_before = target.where(partition_filter(h["valid_to"], touched) & ~scd2.is_open(prefix))
+        rewrite_partitions(spark, table, closed_before.unionByName(chained), h["valid_to"], touched)
+    return read_history(spark, table, columns)

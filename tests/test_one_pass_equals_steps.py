@@ -100,3 +100,26 @@ def test_snapshot_counts_and_returns_match_stepwise_runs(spark):
     assert got == want_counts
     got_returns = {(r.account_id, r.closed_on, r.returned_on) for r in snapshot.returns(batches, days).collect()}
     assert got_returns == want_returns
+
+
+def test_scd2_catch_up_onto_existing_history(spark):
+    base = data_dir("odd")
+    versions = scd2.clean_versions(common.accounts(spark, base))
+    dates = common.calendar_dates(spark, base)[:10]
+
+    def day(d):
+        return versions.where(F.col("start_date") == F.lit(d))
+
+    for damaged in (False, True):
+        stepwise, once = unique_name("scd2_steps"), unique_name("scd2_catch")
+        for t in (stepwise, once):
+            for d in dates[:4]:
+                load_scd2(spark, t, day(d))
+            if damaged:
+                load_scd2(spark, t, day(dates[1]))
+        for d in dates[4:]:
+            load_scd2(spark, stepwise, day(d))
+        load_scd2_dates(spark, once, versions, dates[4:])
+        assert_same_rows(
+            rows_of(spark.table(stepwise).select(*scd2_columns())), rows_of(spark.table(once).select(*scd2_columns()))
+        )
