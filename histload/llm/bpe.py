@@ -17,19 +17,27 @@ meets it, then looked up.
 
 from __future__ import annotations
 
+import base64
 import json
 import os
 from collections import defaultdict
+from functools import cached_property, lru_cache
+from itertools import pairwise
 from struct import pack
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from histload.llm.common import binaries
+
 #: How byte-level tokenizers of this family cut a text into words.
 WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+#: The same words, written so that a match never gives characters back.
+RANKS_WORDS = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 #: A space before anything but white space always starts a new word.
 CUTS = regex.compile(r" (?=\S)")
 SPACE = regex.compile(r"\s")
@@ -200,19 +208,33 @@ class Codec:
             return b"".join(np.array([self.special[p]], "<u4").tobytes() if p in self.special else self.plain(p) for p in parts if p)
         return self.plain(text)
 
-    def decode(self, ids: bytes) -> str:
-        return b"".join(map(self.labels.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
+    @cached_property
+    def spelling(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All labels end to end, and the start and length of each token's."""
+        lengths = np.zeros(max(self.labels) + 1, np.int64)
+        for i, label in self.labels.items():
+            lengths[i] = len(label)
+        whole = np.frombuffer(b"".join(self.labels[i] for i in sorted(self.labels)), np.uint8)
+        return whole, np.cumsum(lengths) - lengths, lengths
 
+    def decode(self, ids: list[bytes]) -> list[str]:
+        """Emit the label of every arc taken, for many texts at once.
 
-_codecs: dict[int, Codec] = {}
+        Bytes that are not UTF-8 become replacement characters.
+        """
+        whole, starts, lengths = self.spelling
+        tokens = np.frombuffer(b"".join(ids), "<u4").astype(np.int64)
+        sizes = lengths[tokens]
+        ends = np.cumsum(sizes)
+        text = whole[np.repeat(starts[tokens] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)].tobytes()
+        cuts = np.concatenate([[0], ends])[np.cumsum([0, *(len(i) // 4 for i in ids)])].tolist()
+        return [text[i:j].decode("utf-8", "replace") for i, j in pairwise(cuts)]
 
 
+@lru_cache(maxsize=2)
 def codec(vocabulary: str) -> Codec:
     """The codec of a vocabulary file's content, compiled once in each Python worker."""
-    key = hash(vocabulary)
-    if key not in _codecs:
-        _codecs[key] = Codec(vocabulary)
-    return _codecs[key]
+    return Codec(vocabulary)
 
 
 def read_vocabulary(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -232,7 +254,7 @@ def encoder(spark, vocabulary: str):
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
         own = codec(shared.value)
-        return pa.array([own.encode(t.as_py() or "") for t in texts], pa.binary())
+        return pa.array([own.encode(t or "") for t in texts.to_pylist()], pa.binary())
 
     def apply(text: Column) -> Column:
         return encode(text)
@@ -247,9 +269,31 @@ def decoder(spark, vocabulary: str):
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
         own = codec(shared.value)
-        return pa.array([own.decode(i.as_py() or b"") for i in ids], pa.string())
+        held = binaries(ids)
+        return pa.array([t for at in range(0, len(held), 256) for t in own.decode(held[at : at + 256])], pa.string())
 
     def apply(ids: Column) -> Column:
         return decode(ids)
 
     return apply
+
+
+def ranks_encoder(spark, ranks: str, special: dict[str, int]):
+    """As ``encoder``, by the tiktoken library and a file of ranks: quicker where only the tokens matter."""
+    shared = spark.sparkContext.broadcast(ranks)
+
+    @F.arrow_udf("binary")
+    def encode(texts: pa.Array) -> pa.Array:
+        own = ranks_codec(shared.value, tuple(special.items()))
+        return pa.array([own.encode_to_numpy(t or "", allowed_special="all").astype("<u4").tobytes() for t in texts.to_pylist()], pa.binary())
+
+    def apply(text: Column) -> Column:
+        return encode(text)
+
+    return apply
+
+
+@lru_cache(maxsize=2)
+def ranks_codec(ranks: str, special: tuple[tuple[str, int], ...]) -> tiktoken.Encoding:
+    known = {base64.b64decode(token): int(rank) for token, rank in map(str.split, ranks.splitlines())}
+    return tiktoken.Encoding("ranks", pat_str=RANKS_WORDS, mergeable_ranks=known, special_tokens=dict(special))

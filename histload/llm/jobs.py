@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from histload.llm import bpe, ngram_join, packing, quality
+from histload.llm import bpe, licences, near_vectors, ngram_join, packing, quality, repeats
+from histload.llm import personal_data as pii
 from histload.llm.common import text_or_empty
 
 #: Tokens in a training sequence, and the token that ends a document.
@@ -38,7 +39,7 @@ def tokenized_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def packed(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Each piece of ``docs`` with its place in the training sequences."""
-    encode = bpe.encoder(spark, bpe.read_vocabulary())
+    encode = bpe.ranks_encoder(spark, bpe.read_vocabulary(name="byte_bpe_50k.tiktoken"), {"<|endoftext|>": 50256})
     end = F.lit(bytearray(END.to_bytes(4, "little")))
     tokens = docs.select("doc_id", F.concat(encode(text_or_empty("text")), end).alias("ids"))
     pieces = packing.cut(tokens, "ids", SEQUENCE).select("doc_id", "piece", "start", "length", F.crc32("piece_ids").alias("ids_crc32"))
@@ -70,3 +71,34 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents grouped by 4-word shingle sets that share at least 85% of their union."""
     return ngram_join.near_copies(table(spark, base_dir, "documents"), words=4, percent=85)
+
+
+def near_vector_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Embeddings of one label grouped by a cosine of at least 0.93."""
+    return near_vectors.near_vectors(table(spark, base_dir, "embeddings"))
+
+
+def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in every document: counts and digest of what its form gives away, and all places."""
+    docs = table(spark, base_dir, "documents")
+    find = pii.finder(spark, pii.learn(docs))
+    found = docs.select("doc_id", find(F.col("text")).alias("found"))
+    formed = F.filter("found", lambda x: ~x["learned"])
+    written = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    kinds = F.transform(formed, lambda x: x["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in pii.KINDS]
+    return found.select("doc_id", *counts, F.sha2(written(formed).cast("binary"), 256).alias("base_sha256"), written(F.col("found")).alias("spans"))
+
+
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without the passages of earlier ones, as counts and a digest."""
+    cut = repeats.without_repeats(table(spark, base_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def licence_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's licence notices, and the licence that is matched best."""
+    docs = table(spark, base_dir, "documents")
+    found = docs.select("doc_id", licences.scanner()(F.col("text")).alias("notices"))
+    best = F.array_min(F.transform("notices", lambda n: F.struct((-n["dice"]).alias("least"), n["licence"].alias("licence"))))
+    return found.select("doc_id", F.size("notices").cast("long").alias("n_notices"), best["licence"].alias("licence"), (-best["least"]).alias("dice"), "notices")
