@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -53,7 +55,19 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def shingle_sets(texts: list[bytes], words: int) -> list[np.ndarray]:
+def shingle_sets(texts: list[bytes], words: int, at_once: int = 3_000_000) -> Iterator[np.ndarray]:
+    """The shingle set of each text, made from about ``at_once`` bytes of text at a time."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text)
+        size += len(text)
+        if size > at_once:
+            yield from _shingle_sets(held, words)
+            held, size = [], 0
+    yield from _shingle_sets(held, words)
+
+
+def _shingle_sets(texts: list[bytes], words: int) -> list[np.ndarray]:
     """The sorted distinct hashes of each text's runs of ``words`` words.
 
     A text with fewer words has its whole word sequence as its only shingle;

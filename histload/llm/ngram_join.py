@@ -62,16 +62,17 @@ def describe(docs: DataFrame, key: str, text: str, words: int, percent: int) ->
     shared = docs.sparkSession.sparkContext.broadcast((last[order], order))  # at most LAST entries
 
     def prefix(s: np.ndarray) -> np.ndarray:
+        """Places in the order of all shingles, which are below 2**63: by hash, then the frequent ones."""
         hashes, place = shared.value
+        places = s >> np.uint64(1)
         if len(hashes):
             at = np.minimum(np.searchsorted(hashes, s), len(hashes) - 1)
-            hot = hashes[at] == s
-            s = np.concatenate([s[~hot], s[hot][np.argsort(-place[at[hot]])]])
-        return s[: len(s) + percent * len(s) // -100 + 2]
+            places = np.where(hashes[at] == s, (2**63 - 1 - place[at]).astype(np.uint64), places)
+        return np.sort(places)[: len(s) + percent * len(s) // -100 + 2]
 
     def describe_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = shingle_sets(binaries(batch.column(1)), words)
+            sets = list(shingle_sets(binaries(batch.column(1)), words))
             yield pa.record_batch(
                 [
                     batch.column(0).cast(pa.int64()),
@@ -85,18 +86,46 @@ def describe(docs: DataFrame, key: str, text: str, words: int, percent: int) ->
     return docs.select(key, text).mapInArrow(describe_batches, "id long, n long, digest binary, prefix array<long>")
 
 
+def likely(pairs: DataFrame, described: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` that their prefixes do not rule out.
+
+    As far as both prefixes reach in the order, what one holds and the other
+    does not is missing there for good, and similar sets miss few shingles.
+    """
+
+    @F.arrow_udf("boolean")
+    def open_(x: pa.Array, y: pa.Array, sizes: pa.Array, others: pa.Array) -> pa.Array:
+        found = []
+        flat_x, flat_y = (np.asarray(v.flatten()) for v in (x, y))
+        ends_x, ends_y = (np.cumsum(np.asarray(v.value_lengths())).tolist() for v in (x, y))
+        i = j = 0
+        for p, q, n, m in zip(ends_x, ends_y, sizes.to_pylist(), others.to_pylist(), strict=True):
+            own, other = flat_x[i:p], flat_y[j:q]
+            i, j = p, q
+            reach = min(own[-1] if len(own) < n else 2**63 - 1, other[-1] if len(other) < m else 2**63 - 1)
+            needed = -(-percent * (n + m) // (100 + percent))
+            common = _common(own, other)
+            found.append(int((own <= reach).sum()) - common <= n - needed and int((other <= reach).sum()) - common <= m - needed)
+        return pa.array(found, pa.bool_())
+
+    side = lambda name, prefix, n: described.select(F.col("id").alias(name), F.col("prefix").alias(prefix), F.col("n").alias(n))
+    joined = pairs.join(side("a", "x", "n"), "a").join(side("b", "y", "m"), "b")
+    return joined.where(open_("x", "y", "n", "m")).select("a", "b")
+
+
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose ``sets`` share ``percent`` of their union."""
 
-    @F.arrow_udf("long")
-    def overlap(left: pa.Array, right: pa.Array) -> pa.Array:
-        both = zip(binaries(left), binaries(right), strict=True)
-        return pa.array([_common(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) for x, y in both], pa.int64())
+    @F.arrow_udf("boolean")
+    def near(left: pa.Array, right: pa.Array) -> pa.Array:
+        found = []
+        for x, y in zip(binaries(left), binaries(right), strict=True):
+            common = _common(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64))
+            found.append(100 * common >= percent * ((len(x) + len(y)) // 8 - common))
+        return pa.array(found, pa.bool_())
 
-    joined = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a").join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
-    sized = joined.withColumn("total", ((F.octet_length("x") + F.octet_length("y")) / 8).cast("long"))
-    shared = sized.select("a", "b", "total", overlap("x", "y").alias("common"))
-    return shared.where(F.col("common") * 100 >= (F.col("total") - F.col("common")) * percent).select("a", "b")
+    side = lambda name, shingles: sets.select(F.col("id").alias(name), F.col("shingles").alias(shingles))
+    return pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").where(near("x", "y")).select("a", "b")
 
 
 def _common(x: np.ndarray, y: np.ndarray) -> int:
@@ -118,7 +147,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
     copies = filled.groupBy("digest").agg(F.min("id").alias("a"))
     equal = filled.join(copies, "digest").where("id <> a").select("a", F.col("id").alias("b"))
     first = filled.join(copies.select(F.col("a").alias("id"), "digest"), ["id", "digest"], "left_semi")
-    tokens = first.select("id", "n", F.explode("prefix").alias("token")).distinct()
+    tokens = first.select("id", "n", F.explode("prefix").alias("token"))
     repeated = tokens.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
     entries = stored(tokens.join(repeated, "token"), "shingle-index")
 
@@ -147,7 +176,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
             combined = pairs.select("id", "n", "group", F.explode(F.expr("flatten(transform(t, (x, i) -> transform(slice(t, i + 2, size(t)), y -> xxhash64(x, y))))")).alias("token"))
             index = left.where(f"df <= {FREQUENT}").select("id", "n", "group", "token").union(combined)
             met = index.alias("l").join(index.alias("r"), "token").where(f"l.id < r.id and l.group <> r.group and {near('l.n', 'r.n')}").select(F.col("l.id").alias("a"), F.col("r.id").alias("b"))
-        found = stored(linked(met.distinct(), sets, percent), "near-links")
+        found = stored(linked(likely(met.distinct(), described, percent), sets, percent), "near-links")
         links = found if links is None else links.union(found)
         groups = stored(components(links), "near-groups")
     everyone = components(links.union(equal))

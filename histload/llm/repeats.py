@@ -27,7 +27,7 @@ LENGTH, WORD = 50, 8
 #: Strings in a window, at most; each has a bit in a mask.
 WINDOW = 48
 #: Bytes of text handled at a time, and groups of windows for each shuffle task.
-CHUNK, GROUPS = 3_000_000, 8
+CHUNK, GROUPS = 4_000_000, 8
 #: Where the words lie that together make up a string.
 PARTS = [0, 8, 16, 24, 32, 40, LENGTH - WORD]
 
@@ -55,7 +55,12 @@ def spread(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(int(sizes.sum()))
 
 
-def windows(keys: np.ndarray, texts: list[bytes], groups: int) -> Iterator[tuple[int, bytes, bytes]]:
+def tag(text: bytes, tagged: bool) -> int:
+    """A checksum that tells rows with the same key apart, where there are any."""
+    return zlib.crc32(text) & 0x7FFFFFFF if tagged else 0
+
+
+def windows(keys: np.ndarray, texts: list[bytes], groups: int, tagged: bool = True) -> Iterator[tuple[int, bytes, bytes]]:
     """The windows of some documents by group: their documents, places and sizes, and their text."""
     lengths = np.array([len(t) for t in texts])
     whole = np.frombuffer(b"".join(texts), np.uint8)
@@ -76,12 +81,11 @@ def windows(keys: np.ndarray, texts: list[bytes], groups: int) -> Iterator[tuple
     group = (mix(own[first]) % np.uint64(groups)).astype(np.int64)
     order = np.argsort(group, kind="stable")
     first, sizes, group = first[order], sizes[order], group[order]
-    # A checksum of the text tells rows with the same key apart.
-    sums = np.array([zlib.crc32(t) & 0x7FFFFFFF for t in texts], np.int64)
+    sums = np.array([tag(t, tagged) for t in texts], np.int64)
     document = owner[first]
     place = (sums[document] << 32) + at[first] - starts[document]
     bounds = np.append(np.flatnonzero(np.append(True, group[1:] != group[:-1])), len(group)).tolist()
-    pack = zstandard.ZstdCompressor(level=3).compress
+    pack = zstandard.ZstdCompressor(level=5).compress
     for i, j in zip(bounds[:-1], bounds[1:], strict=True):
         text = whole[spread(at[first[i:j]], sizes[i:j] + LENGTH - 1)]
         about = np.stack([keys[document[i:j]], place[i:j], sizes[i:j]]).astype("<i8")
@@ -93,8 +97,9 @@ def repeated(keys: np.ndarray, sizes: np.ndarray, text: np.ndarray) -> np.ndarra
     word = words(text)
     begin = spread(np.cumsum(sizes + LENGTH - 1) - sizes - LENGTH + 1, sizes)
     key = np.repeat(keys, sizes)
-    triple = mix(mix(word[:-16]) + word[8:-8] * np.uint64(3)) + mix(word[16:] + np.uint64(1))
-    name = mix(mix(triple[begin]) + triple[begin + 24] * np.uint64(3) + word[begin + PARTS[-1]])
+    single = mix(word)
+    triple = single[:-16] + single[8:-8] * np.uint64(3) + single[16:] * np.uint64(5)
+    name = triple[begin] + triple[begin + 24] * np.uint64(7) + single[begin + PARTS[-1]] * np.uint64(11)
     order = np.argsort(name)
     name = name[order]
     same = name[1:] == name[:-1]
@@ -120,10 +125,11 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     other; a null key neither cuts nor is cut; null texts are empty.
     """
     groups = GROUPS * tasks_for(docs)
+    tagged = not docs.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").isEmpty()
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flush(keys, texts):
-            rows = list(windows(np.array(keys, np.int64), texts, groups))
+            rows = list(windows(np.array(keys, np.int64), texts, groups, tagged))
             return pa.record_batch([pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.int32(), pa.binary(), pa.binary()))], ["part", "about", "text"])
 
         keys, texts, size = [], [], 0
@@ -164,7 +170,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         for t, end, start in zip(binaries(texts), ends.tolist(), [0, *ends[:-1].tolist()], strict=True):
             removed = np.zeros(0, bool)
             if end > start:
-                own = places[start:end] >> 32 == zlib.crc32(t) & 0x7FFFFFFF
+                own = places[start:end] >> 32 == tag(t, tagged)
                 window, bit = np.nonzero(masks[start:end][own][:, None] >> np.arange(WINDOW) & 1)
                 edges = np.zeros(len(t) + 1, np.int64)
                 at = (places[start:end][own] & 0xFFFFFFFF)[window] + bit
