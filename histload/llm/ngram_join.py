@@ -27,8 +27,8 @@ from histload.llm.components import components
 LAST = 100_000
 #: A shingle in more prefixes than this is indexed in pairs.
 FREQUENT = 200
-#: Passes in which documents are compared with one other of each index entry only.
-STARS = 2
+#: Documents of each index entry that all others of it are compared with first.
+CENTRES = 8
 
 
 def frequent_shingles(docs: DataFrame, text: str, words: int) -> np.ndarray:
@@ -152,33 +152,34 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
     entries = stored(tokens.join(repeated, "token"), "shingle-index")
 
     near = lambda a, b: f"least({a}, {b}) * 100 >= greatest({a}, {b}) * {percent}"
-    wanted = entries.select("id").distinct()
 
     @F.arrow_udf("binary")
     def shingles(texts: pa.Array) -> pa.Array:
         return pa.array([s.tobytes() for s in shingle_sets(binaries(texts), words)], pa.binary())
 
-    source = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).join(wanted, "id", "left_semi")
-    sets = stored(source.select("id", shingles("text").alias("shingles")), "shingle-sets")
-
-    links, groups = None, None
-    for turn in range(STARS + 1):
-        if groups is None:
-            rows = entries.withColumn("group", F.col("id"))
-        else:
-            rows = entries.join(groups.withColumnRenamed("component", "group"), "id", "left").withColumn("group", F.coalesce("group", "id"))
-        span = rows.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id", "n", "group")).alias("centre")).where("low < high")
-        if turn < STARS:
-            met = rows.join(span, "token").where(f"group <> centre.group and {near('n', 'centre.n')}").select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b"))
-        else:
-            left = stored(rows.join(span.select("token"), "token", "left_semi"), "shingle-index")
-            pairs = left.where(f"df > {FREQUENT}").groupBy("id", "n", "group").agg(F.sort_array(F.collect_set("token")).alias("t"))
-            combined = pairs.select("id", "n", "group", F.explode(F.expr("flatten(transform(t, (x, i) -> transform(slice(t, i + 2, size(t)), y -> xxhash64(x, y))))")).alias("token"))
-            index = left.where(f"df <= {FREQUENT}").select("id", "n", "group", "token").union(combined)
-            met = index.alias("l").join(index.alias("r"), "token").where(f"l.id < r.id and l.group <> r.group and {near('l.n', 'r.n')}").select(F.col("l.id").alias("a"), F.col("r.id").alias("b"))
-        found = stored(linked(likely(met.distinct(), described, percent), sets, percent), "near-links")
-        links = found if links is None else links.union(found)
-        groups = stored(components(links), "near-groups")
+    def verified(met: DataFrame) -> DataFrame:
+        """The links among pairs that met; full sets are made only for documents that may have one."""
+        pairs = stored(likely(met.distinct(), described, percent), "near-pairs")
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        source = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).join(wanted, "id", "left_semi")
+        return stored(linked(pairs, stored(source.select("id", shingles("text").alias("shingles")), "shingle-sets"), percent), "near-links")
+
+    # First against a few others, which joins most of a large group without comparing all its pairs.
+    centres = [F.min(F.struct(F.xxhash64("id", F.lit(i)).alias("draw"), "id", "n")) for i in range(CENTRES)]
+    drawn = entries.groupBy("token").agg(F.array(*centres).alias("c")).select("token", F.explode(F.array_distinct(F.transform("c", lambda c: F.struct(c["id"].alias("id"), c["n"].alias("n"))))).alias("centre"))
+    met = entries.join(drawn, "token").where(f"id <> centre.id and {near('n', 'centre.n')}")
+    links = verified(met.select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")))
+
+    # Then all pairs that are still in different groups.
+    groups = stored(components(links), "near-groups").withColumnRenamed("component", "group")
+    rows = stored(entries.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id")), "shingle-index")
+    apart = rows.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("token")
+    left = rows.where("df > 2").join(apart, "token", "left_semi")  # the two of a smaller entry have been compared
+    frequent = left.where(f"df > {FREQUENT}").groupBy("id", "n", "group").agg(F.sort_array(F.collect_set("token")).alias("t"))
+    combined = frequent.select("id", "n", "group", F.explode(F.expr("flatten(transform(t, (x, i) -> transform(slice(t, i + 2, size(t)), y -> xxhash64(x, y))))")).alias("token"))
+    index = left.where(f"df <= {FREQUENT}").select("id", "n", "group", "token").union(combined)
+    met = index.alias("l").join(index.alias("r"), "token").where(f"l.id < r.id and l.group <> r.group and {near('l.n', 'r.n')}")
+    links = links.union(verified(met.select(F.col("l.id").alias("a"), F.col("r.id").alias("b"))))
     everyone = components(links.union(equal))
     named = described.join(everyone, "id", "left")
     return named.select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
