@@ -55,6 +55,19 @@ def _schema_of(name: str) -> str | None:
     return parts[-2] if len(parts) >= 2 else None
 
 
+def free_location(spark: SparkSession, name: str) -> str | None:
+    """A folder of its own for a new table whose usual folder is taken.
+
+    A folder can outlive the catalog that knew its table, or belong to another
+    session's catalog. It may hold a live history, so it is left as it is.
+    None where the usual folder is free."""
+    base = spark.catalog.getDatabase(_schema_of(name) or spark.catalog.currentDatabase()).locationUri
+    usual = f"{base.rstrip('/')}/{name.split('.')[-1].strip('`').lower()}"
+    path = spark._jvm.org.apache.hadoop.fs.Path(usual)
+    taken = path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+    return unique_name(usual) if taken else None
+
+
 def create_table_if_absent(
     spark: SparkSession,
     name: str,
@@ -70,6 +83,7 @@ def create_table_if_absent(
     schema_name = _schema_of(name)
     if schema_name:
         create_schema_if_absent(spark, schema_name)
+    location = location or free_location(spark, name)
     empty = spark.createDataFrame([], schema)
     writer = empty.write.format(fmt).mode("ignore")
     if partition_by:
@@ -94,6 +108,8 @@ def write_table(
     schema_name = _schema_of(name)
     if schema_name:
         create_schema_if_absent(spark, schema_name)
+    if not location and not target_exists(spark, name):
+        location = free_location(spark, name)
     writer = (rebalanced(df, partition_by) if partition_by else df).write.format(fmt).mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -144,10 +160,6 @@ def append_by_name(spark: SparkSession, table: str, batch: DataFrame) -> None:
     spark.catalog.refreshTable(table)
 
 
-def _lit(v):
-    return F.lit(v)
-
-
 def partition_filter(col: str, values: Sequence) -> "F.Column":
     """Predicate selecting the partitions whose ``col`` is in ``values``;
     ``None`` in ``values`` selects the NULL partition."""

@@ -82,3 +82,15 @@ def test_cached_account_table_is_held_in_memory(spark):
     assert out.count() == spark.table("latest_extract_test").count()
     tables.release_table(spark, "latest_extract_test")
     assert not spark.catalog.tableExists("latest_extract_test")
+
+
+def test_new_table_leaves_a_folder_it_does_not_know_alone(spark):
+    from histload.sources import tables
+    from histload.session import unique_name
+
+    name = unique_name("taken")
+    folder = spark.catalog.getDatabase(spark.catalog.currentDatabase()).locationUri + "/" + name
+    spark.range(3).write.parquet(folder)
+    written = tables.write_table(spark, spark.range(5), name)
+    assert written.count() == 5
+    assert spark.read.parquet(folder).count() == 3
