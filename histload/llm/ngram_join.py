@@ -56,7 +56,8 @@ def frequent_shingles(docs: DataFrame, text: str, words: int) -> np.ndarray:
 
 
 def describe(docs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
-    """Per row: ``id``, the size ``n`` of its set, the set's ``digest`` and its ``prefix`` for k = 2."""
+    """Per row: ``id``, the size ``n`` of its set, the set's ``digest``, its ``prefix`` for k = 2
+    and the last place in the order up to which the prefix holds all of the set (``reach``)."""
     last = frequent_shingles(docs, text, words)
     order = np.argsort(last)
     shared = docs.sparkSession.sparkContext.broadcast((last[order], order))  # at most LAST entries
@@ -73,17 +74,37 @@ def describe(docs: DataFrame, key: str, text: str, words: int, percent: int) ->
     def describe_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(shingle_sets(binaries(batch.column(1)), words))
+            prefixes = [prefix(s).view(np.int64) for s in sets]
             yield pa.record_batch(
                 [
                     batch.column(0).cast(pa.int64()),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
-                    pa.array([prefix(s).view(np.int64) for s in sets], pa.list_(pa.int64())),
+                    pa.array(prefixes, pa.list_(pa.int64())),
+                    pa.array([p[-1] if len(p) < len(s) else 2**63 - 1 for p, s in zip(prefixes, sets, strict=True)], pa.int64()),
                 ],
-                ["id", "n", "digest", "prefix"],
+                ["id", "n", "digest", "prefix", "reach"],
             )
 
-    return docs.select(key, text).mapInArrow(describe_batches, "id long, n long, digest binary, prefix array<long>")
+    return docs.select(key, text).mapInArrow(describe_batches, "id long, n long, digest binary, prefix array<long>, reach long")
+
+
+def meetings(index: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` of different groups that share an entry of ``index`` and enough of their prefixes.
+
+    Shared entries are counted, which tells how many shingles two prefixes have
+    in common: f frequent ones make f * (f - 1) / 2 combinations. What the
+    shorter-reaching prefix holds beyond those is missing in the other set.
+    """
+    sides = [F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in "lr" for c in ("id", "n", "reach")]
+    sizes = f"least(l.n, r.n) * 100 >= greatest(l.n, r.n) * {percent}"
+    met = index.alias("l").join(index.alias("r"), "token").where(f"l.id < r.id and l.group <> r.group and {sizes}")
+    counted = met.groupBy(*sides).agg(F.count_if(~F.col("l.combined")).alias("single"), F.count_if("l.combined").alias("combined"))
+    common = "single + if(combined = 0, 1, ceil((1 + sqrt(1 + 8 * combined)) / 2))"
+    needed = f"ceil({percent} * (l_n + r_n) / {100 + percent})"
+    missing = lambda n: f"least({n}, {n} - ceil({percent} * {n} / 100) + 2) - ({common}) <= {n} - {needed}"
+    possible = F.expr(f"if(l_reach <= r_reach, {missing('l_n')}, {missing('r_n')})")
+    return counted.where(F.coalesce(possible, F.lit(True))).select(F.col("l_id").alias("a"), F.col("r_id").alias("b"))
 
 
 def likely(pairs: DataFrame, described: DataFrame, percent: int) -> DataFrame:
@@ -175,11 +196,12 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
     rows = stored(entries.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id")), "shingle-index")
     apart = rows.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("token")
     left = rows.where("df > 2").join(apart, "token", "left_semi")  # the two of a smaller entry have been compared
-    frequent = left.where(f"df > {FREQUENT}").groupBy("id", "n", "group").agg(F.sort_array(F.collect_set("token")).alias("t"))
-    combined = frequent.select("id", "n", "group", F.explode(F.expr("flatten(transform(t, (x, i) -> transform(slice(t, i + 2, size(t)), y -> xxhash64(x, y))))")).alias("token"))
-    index = left.where(f"df <= {FREQUENT}").select("id", "n", "group", "token").union(combined)
-    met = index.alias("l").join(index.alias("r"), "token").where(f"l.id < r.id and l.group <> r.group and {near('l.n', 'r.n')}")
-    links = links.union(verified(met.select(F.col("l.id").alias("a"), F.col("r.id").alias("b"))))
+    reach = described.groupBy("id", "n").agg(F.when(F.count("*") == 1, F.max("reach")).alias("reach"))  # unknown for repeated keys
+    left = left.join(reach, ["id", "n"])
+    frequent = left.where(f"df > {FREQUENT}").groupBy("id", "n", "group", "reach").agg(F.sort_array(F.collect_set("token")).alias("t"))
+    combined = frequent.select("id", "n", "group", "reach", F.lit(True).alias("combined"), F.explode(F.expr("flatten(transform(t, (x, i) -> transform(slice(t, i + 2, size(t)), y -> xxhash64(x, y))))")).alias("token"))
+    index = left.where(f"df <= {FREQUENT}").select("id", "n", "group", "reach", F.lit(False).alias("combined"), "token").union(combined)
+    links = links.union(verified(meetings(index, percent)))
     everyone = components(links.union(equal))
     named = described.join(everyone, "id", "left")
     return named.select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
