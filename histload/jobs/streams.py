@@ -33,7 +33,7 @@ def late_transactions_by_load_day(spark: SparkSession, base_dir: str) -> DataFra
 
 def transactions_stream_delete_insert(spark: SparkSession, base_dir: str) -> DataFrame:
     """The delete+insert load run continuously, one step per complete day."""
-    return loads.delete_insert_stream(spark, base_dir, common.fresh_table("transactions"), run_dir(spark, "fact-stream"))
+    return loads.delete_insert_stream(spark, base_dir, common.fresh_table("transactions"), run_dir(spark, "fact-stream"), ended=True)
 
 
 def accounts_history_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def accounts_snapshot_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     table = SNAPSHOT_TABLE
     if target_exists(spark, table):
         table = f"dbt_snapshots.{common.fresh_table('snapshot_accounts')}"
-    return loads.snapshot_stream(spark, base_dir, table, run_dir(spark, "snapshot-stream"))
+    return loads.snapshot_stream(spark, base_dir, table, run_dir(spark, "snapshot-stream"), ended=True)
 
 
 # DuckDB statements of the same results over the raw tables; the tests

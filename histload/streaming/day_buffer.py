@@ -1,7 +1,10 @@
 """Hold back the newest day of a stream until a later day arrives.
 
 A feed's day (a load day, an extract day) is complete once a later day has
-been seen, or the stream has ended. Each micro-batch is joined to the rows
+been seen, or the caller says that the feed has ended; a stream that merely
+stops keeps its newest day held back. Rows that arrive for a day already
+handed on raise :class:`LateRows`: they are neither dropped nor applied as if
+they were the whole day. Each micro-batch is joined to the rows
 held back so far; the complete days are handed on, and the rows of the
 newest day are written as the new held-back set, under the micro-batch id.
 A small log records which micro-batches are done, so a replayed micro-batch
@@ -17,7 +20,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LOG_DDL = "batch_id bigint, status string"
+LOG_DDL = "batch_id bigint, status string, through date"
+
+
+class LateRows(ValueError):
+    """Rows arrived for a day that has been applied as complete."""
 
 
 class DayBuffer:
@@ -40,8 +47,8 @@ class DayBuffer:
                 return []
             raise
 
-    def _log(self, batch_id: int, status: str) -> None:
-        self.spark.createDataFrame([(batch_id, status)], LOG_DDL).coalesce(1).write.mode("append").parquet(self._log_path())
+    def _log(self, batch_id: int, status: str, through: dt.date | None) -> None:
+        self.spark.createDataFrame([(batch_id, status, through)], LOG_DDL).coalesce(1).write.mode("append").parquet(self._log_path())
 
     def last_done(self) -> tuple[int | None, bool]:
         """(last finished micro-batch id, whether its held rows were flushed)."""
@@ -62,11 +69,19 @@ class DayBuffer:
             return None
         return self.spark.read.schema(schema).parquet(self._held_path(last))
 
-    def process(self, batch: DataFrame, batch_id: int, apply: Callable[[DataFrame, list[dt.date]], None]) -> None:
+    def process(self, batch: DataFrame, batch_id: int, apply: Callable[[DataFrame, list[dt.date], str], None]) -> None:
         """Hand the complete days of held rows plus ``batch`` to ``apply``
-        (rows, their days in order) and hold back the newest day."""
+        (rows, their days in order, a name of the step that stays the same when
+        it is repeated) and hold back the newest day."""
         if self.is_done(batch_id):
             return
+        if any(r.status == "ending" for r in self._entries()):
+            self.flush(batch.schema, apply)  # an end that was interrupted comes first
+        through = max((r.through for r in self._entries() if r.through), default=None)
+        if through:
+            late = batch.agg(F.min(self.day_col)).first()[0]
+            if late and late <= through:
+                raise LateRows(f"rows of {late} arrived after the days through {through} had been applied")
         rows = batch
         held = self.held(batch.schema)
         if held is not None:
@@ -77,18 +92,20 @@ class DayBuffer:
             rows.where(F.col(self.day_col) == F.lit(newest)).write.mode("overwrite").parquet(self._held_path(batch_id))
             complete = [d for d in days if d < newest]
             if complete:
-                apply(rows.where(F.col(self.day_col) < F.lit(newest)), complete)
+                apply(rows.where(F.col(self.day_col) < F.lit(newest)), complete, f"stream-{batch_id}")
+                through = complete[-1]
         else:
             self.spark.createDataFrame([], batch.schema).write.mode("overwrite").parquet(self._held_path(batch_id))
-        self._log(batch_id, "done")
+        self._log(batch_id, "done", through)
 
-    def flush(self, schema, apply: Callable[[DataFrame, list[dt.date]], None]) -> None:
-        """At the end of the stream, hand on the held-back day as complete."""
+    def flush(self, schema, apply: Callable[[DataFrame, list[dt.date], str], None]) -> None:
+        """At the end of the feed, hand on the held-back day as complete."""
         last, flushed = self.last_done()
         if last is None or flushed:
             return
         rows = self.spark.read.schema(schema).parquet(self._held_path(last))
         days = [r[0] for r in rows.select(self.day_col).where(F.col(self.day_col).isNotNull()).distinct().collect()]
         if days:
-            apply(rows, sorted(days))
-        self._log(last, "flushed")
+            self._log(last, "ending", max(days))
+            apply(rows, sorted(days), f"flush-{last}")
+        self._log(last, "flushed", max(days, default=None))

@@ -54,31 +54,31 @@ def monitor_lateness(spark: SparkSession, folder: str, path: str, checkpoint: st
     return spark.read.parquet(path)
 
 
-def delete_insert_stream(spark: SparkSession, folder: str, table: str, state_dir: str) -> DataFrame:
+def delete_insert_stream(spark: SparkSession, folder: str, table: str, state_dir: str, ended: bool = False) -> DataFrame:
     """Apply each complete load day of the raw feed to the fact ``table`` as
     a delete+insert step (only touched partitions are rewritten). Steps go
     through the table's progress log, so a micro-batch replayed after a
-    failure finishes or skips its step instead of applying it twice."""
+    failure finishes or skips its step instead of applying it twice.
+
+    The newest load day waits for the next one, across stops and restarts with
+    the same ``state_dir``. ``ended`` says that the feed is over and applies it
+    too; rows of an applied day that arrive later raise ``LateRows``."""
     incremental.create_fact_table(spark, table)
     buffer = DayBuffer(spark, f"{state_dir}/held", RUN)
 
-    def apply_as(step_id: str):
-        def apply(rows: DataFrame, days: list[dt.date]) -> None:
-            incremental.finish_interrupted(spark, table)
-            if not incremental.step_done(spark, table, step_id):
-                incremental.finish_step(spark, table, incremental.stage_tagged(spark, table, rows, days, step_id=step_id))
-
-        return apply
+    def apply(rows: DataFrame, days: list[dt.date], step_id: str) -> None:
+        incremental.finish_interrupted(spark, table)
+        if not incremental.step_done(spark, table, step_id):
+            incremental.finish_step(spark, table, incremental.stage_tagged(spark, table, rows, days, step_id=step_id))
 
     def process(df: DataFrame, batch_id: int) -> None:
         incremental.finish_interrupted(spark, table)
-        buffer.process(project_transactions(df, load_day().alias(RUN)), batch_id, apply_as(f"stream-{batch_id}"))
+        buffer.process(project_transactions(df, load_day().alias(RUN)), batch_id, apply)
 
     stream = feed_stream(spark, folder, "account_txns")
     run_until_caught_up(stream.writeStream.foreachBatch(process), f"{state_dir}/checkpoint")
-    last, _ = buffer.last_done()
-    schema = project_transactions(stream, load_day().alias(RUN)).schema
-    buffer.flush(schema, apply_as(f"flush-{last}"))
+    if ended:
+        buffer.flush(project_transactions(stream, load_day().alias(RUN)).schema, apply)
     return spark.table(table).select(*FACT_COLUMNS)
 
 
@@ -128,13 +128,18 @@ def history_stream(
     return spark.table(history_table).select(*hist_cols)
 
 
-def snapshot_stream(spark: SparkSession, folder: str, table: str, state_dir: str) -> DataFrame:
+def snapshot_stream(spark: SparkSession, folder: str, table: str, state_dir: str, ended: bool = False) -> DataFrame | None:
     """Run the account snapshot once per complete extract day, dated by that
     day. Applied days are logged; a day replayed after a failure was the
     latest one applied, and rerunning the latest extract changes nothing.
     The first complete days, into a table that does not exist yet, are
     applied together by the one-pass replay, which equals running them in
-    order."""
+    order.
+
+    The newest extract day waits for the next one, across stops and restarts
+    with the same ``state_dir``. ``ended`` says that the feed is over and applies
+    it too; rows of an applied day that arrive later raise ``LateRows``. Returns
+    None while no day is complete."""
     day_col = snapshot.DAY
     buffer = DayBuffer(spark, f"{state_dir}/held", day_col)
     applied_path = f"{state_dir}/applied"
@@ -147,14 +152,14 @@ def snapshot_stream(spark: SparkSession, folder: str, table: str, state_dir: str
                 return set()
             raise
 
-    def apply(rows: DataFrame, days: list[dt.date]) -> None:
+    def apply(rows: DataFrame, days: list[dt.date], step_id: str) -> None:
         done = applied()
         if not target_exists(spark, table) and not done:
             rebuild_snapshot(spark, table, rows.drop(day_col), days)
             spark.createDataFrame([(d,) for d in days], "day date").write.mode("append").parquet(applied_path)
             return
         for d in days:
-            if d in done:
+            if d in done:  # by the same step, before it was interrupted
                 continue
             batch = snapshot.clean_batch(rows.where(F.col(day_col) == F.lit(d)).drop(day_col))
             load_snapshot(spark, table, batch, d)
@@ -165,5 +170,6 @@ def snapshot_stream(spark: SparkSession, folder: str, table: str, state_dir: str
 
     stream = feed_stream(spark, folder, "account_extracts")
     run_until_caught_up(stream.writeStream.foreachBatch(process), f"{state_dir}/checkpoint")
-    buffer.flush(stream.withColumn(day_col, F.to_date("load_timestamp")).schema, apply)
-    return read_snapshot(spark, table)
+    if ended:
+        buffer.flush(stream.withColumn(day_col, F.to_date("load_timestamp")).schema, apply)
+    return read_snapshot(spark, table) if target_exists(spark, table) else None

@@ -2,11 +2,14 @@
 deliveries, stopped and restarted between them: the final result equals a
 single run over everything."""
 
+import datetime as dt
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 
 from histload.jobs import common
 from histload.operators import scd2
@@ -15,17 +18,16 @@ from histload.schemas import scd2_columns
 from histload.session import unique_name
 from histload.sources.feeds import distinct_days
 from histload.streaming import loads
+from histload.streaming.day_buffer import LateRows
 from tests.conftest import assert_same_rows, data_dir, rows_of
 
-import datetime as dt
-
 
 def deliveries(name, cuts):
     """Split feed ``name`` of the small odd-rows copy into files by arrival
-    time; returns the file paths in delivery order."""
+    time, at midnight or at a given time; returns the file paths in delivery order."""
     table = pq.read_table(os.path.join(data_dir("odd"), f"{name}.parquet"))
     folder = tempfile.mkdtemp(prefix="deliveries-")
-    bounds = [None] + [dt.datetime(c.year, c.month, c.day) for c in cuts] + [None]
+    bounds = [None] + [c if isinstance(c, dt.datetime) else dt.datetime(c.year, c.month, c.day) for c in cuts] + [None]
     paths = []
     for i in range(len(bounds) - 1):
         mask = None
@@ -46,13 +48,19 @@ def deliver(path_entry):
     pq.write_table(part, os.path.join(folder, fname))
 
 
+def within_a_day(name):
+    """A time that parts the rows of one of the feed's days, near the middle."""
+    ts = sorted(t for t in pq.read_table(os.path.join(data_dir("odd"), f"{name}.parquet"))["load_timestamp"].to_pylist() if t)
+    return min((b for a, b in zip(ts, ts[1:]) if a < b and a.date() == b.date()), key=lambda t: abs(t - ts[len(ts) // 2]))
+
+
 def test_delete_insert_stream_restarts(spark):
-    folder, files = deliveries("account_txns", [dt.date(2024, 1, 20), dt.date(2024, 2, 20)])
+    folder, files = deliveries("account_txns", [dt.date(2024, 1, 20), within_a_day("account_txns")])
     state = tempfile.mkdtemp(prefix="stream-state-")
     table = unique_name("fact_stream")
     for f in files:
         deliver(f)
-        out = loads.delete_insert_stream(spark, folder, table, state)
+        out = loads.delete_insert_stream(spark, folder, table, state, ended=f is files[-1])
     raw = common.transactions(spark, data_dir("odd"))
     from histload.operators import transactions as tx
 
@@ -88,12 +96,22 @@ def test_history_stream_restarts_and_ignores_order(spark):
 
 
 def test_snapshot_stream_restarts(spark):
-    folder, files = deliveries("account_extracts", [dt.date(2024, 1, 20), dt.date(2024, 2, 20)])
+    """The second stop parts an extract day: half its rows come before, half after it."""
+    folder, files = deliveries("account_extracts", [dt.date(2024, 1, 20)])
+    last = files[-1][2]
+    day = sorted({t.date() for t in last["load_timestamp"].to_pylist() if t})[2]
+    days = [t.date() if t else None for t in last["load_timestamp"].to_pylist()]
+    half = days.index(day) + days.count(day) // 2
+    before = pa.array([d is not None and (d < day or (d == day and i < half)) for i, d in enumerate(days)])
+    files[-1:] = [(folder, "account_extracts_1.parquet", last.filter(before)), (folder, "account_extracts_2.parquet", last.filter(pc.invert(before)))]
     state = tempfile.mkdtemp(prefix="stream-state-")
     table = unique_name("snap_stream")
     for f in files:
         deliver(f)
-        out = loads.snapshot_stream(spark, folder, table, state)
+        out = loads.snapshot_stream(spark, folder, table, state, ended=f is files[-1])
     ex = common.extracts(spark, data_dir("odd"))
     expected = rebuild_snapshot(spark, unique_name("snap_once"), ex, distinct_days(ex))
     assert_same_rows(rows_of(out), rows_of(expected))
+    deliver((folder, "account_extracts_late.parquet", last.slice(0, 1)))
+    with pytest.raises(Exception, match=LateRows.__name__):
+        loads.snapshot_stream(spark, folder, table, state)
