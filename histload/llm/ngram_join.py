@@ -89,22 +89,57 @@ def describe(docs: DataFrame, key: str, text: str, words: int, percent: int) ->
     return docs.select(key, text).mapInArrow(describe_batches, "id long, n long, digest binary, prefix array<long>, reach long")
 
 
-def meetings(index: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` of different groups that share an entry of ``index`` and enough of their prefixes.
+def possible(common: str, percent: int):
+    """Whether sets of ``l_n`` and ``r_n`` shingles can be similar if their prefixes share at most ``common``.
 
-    Shared entries are counted, which tells how many shingles two prefixes have
-    in common: f frequent ones make f * (f - 1) / 2 combinations. What the
-    shorter-reaching prefix holds beyond those is missing in the other set.
+    What the shorter-reaching prefix holds beyond those is missing in the other set.
     """
-    sides = [F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in "lr" for c in ("id", "n", "reach")]
-    sizes = f"least(l.n, r.n) * 100 >= greatest(l.n, r.n) * {percent}"
-    met = index.alias("l").join(index.alias("r"), "token").where(f"l.id < r.id and l.group <> r.group and {sizes}")
-    counted = met.groupBy(*sides).agg(F.count_if(~F.col("l.combined")).alias("single"), F.count_if("l.combined").alias("combined"))
-    common = "single + if(combined = 0, 1, ceil((1 + sqrt(1 + 8 * combined)) / 2))"
     needed = f"ceil({percent} * (l_n + r_n) / {100 + percent})"
     missing = lambda n: f"least({n}, {n} - ceil({percent} * {n} / 100) + 2) - ({common}) <= {n} - {needed}"
-    possible = F.expr(f"if(l_reach <= r_reach, {missing('l_n')}, {missing('r_n')})")
-    return counted.where(F.coalesce(possible, F.lit(True))).select(F.col("l_id").alias("a"), F.col("r_id").alias("b"))
+    return F.expr(f"least(l_n, r_n) * 100 >= greatest(l_n, r_n) * {percent} and coalesce(if(l_reach <= r_reach, {missing('l_n')}, {missing('r_n')}), true)")
+
+
+def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` twice for a join with themselves, their columns led by ``l_`` and ``r_``."""
+    return tuple(rows.select(*[F.col(c).alias(f"{side}_{c}") for c in rows.columns]) for side in "lr")
+
+
+def met_by_rare(index: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` of different groups that share a rare shingle and may share enough.
+
+    ``frequent`` is the number of frequent shingles in a row's prefix, which
+    bounds how many of them a pair has in common.
+    """
+    left, right = sides(index)
+    sizes = f"least(l_n, r_n) * 100 >= greatest(l_n, r_n) * {percent}"
+    met = left.join(right, F.col("l_token") == F.col("r_token")).where(f"l_id < r_id and l_group <> r_group and {sizes}")
+    counted = met.groupBy("l_id", "r_id", "l_n", "r_n", "l_reach", "r_reach", "l_frequent", "r_frequent").agg(F.count("*").alias("single"))
+    return counted.where(possible("single + least(l_frequent, r_frequent)", percent)).select(F.col("l_id").alias("a"), F.col("r_id").alias("b"))
+
+
+def met_by_combinations(frequent: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` of different groups that share two frequent shingles and, without a rare one, enough.
+
+    ``frequent`` holds the frequent shingles ``t`` of each row's prefix. Many
+    documents that quote one passage have the same ones, so each different
+    ``t`` is indexed once, and its documents are told apart only by what
+    decides whether a pair is possible: their size and reach. Only the
+    documents of possible combinations are paired.
+    """
+    members = stored(frequent.where("size(t) > 1").withColumn("kind", F.xxhash64("t")).withColumn("shape", F.xxhash64("kind", "n", "reach")), "frequent-shingles")
+    kinds = members.groupBy("kind").agg(F.any_value("t").alias("t"))
+    pairs_of_t = "flatten(transform(t, (x, i) -> transform(slice(t, i + 2, size(t)), y -> xxhash64(x, y))))"
+    left, right = sides(kinds.select("kind", F.explode(F.expr(pairs_of_t)).alias("token")))
+    shared = left.join(right, F.col("l_token") == F.col("r_token")).where("l_kind < r_kind").groupBy("l_kind", "r_kind").agg(F.count("*").alias("c"))
+    # f shingles make f * (f - 1) / 2 combinations.
+    common = shared.select("l_kind", "r_kind", F.expr("ceil((1 + sqrt(1 + 8 * c)) / 2)").alias("common"))
+    common = common.union(kinds.select("kind", "kind", F.size("t").cast("long")))
+    left, right = sides(members.groupBy("kind", "shape", "n", "reach").agg(F.min("group").alias("low"), F.max("group").alias("high")))
+    apart = "(l_kind <> r_kind or l_shape <= r_shape) and least(l_low, r_low) < greatest(l_high, r_high)"
+    shapes = stored(common.join(left, "l_kind").join(right, "r_kind").where(F.expr(apart) & possible("common", percent)).select("l_shape", "r_shape"), "possible-shapes")
+    left, right = sides(members.select("shape", "id", "group"))
+    met = shapes.join(left, "l_shape").join(right, "r_shape").where("l_group <> r_group and (l_shape <> r_shape or l_id < r_id)")
+    return met.select(F.least("l_id", "r_id").alias("a"), F.greatest("l_id", "r_id").alias("b"))
 
 
 def likely(pairs: DataFrame, described: DataFrame, percent: int) -> DataFrame:
@@ -199,9 +234,9 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
     reach = described.groupBy("id", "n").agg(F.when(F.count("*") == 1, F.max("reach")).alias("reach"))  # unknown for repeated keys
     left = left.join(reach, ["id", "n"])
     frequent = left.where(f"df > {FREQUENT}").groupBy("id", "n", "group", "reach").agg(F.sort_array(F.collect_set("token")).alias("t"))
-    combined = frequent.select("id", "n", "group", "reach", F.lit(True).alias("combined"), F.explode(F.expr("flatten(transform(t, (x, i) -> transform(slice(t, i + 2, size(t)), y -> xxhash64(x, y))))")).alias("token"))
-    index = left.where(f"df <= {FREQUENT}").select("id", "n", "group", "reach", F.lit(False).alias("combined"), "token").union(combined)
-    links = links.union(verified(meetings(index, percent)))
+    rare = left.where(f"df <= {FREQUENT}").join(left.groupBy("id").agg(F.count_if(F.expr(f"df > {FREQUENT}")).alias("frequent")), "id")
+    met = met_by_rare(rare.select("id", "n", "group", "reach", "frequent", "token"), percent).union(met_by_combinations(frequent, percent))
+    links = links.union(verified(met))
     everyone = components(links.union(equal))
     named = described.join(everyone, "id", "left")
     return named.select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))

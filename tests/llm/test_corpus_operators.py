@@ -26,10 +26,15 @@ def near_texts():
         for _ in range(i % 4):
             words[draw.randrange(60)] = "new"
         texts.append(" ".join(words))
+    for i in range(30):  # one passage quoted in texts of their own
+        texts.append(" ".join(base[i % 2][: 20 + i % 3] + [f"own{i // 4}-{k}" for k in range(i % 7 + i % 4)]))
     return texts
 
 
-def test_near_copies_equal_brute_force(spark):
+@pytest.mark.parametrize("frequent", [2, 200])
+def test_near_copies_equal_brute_force(spark, monkeypatch, frequent):
+    monkeypatch.setattr(ngram_join, "FREQUENT", frequent)
+    monkeypatch.setattr(ngram_join, "CENTRES", 1 if frequent == 2 else 8)
     texts = near_texts()
     df = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)] + [(None, texts[4], "y")], "doc_id long, text string, component string")
     sets = []
