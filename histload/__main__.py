@@ -1,14 +1,12 @@
 """Command line: run business dates against the lake tables.
 
-    python -m histload catch-up --feeds DIR --through 2024-03-31
     python -m histload run-date --feeds DIR --date 2024-04-01
     spark-submit histload/__main__.py run-date --feeds DIR --date 2024-04-01
+    python -m histload catch-up --feeds DIR --through 2024-03-31
 
-``run-date`` runs one business date through the daily entry point (the
-transaction load through that date, the type-2 account load for it and, on
-extract days, the account snapshot). ``catch-up`` brings the three tables
-up to a date: the transaction load and the type-2 history for every
-calendar date not loaded yet, and the snapshot for every extract day.
+Both bring the transaction table, the type-2 account history and the account
+snapshot up to a date: each runs the calendar's dates that its log lacks, in
+order. ``--only`` runs one of the loads by itself.
 """
 
 from __future__ import annotations
@@ -17,54 +15,32 @@ import argparse
 import datetime as dt
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from histload.operators import scd2
-from histload.plans import daily, incremental
-from histload.plans.scd2_load import load_scd2_dates
-from histload.plans.snapshot_load import SNAPSHOT_TABLE, catch_up_snapshot
-from histload.sources.feeds import business_dates, distinct_days, read_feed
-from histload.sources.tables import target_exists
+from histload.plans import daily
+from histload.plans.snapshot_load import SNAPSHOT_TABLE
+from histload.sources.feeds import read_feed
 
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="histload", description=__doc__.split("\n")[0])
     sub = p.add_subparsers(dest="command", required=True)
-    for name in ("run-date", "catch-up"):
+    for name, date in (("run-date", "--date"), ("catch-up", "--through")):
         s = sub.add_parser(name)
         s.add_argument("--feeds", required=True, help="folder holding the four Parquet feeds")
         s.add_argument("--fact-table", default="stg_transactions")
         s.add_argument("--scd2-table", default="scd2_accounts")
         s.add_argument("--snapshot-table", default=SNAPSHOT_TABLE)
-        if name == "run-date":
-            s.add_argument("--date", required=True, type=dt.date.fromisoformat)
-        else:
-            s.add_argument("--through", required=True, type=dt.date.fromisoformat)
+        s.add_argument("--only", choices=daily.LOADS, help="run this load alone")
+        s.add_argument(date, dest="date", required=True, type=dt.date.fromisoformat)
     return p
 
 
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"histload {args.command}").getOrCreate()
-    feeds = {n: read_feed(spark, args.feeds, n) for n in ("account_txns", "accounts", "account_extracts", "load_calendar")}
-    if args.command == "run-date":
-        out = daily.run_business_date(
-            spark, args.date, feeds["account_txns"], feeds["accounts"], feeds["account_extracts"],
-            feeds["load_calendar"], args.fact_table, args.scd2_table, args.snapshot_table,
-        )
-        out.show(truncate=False)
-        return
-    dates = business_dates(feeds["load_calendar"], up_to=args.through)
-    incremental.load_transactions(spark, feeds["account_txns"], args.fact_table, dates)
-    versions = scd2.clean_versions(feeds["accounts"])
-    if target_exists(spark, args.scd2_table):
-        loaded = spark.table(args.scd2_table).agg(F.max("dbt_valid_from")).first()[0]
-        dates_left = [d for d in dates if loaded is None or d > loaded]
-    else:
-        dates_left = dates
-    load_scd2_dates(spark, args.scd2_table, versions, dates_left)
-    extract_days = [d for d in distinct_days(feeds["account_extracts"]) if d <= args.through]
-    catch_up_snapshot(spark, args.snapshot_table, feeds["account_extracts"], extract_days)
+    feeds = [read_feed(spark, args.feeds, n) for n in ("account_txns", "accounts", "account_extracts", "load_calendar")]
+    loads = [args.only] if args.only else daily.LOADS
+    daily.run_business_date(spark, args.date, *feeds, args.fact_table, args.scd2_table, args.snapshot_table, loads)
 
 
 if __name__ == "__main__":

@@ -4,17 +4,16 @@ of versions that arrived after their date's run."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from histload.jobs import common
 from histload.operators import quality, scd2
-from histload.plans import daily, incremental, snapshot_load
-from histload.plans.scd2_load import load_scd2_dates
+from histload.plans import daily
 from histload.schemas import scd2_columns
-from histload.sources.feeds import distinct_days
-from histload.sources.tables import broadcast_if_small
+from histload.sources.tables import broadcast_if_small, target_exists
 
 
 def source_quality_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -31,31 +30,37 @@ def source_quality_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
+def _run_on_fresh_tables(spark: SparkSession, base_dir: str, day: dt.date, loads: Sequence[str]) -> list[tuple]:
+    """Bring fresh tables up to the date before ``day``, then run ``loads`` for
+    ``day``. Returns per load its name, its table and the table's rows before and after."""
+    feeds = [f(spark, base_dir) for f in (common.transactions, common.accounts, common.extracts, common.calendar)]
+    names = [common.fresh_table("transactions"), common.fresh_table("accounts_scd2"), f"dbt_snapshots.{common.fresh_table('snapshot_accounts')}"]
+    rows = lambda: [spark.table(t).count() if target_exists(spark, t) else 0 for t in names]
+    daily.run_business_date(spark, day - dt.timedelta(days=1), *feeds, *names)
+    before = rows()
+    daily.run_business_date(spark, day, *feeds, *names, loads)
+    return list(zip(daily.LOADS, names, before, rows(), strict=True))
+
+
 def daily_history_run(spark: SparkSession, base_dir: str, day: dt.date = common.EXTRACT_DAY) -> DataFrame:
-    """Bring fresh tables up to the date before ``day``, then run ``day``
-    through the daily entry point; returns the table sizes after it."""
-    txns, accts, ex, cal = (
-        common.transactions(spark, base_dir),
-        common.accounts(spark, base_dir),
-        common.extracts(spark, base_dir),
-        common.calendar(spark, base_dir),
-    )
-    fact, hist, snap = (
-        common.fresh_table("transactions"),
-        common.fresh_table("accounts_scd2"),
-        f"dbt_snapshots.{common.fresh_table('snapshot_accounts')}",
-    )
-    before = [d for d in common.calendar_dates(spark, base_dir) if d < day]
-    incremental.load_transactions(spark, txns, fact, before)
-    load_scd2_dates(spark, hist, scd2.clean_versions(accts), before)
-    snapshot_load.rebuild_snapshot(spark, snap, ex, [d for d in distinct_days(ex) if d < day])
-    return daily.run_business_date(spark, day, txns, accts, ex, cal, fact, hist, snap)
+    """Run one business date through the daily entry point, on tables that hold
+    all dates before it; returns the table sizes after it."""
+    ran = _run_on_fresh_tables(spark, base_dir, day, daily.LOADS)
+    return spark.createDataFrame([(day, load, table, after) for load, table, _, after in ran], "business_date date, job string, table_name string, table_rows long")
+
+
+def run_one_load(spark: SparkSession, base_dir: str, load: str = "transactions", day: dt.date = common.EXTRACT_DAY) -> DataFrame:
+    """Run one of the three daily loads by itself for ``day``: the rows of each
+    load's table before and after. The tables of the other two do not change."""
+    ran = _run_on_fresh_tables(spark, base_dir, day, [load])
+    return spark.createDataFrame([(name, before, after) for name, _, before, after in ran], "load string, rows_before long, rows_after long")
 
 
 def accounts_scd2_late_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the versions that arrived after their effective date's run into
     the history the daily runs built, by running those dates again in order
-    with the plain merge (no stale-row guard, no cardinality guard).
+    with the plain merge (no stale-row guard, no cardinality guard). A rerun
+    takes every version of its date, also those loaded before.
 
     Versions older than their account's open row are appended as second
     open rows: this shows the damage an unguarded backfill does, which
@@ -64,10 +69,10 @@ def accounts_scd2_late_backfill(spark: SparkSession, base_dir: str) -> DataFrame
     runs = common.calendar(spark, base_dir).select(F.col("business_date").alias("start_date"), "run_ts")
     tagged = accts.join(broadcast_if_small(runs), "start_date")
     on_time = tagged.where(F.col("load_timestamp") <= F.col("run_ts"))
-    late = tagged.where(F.col("load_timestamp") > F.col("run_ts"))
+    late_dates = tagged.where(F.col("load_timestamp") > F.col("run_ts")).select("start_date").distinct()
     history = scd2.history_from_versions(scd2.clean_versions(on_time)).select(*scd2_columns())
-    late_versions = scd2.stamp(scd2.clean_versions(late))
-    return scd2.merge_dates_in_order(history, late_versions)
+    batches = scd2.clean_versions(accts.join(late_dates, "start_date", "left_semi"))
+    return scd2.merge_dates_in_order(history, scd2.stamp(batches))
 
 
 def _profile_sql() -> str:

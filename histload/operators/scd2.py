@@ -227,38 +227,25 @@ def current_rows(history: DataFrame, prefix: str = "dbt_") -> DataFrame:
 def merge_dates_in_order(
     history: DataFrame, versions: DataFrame, key: str = "account_id", prefix: str = "dbt_"
 ) -> DataFrame:
-    """Run the plain merge (no stale-row or cardinality guard) once per
-    ``updated_at`` date of the stamped ``versions``, in date order.
+    """Run the plain merge (no stale-row or cardinality guard) once per date of
+    the stamped ``versions`` (one per key and date), in date order.
 
-    Without the cardinality guard each key evolves on its own, so the keys
-    that receive versions are replayed per key in one grouped pass; all
-    other rows pass through untouched. NULL-key versions are appended."""
+    A version newer than one of its key's open rows closes all of them the day
+    before it. From the second date on that is always so. The rows open at the
+    start therefore end before the first date, or before the second if none of
+    them is older than the first. NULL-key versions are appended open."""
     h = history_columns(prefix)
-    cols = history.columns
-    valid_from, valid_to, end_of_time = h["valid_from"], h["valid_to"], END_OF_TIME
-
-    def replay_account(rows):
-        # One account's late versions (__late = 1) applied to its history
-        # rows in date order: a version newer than one of the open rows
-        # closes every open row the day before it; every version is
-        # appended open. Defined here so that it ships to the Python
-        # workers by value.
-        import datetime
-        import pandas as pd
-
-        hist = rows[rows["__late"] == 0].drop(columns="__late").to_dict("records")
-        late = rows[rows["__late"] == 1].drop(columns="__late").sort_values(valid_from, kind="stable")
-        for b in late.to_dict("records"):
-            opened = [r for r in hist if r[valid_to] == end_of_time]
-            if any(b[valid_from] > r[valid_from] for r in opened):
-                for r in opened:
-                    r[valid_to] = b[valid_from] - datetime.timedelta(days=1)
-            hist.append(b)
-        return pd.DataFrame(hist, columns=[c for c in rows.columns if c != "__late"])
-
-    touched = versions.where(F.col(key).isNotNull()).select(key).distinct()
-    hit = history.join(touched, key, "left_semi").withColumn("__late", F.lit(0))
-    rest = history.join(touched, key, "left_anti")
-    incoming = versions.where(F.col(key).isNotNull()).select(*cols).withColumn("__late", F.lit(1))
-    replayed = hit.unionByName(incoming).groupBy(key).applyInPandas(replay_account, schema=history.schema)
-    return rest.unionByName(replayed).unionByName(versions.where(F.col(key).isNull()).select(*cols))
+    valid_from, valid_to = h["valid_from"], h["valid_to"]
+    hit = is_open(prefix) & F.col(key).isNotNull()
+    opened = history.where(hit)
+    oldest = opened.groupBy(key).agg(F.min(valid_from).alias("__oldest"))
+    dates = versions.where(F.col(key).isNotNull()).groupBy(key).agg(F.array_sort(F.collect_set(valid_from)).alias("__dates"))
+    closing = dates.join(oldest, key).select(key, F.expr("get(__dates, if(__oldest < __dates[0], 0, 1))").alias("__closing"))
+    ended = F.coalesce(F.date_sub("__closing", 1), F.col(valid_to))
+    closed = opened.join(closing, key, "left").withColumn(valid_to, ended).select(*history.columns)
+    keyed = versions.where(F.col(key).isNotNull())
+    after = F.lead(valid_from).over(Window.partitionBy(key).orderBy(valid_from))
+    chained = keyed.withColumn(valid_to, F.coalesce(F.date_sub(after, 1), F.lit(END_OF_TIME)))
+    others = history.where(~F.coalesce(hit, F.lit(False)))
+    appended = chained.unionByName(versions.where(F.col(key).isNull()))
+    return others.unionByName(closed).unionByName(appended.select(*history.columns))

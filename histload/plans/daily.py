@@ -1,25 +1,28 @@
 """The daily entry point: everything one business date runs.
 
-1. the transaction load through the date (it finishes an interrupted step
-   and catches up on dates not done, so a retry is safe);
-2. the type-2 account load of the versions taking effect on the date, with
-   stale rows skipped so that a retried date changes nothing;
-3. on extract days, the account snapshot of that day's extract.
+1. the transaction load;
+2. the type-2 account load of the versions by the date they take effect;
+3. the account snapshot of the weekly extracts.
+
+Each load has a log of the dates it has run. It first finishes what an earlier
+run left half-done, then runs every date up to the given one that its log
+lacks, in order. A retried date changes nothing, and no date is passed over.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from histload.functions.dates import loaded_on
-from histload.operators import scd2, snapshot
+from histload.operators import scd2
 from histload.plans import incremental
-from histload.plans.scd2_load import load_scd2
-from histload.plans.snapshot_load import load_snapshot
-from histload.sources.tables import target_exists
+from histload.plans.scd2_load import catch_up_scd2
+from histload.plans.snapshot_load import catch_up_snapshot
+
+LOADS = ("transactions", "account_history", "account_snapshot")
 
 
 def run_business_date(
@@ -32,26 +35,17 @@ def run_business_date(
     fact_table: str,
     scd2_table: str,
     snapshot_table: str,
-) -> DataFrame:
-    """Run ``day`` and return one row per table: (business_date, job,
-    table_name, table_rows)."""
-    cal = calendar.where(F.col("business_date") <= F.lit(day)).select("business_date", "has_extract").collect()
-    dates = sorted(r.business_date for r in cal)
-    has_extract = any(r.has_extract for r in cal if r.business_date == day)
-    incremental.load_transactions(spark, transactions, fact_table, dates)
-    batch = scd2.clean_versions(accounts.where(F.col("start_date") == F.lit(day)))
-    load_scd2(spark, scd2_table, batch, skip_stale=target_exists(spark, scd2_table))
-    jobs = [("transactions", fact_table), ("accounts_scd2", scd2_table)]
-    if has_extract:
-        load_snapshot(spark, snapshot_table, snapshot.clean_batch(loaded_on(extracts, day)), day)
-        jobs.append(("accounts_snapshot", snapshot_table))
-    counts = [
-        spark.table(t).agg(F.count(F.lit(1)).alias("table_rows")).select(
-            F.lit(day).alias("business_date"), F.lit(job).alias("job"), F.lit(t).alias("table_name"), "table_rows"
-        )
-        for job, t in jobs
-    ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    loads: Sequence[str] = LOADS,
+) -> None:
+    """Bring the tables of ``loads`` up to ``day``; the others stay as they are."""
+    unknown = set(loads) - set(LOADS)
+    if unknown:
+        raise ValueError(f"no such load: {sorted(unknown)}; there are {LOADS}")
+    known = calendar.where(F.col("business_date") <= F.lit(day)).select("business_date", "has_extract").collect()
+    dates = sorted(r.business_date for r in known)
+    if "transactions" in loads:
+        incremental.load_transactions(spark, transactions, fact_table, dates)
+    if "account_history" in loads:
+        catch_up_scd2(spark, scd2_table, scd2.clean_versions(accounts), dates)
+    if "account_snapshot" in loads:
+        catch_up_snapshot(spark, snapshot_table, extracts, sorted(r.business_date for r in known if r.has_extract))

@@ -108,6 +108,13 @@ def interrupted_steps(spark: SparkSession, table: str) -> list[Step]:
     ]
 
 
+def first_load_stopped(spark: SparkSession, table: str) -> bool:
+    """Whether a first load was started and none was finished."""
+    logged = {(r["step"], r["status"]) for r in _entries(spark, table)}
+    started = {step for step, status in logged if status == "first"}
+    return bool(started) and not any((step, "done") in logged for step in started)
+
+
 def stage_step(spark: SparkSession, raw: DataFrame, table: str, dates: Sequence[dt.date], first: bool) -> Step:
     """Steps 1-4 for business ``dates`` of the raw feed: freeze the batch,
     find touched partitions, stage their new content and log the step as
@@ -190,7 +197,7 @@ def load_transactions(
     todo = sorted(d for d in set(dates) if d not in done)
     if not todo:
         return spark.table(table).select(*FACT_COLUMNS)
-    if not done and (created or spark.table(table).limit(1).count() == 0):
+    if not done and (created or first_load_stopped(spark, table) or spark.table(table).limit(1).count() == 0):
         _first_load_step(spark, raw, table, todo[0])
         todo = todo[1:]
     size = dates_per_step or max(len(todo), 1)
@@ -202,11 +209,14 @@ def load_transactions(
 def _first_load_step(spark: SparkSession, raw: DataFrame, table: str, day: dt.date | None) -> None:
     """A first load replaces the whole table with every row arrived by
     ``day`` (all rows without a day). Repeating it after a stop gives the
-    same table, so it needs no staged copy; it is logged as done after."""
+    same table, so it needs no staged copy; it is logged before and after,
+    which tells a restarted load to repeat it."""
+    step = Step(uuid.uuid4().hex[:12], [day] if day else [], "", [])
+    _log(spark, table, step, "first")
     rows = rebalanced(arrived_by(raw, day), [FACT_PARTITION])
     rows.write.insertInto(table, overwrite=True)
     spark.catalog.refreshTable(table)
-    _log(spark, table, Step(uuid.uuid4().hex[:12], [day] if day else [], "", []), "done")
+    _log(spark, table, step, "done")
 
 
 def rerun_date(spark: SparkSession, raw: DataFrame, table: str, day: dt.date) -> DataFrame:

@@ -13,6 +13,8 @@ A run:
 4. otherwise checks that no open row would be closed by more than one batch
    row, raising before anything is written, then writes the closes and the
    appended batch together as one partition rewrite.
+
+A run that stopped while writing is finished by the next one (``plans.rewrites``).
 """
 
 from __future__ import annotations
@@ -26,14 +28,8 @@ from pyspark.sql import functions as F
 from histload.functions.dates import END_OF_TIME
 from histload.operators import scd2
 from histload.schemas import history_columns
-from histload.sources.tables import (
-    distinct_values,
-    partition_filter,
-    rewrite_partitions,
-    staged,
-    target_exists,
-    write_table,
-)
+from histload.plans import rewrites
+from histload.sources.tables import distinct_values, partition_filter, staged, target_exists
 
 
 def read_history(spark: SparkSession, table: str, columns: Sequence[str]) -> DataFrame:
@@ -48,15 +44,17 @@ def load_scd2(
     updated_at: str = "start_date",
     prefix: str = "dbt_",
     skip_stale: bool = False,
+    days: Sequence[dt.date] = (),
 ) -> DataFrame:
-    """Run one batch into the history ``table`` and return the table."""
+    """Run one batch into the history ``table``, log ``days`` as loaded and return the table."""
     h = history_columns(prefix)
     columns = list(batch.columns) + [h["valid_from"], h["valid_to"], h["scd_id"], h["dlet_flag"]]
     exists = target_exists(spark, table)
+    rewrites.recover(spark, table)
     with staged(spark, batch) as frozen:
         stamped = scd2.stamp(frozen, key, updated_at, prefix)
         if not exists:
-            write_table(spark, stamped, table, partition_by=[h["valid_to"]])
+            rewrites.fill(spark, table, stamped, h["valid_to"], days)
             return read_history(spark, table, columns)
         target = read_history(spark, table, columns)
         opened = target.where(scd2.is_open(prefix))
@@ -68,7 +66,7 @@ def load_scd2(
         touched = [END_OF_TIME] + [e for e in ends if e != END_OF_TIME]
         scoped = target.where(partition_filter(h["valid_to"], touched))
         content = scd2.merge(scoped, stamped, prefix, check=False)
-        rewrite_partitions(spark, table, content, h["valid_to"], touched)
+        rewrites.rewrite(spark, table, content, h["valid_to"], touched, days)
     return read_history(spark, table, columns)
 
 
@@ -114,23 +112,28 @@ def load_scd2_dates(
     columns = list(versions.columns) + [h["valid_from"], h["valid_to"], h["scd_id"], h["dlet_flag"]]
     if not dates:
         return read_history(spark, table, columns) if target_exists(spark, table) else None
+    rewrites.recover(spark, table)
     batches = versions.where(F.col(updated_at).isin(dates))
     with staged(spark, batches) as frozen:
         _check_one_row_per_key_and_date(frozen, key, updated_at)
-        rest = dates
         if not target_exists(spark, table):
             history = scd2.history_from_versions(frozen, key, updated_at, prefix)
-            write_table(spark, history, table, partition_by=[h["valid_to"]])
+            rewrites.fill(spark, table, history, h["valid_to"], dates)
             return read_history(spark, table, columns)
-        later = frozen.where(F.col(updated_at).isin(rest))
         target = read_history(spark, table, columns)
-        if scd2.chain_violations(target, later, key, updated_at, prefix).limit(1).count():
-            for d in rest:
-                load_scd2(spark, table, later.where(F.col(updated_at) == F.lit(d)), key, updated_at, prefix)
+        if scd2.chain_violations(target, frozen, key, updated_at, prefix).limit(1).count():
+            for d in dates:
+                load_scd2(spark, table, frozen.where(F.col(updated_at) == F.lit(d)), key, updated_at, prefix, days=[d])
             return read_history(spark, table, columns)
-        chained = scd2.chain_onto(target.where(scd2.is_open(prefix)), later, key, updated_at, prefix)
+        chained = scd2.chain_onto(target.where(scd2.is_open(prefix)), frozen, key, updated_at, prefix)
         ends = distinct_values(chained.select(F.col(h["valid_to"]).alias("__e")), "__e")
         touched = [END_OF_TIME] + [e for e in ends if e != END_OF_TIME]
         closed_before = target.where(partition_filter(h["valid_to"], touched) & ~scd2.is_open(prefix))
-        rewrite_partitions(spark, table, closed_before.unionByName(chained), h["valid_to"], touched)
+        rewrites.rewrite(spark, table, closed_before.unionByName(chained), h["valid_to"], touched, dates)
     return read_history(spark, table, columns)
+
+
+def catch_up_scd2(spark: SparkSession, table: str, versions: DataFrame, dates: Sequence[dt.date]) -> None:
+    """Load those of the effective ``dates`` that the run log of ``table`` lacks."""
+    rewrites.recover(spark, table)
+    load_scd2_dates(spark, table, versions, rewrites.days_left(spark, table, dates))

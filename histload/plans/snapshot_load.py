@@ -4,7 +4,8 @@ The snapshot table is partitioned by ``valid_to``: open rows sit in the NULL
 partition and a run rewrites only it and the partitions of the dates it
 closes rows at. The run time is a parameter, cast to a date. Closes and
 inserts of a run are written together as one partition rewrite, from a
-frozen copy of the batch. A batch with a NULL or repeated key is refused.
+frozen copy of the batch. A batch with a NULL or repeated key is refused. A
+run that stopped while writing is finished by the next one (``plans.rewrites``).
 """
 
 from __future__ import annotations
@@ -16,15 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from histload.operators import snapshot
+from histload.plans import rewrites
 from histload.schemas import history_columns, snapshot_columns
 from histload.sources.tables import (
     create_schema_if_absent,
     distinct_values,
     partition_filter,
-    rewrite_partitions,
     staged,
     target_exists,
-    write_table,
 )
 
 SNAPSHOT_TABLE = "dbt_snapshots.snapshot_accounts"
@@ -52,16 +52,17 @@ def load_snapshot(
     updated_at: str = "start_date",
     prefix: str = "dbt_",
 ) -> DataFrame:
-    """One snapshot run of a cleaned batch; returns the table."""
+    """One snapshot run of a cleaned batch, logged by its run date; returns the table."""
     h = history_columns(prefix)
     run_date = _as_date(run_ts)
     if _schema(table):
         create_schema_if_absent(spark, _schema(table))
     exists = target_exists(spark, table)
+    rewrites.recover(spark, table)
     with staged(spark, batch) as frozen:
         snapshot.check_batch_keys(frozen, key)
         if not exists:
-            write_table(spark, snapshot.stamp(frozen, key, updated_at, prefix), table, partition_by=[h["valid_to"]])
+            rewrites.fill(spark, table, snapshot.stamp(frozen, key, updated_at, prefix), h["valid_to"], [run_date])
             return read_snapshot(spark, table, prefix)
         target = read_snapshot(spark, table, prefix)
         opened = target.where(F.col(h["valid_to"]).isNull())
@@ -72,7 +73,7 @@ def load_snapshot(
         touched = [None] + sorted({e for e in ends if e is not None})
         scoped = target.where(partition_filter(h["valid_to"], touched))
         content = snapshot.merge(scoped, frozen, run_date, hard_deletes, key, updated_at, prefix)
-        rewrite_partitions(spark, table, content, h["valid_to"], touched)
+        rewrites.rewrite(spark, table, content, h["valid_to"], touched, [run_date])
     return read_snapshot(spark, table, prefix)
 
 
@@ -99,48 +100,20 @@ def rebuild_snapshot(
     batches = snapshot.extract_batches(extracts, key).where(F.col(snapshot.DAY).isin(list(days)))
     with staged(spark, batches) as frozen:
         history = snapshot.replay(frozen, days, run_dates, hard_deletes, key, prefix=prefix)
-        write_table(spark, history, table, partition_by=[h["valid_to"]])
+        rewrites.fill(spark, table, history, h["valid_to"], days)
     return read_snapshot(spark, table, prefix)
 
 
-RUNS_DDL = "run_day date, logged_at timestamp"
-
-
-def runs_table(table: str) -> str:
-    return f"{table}__runs"
-
-
-def applied_days(spark: SparkSession, table: str) -> set[dt.date]:
-    """Extract days already run into ``table`` (from its run log)."""
-    if not target_exists(spark, runs_table(table)):
-        return set()
-    return {r[0] for r in spark.table(runs_table(table)).select("run_day").collect()}
-
-
-def _log_runs(spark: SparkSession, table: str, days: Sequence[dt.date]) -> None:
-    rows = [(d, dt.datetime.now()) for d in days]
-    writer = spark.createDataFrame(rows, RUNS_DDL).write.format("parquet")
-    if target_exists(spark, runs_table(table)):
-        writer.insertInto(runs_table(table))
-    else:
-        writer.saveAsTable(runs_table(table))
-
-
 def catch_up_snapshot(
     spark: SparkSession, table: str, extracts: DataFrame, days: Sequence[dt.date], hard_deletes: bool = True
-) -> DataFrame:
-    """Run every extract day of ``days`` not yet run into ``table``, in
-    order, logging each. A new table takes all of them in one pass; an
-    existing one takes them run by run."""
-    done = applied_days(spark, table)
-    todo = sorted(d for d in set(days) if d not in done)
-    if not todo:
-        return read_snapshot(spark, table)
-    if not target_exists(spark, table):
-        rebuild_snapshot(spark, table, extracts, todo, hard_deletes=hard_deletes)
-        _log_runs(spark, table, todo)
-        return read_snapshot(spark, table)
-    for d in todo:
+) -> None:
+    """Run every extract day of ``days`` that the run log of ``table`` lacks, in
+    order. A new table takes all of them in one pass; an existing one takes
+    them run by run."""
+    rewrites.recover(spark, table)
+    left = rewrites.days_left(spark, table, days)
+    if left and not target_exists(spark, table):
+        rebuild_snapshot(spark, table, extracts, left, hard_deletes=hard_deletes)
+        return
+    for d in left:
         load_snapshot(spark, table, snapshot.extract_batch(extracts, d), d, hard_deletes)
-        _log_runs(spark, table, [d])
-    return read_snapshot(spark, table)

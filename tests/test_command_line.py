@@ -5,7 +5,7 @@ import datetime as dt
 from histload.__main__ import main
 from histload.jobs import common
 from histload.operators import transactions as tx
-from histload.plans.snapshot_load import applied_days
+from histload.plans.rewrites import applied_days
 from histload.session import unique_name
 from tests.conftest import assert_same_rows, data_dir, rows_of
 
