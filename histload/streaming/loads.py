@@ -14,7 +14,7 @@ from histload.functions.dates import load_day
 from histload.functions.pick import latest_per_key
 from histload.operators import quality, scd2, snapshot
 from histload.operators.transactions import FACT_COLUMNS, RUN, project_transactions
-from histload.plans import incremental
+from histload.plans import incremental, rewrites
 from histload.plans.snapshot_load import load_snapshot, read_snapshot, rebuild_snapshot
 from histload.schemas import ACCOUNT_PAYLOAD, ACCOUNTS_RAW, scd2_columns
 from histload.sources.tables import (
@@ -130,8 +130,8 @@ def history_stream(
 
 def snapshot_stream(spark: SparkSession, folder: str, table: str, state_dir: str, ended: bool = False) -> DataFrame | None:
     """Run the account snapshot once per complete extract day, dated by that
-    day. Applied days are logged; a day replayed after a failure was the
-    latest one applied, and rerunning the latest extract changes nothing.
+    day. The table's run log names the applied days, so a day replayed after a
+    failure is skipped.
     The first complete days, into a table that does not exist yet, are
     applied together by the one-pass replay, which equals running them in
     order.
@@ -142,28 +142,17 @@ def snapshot_stream(spark: SparkSession, folder: str, table: str, state_dir: str
     None while no day is complete."""
     day_col = snapshot.DAY
     buffer = DayBuffer(spark, f"{state_dir}/held", day_col)
-    applied_path = f"{state_dir}/applied"
-
-    def applied() -> set[dt.date]:
-        try:
-            return {r[0] for r in spark.read.schema("day date").parquet(applied_path).collect()}
-        except Exception as e:  # nothing applied yet
-            if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-                return set()
-            raise
 
     def apply(rows: DataFrame, days: list[dt.date], step_id: str) -> None:
-        done = applied()
-        if not target_exists(spark, table) and not done:
+        rewrites.recover(spark, table)
+        done = rewrites.applied_days(spark, table)
+        if not target_exists(spark, table):
             rebuild_snapshot(spark, table, rows.drop(day_col), days)
-            spark.createDataFrame([(d,) for d in days], "day date").write.mode("append").parquet(applied_path)
             return
         for d in days:
             if d in done:  # by the same step, before it was interrupted
                 continue
-            batch = snapshot.clean_batch(rows.where(F.col(day_col) == F.lit(d)).drop(day_col))
-            load_snapshot(spark, table, batch, d)
-            spark.createDataFrame([(d,)], "day date").write.mode("append").parquet(applied_path)
+            load_snapshot(spark, table, snapshot.clean_batch(rows.where(F.col(day_col) == F.lit(d)).drop(day_col)), d)
 
     def process(df: DataFrame, batch_id: int) -> None:
         buffer.process(df.withColumn(day_col, F.to_date("load_timestamp")), batch_id, apply)
