@@ -45,7 +45,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the documents' tokens in sequences of 1024."""
+    """The documents' tokens, in pieces with their places in sequences of 1024."""
     return jobs.packed(spark, docs)
 
 

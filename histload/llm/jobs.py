@@ -37,18 +37,23 @@ def tokenized_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def packed(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Each piece of ``docs`` with its place in the training sequences."""
+def token_pieces(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The tokens of ``docs``, each document ended by one of its own, cut to fit training sequences."""
     encode = bpe.ranks_encoder(spark, bpe.read_vocabulary(name="byte_bpe_50k.tiktoken"), {"<|endoftext|>": 50256})
     end = F.lit(bytearray(END.to_bytes(4, "little")))
     tokens = docs.select("doc_id", F.concat(encode(text_or_empty("text")), end).alias("ids"))
-    pieces = packing.cut(tokens, "ids", SEQUENCE).select("doc_id", "piece", "start", "length", F.crc32("piece_ids").alias("ids_crc32"))
-    return packing.pack(pieces, SEQUENCE)
+    return packing.cut(tokens, "ids", SEQUENCE)
+
+
+def packed(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Each piece of ``docs`` with its tokens (``piece_ids``) and its place in the training sequences."""
+    return packing.pack(token_pieces(spark, docs), SEQUENCE)
 
 
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All documents, each ended by a token of its own, in sequences of 1024 tokens."""
-    return packed(spark, table(spark, base_dir, "documents"))
+    """All documents in sequences of 1024 tokens: the place of each piece and a checksum of its tokens."""
+    pieces = token_pieces(spark, table(spark, base_dir, "documents"))
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("piece_ids").alias("ids_crc32")), SEQUENCE)
 
 
 def held_out(key: str):

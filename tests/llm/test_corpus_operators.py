@@ -4,7 +4,8 @@ import random
 
 import pytest
 
-from histload.llm import near_vectors, ngram_join, packing, repeats, warc
+import corpus_pipeline
+from histload.llm import bpe, near_vectors, ngram_join, packing, repeats, warc
 from histload.session import run_dir
 
 
@@ -103,6 +104,17 @@ def test_pieces_fill_sequences_without_gaps(spark):
     assert packing.pack(packing.cut(df.limit(0), "ids", 10), 10).count() == 0
 
 
+def test_training_sequences_hold_all_tokens(spark):
+    texts = ["one two three " * 900, "a short text", "", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pieces = sorted(corpus_pipeline.training_sequences(spark, df, "").collect(), key=lambda p: (p.doc_id, p.piece))
+    assert all(len(p.piece_ids) == 4 * p.length for p in pieces)
+    codec, end = bpe.Codec(bpe.read_vocabulary()), (2).to_bytes(4, "little")
+    for i, text in enumerate(texts):
+        ids = b"".join(p.piece_ids for p in pieces if p.doc_id == i)
+        assert ids.endswith(end) and codec.decode([ids[:-4]]) == [text or ""]
+
+
 @pytest.mark.parametrize("compression", ["gzip", "none"])
 def test_archives_round_trip(spark, compression):
     warc.register(spark)
