@@ -2,7 +2,9 @@
 
 import random
 
+import numpy as np
 import pytest
+import zstandard
 
 import corpus_pipeline
 from histload.llm import bpe, near_vectors, ngram_join, packing, repeats, warc
@@ -50,7 +52,10 @@ def test_near_copies_equal_brute_force(spark, monkeypatch, frequent):
     assert ngram_join.near_copies(df.limit(0)).count() == 0
 
 
-def test_repeats_equal_brute_force(spark):
+@pytest.mark.parametrize("frequent", [repeats.FREQUENT, 0])
+def test_repeats_equal_brute_force(spark, monkeypatch, frequent):
+    monkeypatch.setattr(repeats, "FREQUENT", frequent)
+    monkeypatch.setattr(repeats, "FEWEST", min(frequent, repeats.FEWEST))
     draw = random.Random(5)
     pool = ["".join(draw.choice("ab é") for _ in range(n)) for n in (30, 49, 50, 51, 80, 200)]
     texts = ["".join(draw.choice(pool) for _ in range(draw.randrange(4))) for _ in range(40)] + ["a" * 500, "a" * 300, None]
@@ -67,6 +72,18 @@ def test_repeats_equal_brute_force(spark):
     assert repeats.without_repeats(df.limit(0)).count() == 0
 
 
+def test_copies_of_a_passage_are_dealt_out_once_a_chunk():
+    passage = random.Random(8).randbytes(300)
+    frequent = np.unique(np.concatenate([repeats.words(np.frombuffer(t, np.uint8)) for t in (passage, b"-" * 60)]))
+
+    def dealt(copies):
+        texts = [passage] * copies + [b"-" * 100 * copies]
+        rows = repeats.windows(np.arange(len(texts)), texts, 4, True, frequent)
+        return sum(len(zstandard.decompress(text)) for _, _, text in rows if text is not None)
+
+    assert dealt(500) == dealt(5) == 50 * (251 + 1)
+
+
 def test_near_vectors_equal_brute_force(spark):
     draw = random.Random(6)
     base = [[draw.gauss(0, 1) for _ in range(8)] for _ in range(5)]
