@@ -26,6 +26,8 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
 SPACE = re.compile(r"\s")
+#: Groups of digits with single spaces, dots, hyphens or brackets between them.
+GROUPED = re.compile(r"""(?<![^\s(\[{<"'])\(?[0-9]+(?:(?:\)[ .-]?|[ .-]\(?)[0-9]+)+(?![^\s.,;:!?)\]}>"'])""")
 AROUND = ".,;:!?()[]{}<>\"'"
 
 #: A pattern needs so many different identifiers of a kind, and this trust.
@@ -34,6 +36,8 @@ SUPPORT, TRUST = 5, 0.8
 PATTERNS = 10_000
 TURNS = 3
 LONGEST = 64
+#: Digits in a number written in groups, at most; what follows is another.
+MOST = 19
 
 
 def luhn(digits: str) -> bool:
@@ -78,8 +82,26 @@ def formed(text: str) -> list[tuple[int, int, int]]:
 
 
 def unformed(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
-    """Words with an at sign or five digits that no known identifier touches."""
-    found, past = [], 0
+    """Words with an at sign or five digits, and numbers written in groups, that no known identifier touches."""
+    taken, bare, past = bytearray(len(text)), [], 0
+    for a, _, b in known:
+        taken[a:b] = b"\1" * (b - a)
+        if b > past:
+            bare += [text[past:a], chr(0) * (b - max(a, past))]
+            past = b
+    found = []
+    for m in GROUPED.finditer("".join([*bare, text[past:]])):
+        digits = end = 0
+        for group in re.finditer(r"[0-9]+", m[0]):
+            if end and digits + len(group[0]) > MOST:
+                break
+            digits, end = digits + len(group[0]), group.end()
+        if digits >= 5 and " " in m[0][:end]:
+            start = m.start() + (m[0][0] == "(" and ")" not in m[0][:end])
+            end += m.start()
+            taken[start:end] = b"\1" * (end - start)
+            found.append((start, end))
+    past = 0
     for mark in re.finditer(r"[0-9]{2,}|@", text):
         if mark.start() < past:
             continue
@@ -94,9 +116,9 @@ def unformed(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, in
         start += len(word) - len(word.lstrip(AROUND))
         word = word.strip(AROUND)
         end = start + len(word)
-        if (sum(map(str.isdigit, word)) >= 5 or "@" in word[1:-1]) and not any(a < end and start < b for a, _, b in known):
+        if (sum(map(str.isdigit, word)) >= 5 or "@" in word[1:-1]) and taken.find(1, start, end) < 0:
             found.append((start, end))
-    return found
+    return sorted(found)
 
 
 def pattern(text: str, start: int) -> str | None:

@@ -44,6 +44,13 @@ def test_identifiers_by_form():
     assert personal_data.formed("@" * 50_000 + "1" * 50_000) == []
 
 
+@pytest.mark.parametrize("number", ["555 010 2000", "020 7946 0958", "(555) 010-2000", "4111 1111 1111 1112"])
+def test_numbers_in_groups_are_candidates(number):
+    text = f"At 10.0.0.1 my phone is {number}, or so."
+    spans = personal_data.unformed(text, personal_data.formed(text))
+    assert [(text[a:b], personal_data.pattern(text, a)) for a, b in spans] == [(number, "phone is")]
+
+
 def test_contexts_reveal_identifiers_without_form(spark):
     rows = [(f"My phone is +1 555 010 {1000 + i} now.",) for i in range(20)] + [("My phone is 0555-0199-22 now, box 12345678.",), (None,), ("",)]
     df = spark.createDataFrame(rows, "text string")
