@@ -2,14 +2,16 @@
 
 Texts and templates are normalised to words and compared by the Dice
 coefficient of their sets of word bigrams: twice the shared ones over the sum
-of both. Two sets reach a coefficient only if their sizes are near enough, so
-each passage is compared with the templates of about its size alone.
+of both. Passages are runs of whole sentences or lines anywhere in a text, of
+about a template's size. Templates are short notices and full licence texts; one
+that shares too few bigrams with the whole text is not looked for.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from collections import Counter
+from importlib import resources
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -29,6 +31,7 @@ TEMPLATES = {
     "CC0-1.0": ["To the extent possible under law, the author has waived all copyright and related rights to this work."],
 }
 DICE = 0.8
+SENTENCE = re.compile(r"(?<=[.;:!?])\s+")
 WORD = re.compile(r"[^\W_]+(?:\.[0-9]+)*")
 
 
@@ -37,45 +40,80 @@ def bigrams(text: str) -> frozenset[tuple[str, str]]:
     return frozenset(zip(words, words[1:], strict=False))
 
 
+def full_texts() -> dict[str, list[str]]:
+    """The full licence texts that come with this package, by SPDX identifier."""
+    files = resources.files("histload.llm").joinpath("licence_texts").iterdir()
+    return {f.name.removesuffix(".txt"): [f.read_text("utf-8")] for f in files if f.name.endswith(".txt")}
+
+
 class Scanner:
-    """Templates ordered by size, to look up those that a passage can be like."""
+    """Templates, and for each of their bigrams those that hold it."""
 
     def __init__(self, templates: dict[str, list[str]], dice: float):
-        self.templates = sorted(((len(b), name, b) for name, texts in templates.items() for t in texts if (b := bigrams(t))), key=lambda t: t[:2])
-        self.sizes = [t[0] for t in self.templates]
-        self.known = frozenset().union(*(t[2] for t in self.templates))
+        self.templates = sorted(((name, b) for name, texts in templates.items() for t in texts if (b := bigrams(t))), key=lambda t: (t[0], len(t[1])))
         self.dice = dice
-        self.most = max(self.sizes, default=0) * (2 - dice) / dice
-
-    def passage(self, text: str) -> tuple[float, str] | None:
-        """The best template and its coefficient; of equals, the first by name."""
-        found = bigrams(text)
-        if not found or len(found) > self.most or found.isdisjoint(self.known):
-            return None
-        best = None
-        low, high = len(found) * self.dice / (2 - self.dice), len(found) * (2 - self.dice) / self.dice
-        for size, name, template in self.templates[bisect_left(self.sizes, low - 1e-9) :]:
-            if size > high + 1e-9:
-                break
-            dice = 2 * len(found & template) / (len(found) + size)
-            if dice >= self.dice and (best is None or (-dice, name) < (-best[0], best[1])):
-                best = dice, name
-        return best
-
-    def scan(self, text: str) -> list[dict]:
-        """The notices among the lines of ``text``, or the text itself if it is one as a whole."""
-        lines = text.split("\n")
-        found = [{"line": i, "licence": m[1], "dice": m[0]} for i, line in enumerate(lines) if line and (m := self.passage(line))]
-        if not found and len(lines) > 1 and len(text) < 40 * self.most and (m := self.passage(text)):
-            found = [{"line": 0, "licence": m[1], "dice": m[0]}]
+        self.holders: dict[tuple[str, str], list[int]] = {}
+        for i, (_, template) in enumerate(self.templates):
+            for pair in template:
+                self.holders.setdefault(pair, []).append(i)
+
+    def best_runs(self, template: frozenset, pairs: list, starts: list[int]) -> list[tuple[int, float, int, int]]:
+        """For each start of a sentence or line the run that is most like ``template``: shared bigrams, coefficient, start and end."""
+        most, found = len(template) * (2 - self.dice) / self.dice + 1e-9, []
+        for k, start in enumerate(starts[:-1]):
+            if template.isdisjoint(pairs[start : starts[k + 1]]):
+                continue
+            seen, shared, best = set(), 0, None
+            for begin, end in zip(starts[k:-1], starts[k + 1 :], strict=True):
+                new = set(pairs[max(begin - 1, start) : end - 1]) - seen
+                seen |= new
+                shared += len(new & template)
+                if len(seen) > most:
+                    break
+                dice = 2 * shared / (len(seen) + len(template))
+                if dice >= self.dice and (best is None or dice > best[1]):
+                    best = shared, dice, start, end
+            if best:
+                found.append(best)
         return found
 
-
-def scanner(templates: dict[str, list[str]] = TEMPLATES, dice: float = DICE):
+    def scan(self, text: str) -> list[dict]:
+        """The notices in ``text``, in order. Of those that overlap, the one that shares most with its template."""
+        words = WORD.findall(text.lower())
+        pairs = list(zip(words, words[1:], strict=False))
+        shared = Counter(i for pair in self.holders.keys() & set(pairs) for i in self.holders[pair])
+        likely = [i for i, n in shared.items() if n >= len(self.templates[i][1]) * self.dice / (2 - self.dice) - 1e-9]
+        if not likely:
+            return []
+        starts, lines = [], []
+        at = 0
+        for i, line in enumerate(text.lower().split("\n")):
+            for sentence in SENTENCE.split(line):
+                n = len(WORD.findall(sentence))
+                if n:
+                    starts.append(at)
+                    lines.append(i)
+                    at += n
+        line_of = dict(zip(starts, lines, strict=True))
+        starts.append(at)
+        runs = [(-n, -dice, self.templates[i][0], a, b) for i in likely for n, dice, a, b in self.best_runs(self.templates[i][1], pairs, starts)]
+        taken, found = bytearray(at), []
+        for _, dice, name, a, b in sorted(runs):
+            if taken.find(1, a, b) < 0:
+                taken[a:b] = b"\1" * (b - a)
+                found.append((a, {"line": line_of[a], "licence": name, "dice": -dice}))
+        return [notice for _, notice in sorted(found, key=lambda f: f[0])]
+
+
+def scanner(templates: dict[str, list[str]] | None = None, dice: float = DICE):
     """A function from a text column to its licence notices: ``line`` (from 0), ``licence`` and ``dice``.
 
+    Without ``templates``, those of this module and the full texts are sought.
     Null and empty texts have none.
     """
+    if templates is None:
+        full = full_texts()
+        templates = {name: [*TEMPLATES.get(name, []), *full.get(name, [])] for name in TEMPLATES | full}
     own = Scanner(templates, dice)
 
     @F.arrow_udf("array<struct<line:int,licence:string,dice:double>>")

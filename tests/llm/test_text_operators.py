@@ -66,6 +66,15 @@ def test_licences_by_likeness(spark):
     assert [[n.licence for n in r[0]] for r in df.select(licences.scanner()(F.col("text"))).collect()] == [["MIT"], [], []]
 
 
+def test_full_licences_and_notices_within_lines():
+    full = licences.full_texts()
+    own = licences.Scanner({name: [*licences.TEMPLATES.get(name, []), *full.get(name, [])] for name in licences.TEMPLATES | full}, licences.DICE)
+    for name, (text,) in full.items():
+        for wrapped in (text, " ".join(text.split())):
+            assert [n["licence"] for n in own.scan(f"Some words of our own.\n{wrapped}\nAnd some more.")] == [name]
+    assert own.scan("Words.\nCopyright 2020 X. Licensed under CC BY 4.0. More words follow here.") == [{"line": 1, "licence": "CC-BY-4.0", "dice": 1.0}]
+
+
 def test_phrases_equal_a_plain_parse():
     draw = random.Random(2)
     for text in [*ODD, *("".join(draw.choice("ab c") for _ in range(300)) for _ in range(50))]:
