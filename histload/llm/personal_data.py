@@ -4,7 +4,8 @@ Identifiers of four kinds have a form of their own. They seed the search for
 others: the words before them are lexical patterns, and patterns and the
 identifiers they introduce form a graph. A pattern is trusted for a kind by the
 share of its different identifiers believed to be of that kind, an identifier
-by its best pattern, in turns. Trusted patterns then point out identifiers
+by its best pattern, in turns: identifiers believed in one turn support further
+patterns in the next, until no more patterns are trusted. Trusted patterns then point out identifiers
 whose form alone says nothing, such as a phone number without a country code.
 """
 
@@ -34,6 +35,7 @@ AROUND = ".,;:!?()[]{}<>\"'"
 SUPPORT, TRUST = 5, 0.8
 #: Patterns that a model holds at most, the best supported ones.
 PATTERNS = 10_000
+#: Turns at least.
 TURNS = 3
 LONGEST = 64
 #: Digits in a number written in groups, at most; what follows is another.
@@ -141,19 +143,23 @@ def learn(docs: DataFrame, text: str = "text") -> dict[str, int]:
         return pa.array(rows, pa.list_(pa.struct([("pattern", pa.string()), ("identifier", pa.string()), ("kind", pa.int32())])))
 
     graph = stored(docs.select(F.inline(contexts(text))).groupBy("pattern", "identifier").agg(F.min("kind").alias("seed")), "contexts")
-    kinds = F.explode(F.array(*[F.lit(k) for k in range(len(KINDS))])).alias("kind")
-    seeded = graph.where("seed is not null").groupBy("pattern", F.col("seed").alias("kind")).agg(F.count("*").alias("support")).where(f"support >= {SUPPORT}")
-    edges = stored(graph.join(seeded.select("pattern").distinct(), "pattern", "left_semi").select("pattern", "identifier", "seed", kinds), "pattern-graph")
-    trust = None
-    for _ in range(TURNS):
-        believed = F.when(F.col("seed").isNotNull(), (F.col("seed") == F.col("kind")).cast("double"))
+    sizes = graph.groupBy("pattern").agg(F.count("*").alias("size"), F.count_if(F.col("seed").isNull()).alias("open")).where(f"size >= {SUPPORT}")
+    edges = stored(graph.join(sizes, "pattern"), "pattern-graph")
+    seeds = edges.where("seed is not null").select("pattern", "size", "open", F.col("seed").alias("kind"), F.lit(1.0).alias("belief"))
+    trust, known, turn = None, -1, 0
+    while True:
         if trust is None:
-            weighed = edges.withColumn("belief", F.coalesce(believed, F.lit(0.5)))
+            believed, unknown = seeds, 0.5 * F.col("open")
         else:
-            best = edges.where("seed is null").join(trust, ["pattern", "kind"]).groupBy("identifier", "kind").agg(F.max("trust").alias("best"))
-            weighed = edges.join(best, ["identifier", "kind"], "left").withColumn("belief", F.coalesce(believed, "best", F.lit(0.0)))
-        trust = stored(weighed.groupBy("pattern", "kind").agg(F.avg("belief").alias("trust")), "pattern-trust")
-    best = trust.where(f"trust >= {TRUST}").join(seeded, ["pattern", "kind"]).orderBy(F.desc("support"), "pattern", "kind").limit(PATTERNS)
+            unseeded = edges.where("seed is null")
+            best = unseeded.join(trust, "pattern").groupBy("identifier", "kind").agg(F.max("trust").alias("belief"))
+            believed, unknown = seeds.unionByName(unseeded.join(best, "identifier").select(seeds.columns)), F.lit(0.0)
+        weighed = believed.groupBy("pattern", "kind", "size", "open").agg(F.sum("belief").alias("sum"), F.count_if(F.col("belief") >= TRUST).alias("support"))
+        trust = stored(weighed.where(f"support >= {SUPPORT}").select("pattern", "kind", "support", ((F.col("sum") + unknown) / F.col("size")).alias("trust")), "pattern-trust")
+        before, known, turn = known, trust.where(f"trust >= {TRUST}").count(), turn + 1
+        if turn >= TURNS and known <= before:
+            break
+    best = trust.where(f"trust >= {TRUST}").orderBy(F.desc("support"), "pattern", "kind").limit(PATTERNS)
     return {r["pattern"]: r["kind"] for r in reversed(best.collect())}
 
 

@@ -66,6 +66,14 @@ def test_licences_by_likeness(spark):
     assert [[n.licence for n in r[0]] for r in df.select(licences.scanner()(F.col("text"))).collect()] == [["MIT"], [], []]
 
 
+def test_found_identifiers_make_further_patterns_trusted(spark):
+    # Made-up numbers: ten follow two patterns, one of which never has a country code.
+    rows = [f"My phone is +1 555 010 {1000 + i} now." for i in range(60)]
+    rows += [f"{before} 0555-0199-{10 + i} now." for i in range(10) for before in ("My phone is", "Please ring me:")]
+    df = spark.createDataFrame([(r,) for r in rows], "text string")
+    assert personal_data.learn(df) == {"phone is": 3, "ring me": 3}
+
+
 def test_full_licences_and_notices_within_lines():
     full = licences.full_texts()
     own = licences.Scanner({name: [*licences.TEMPLATES.get(name, []), *full.get(name, [])] for name in licences.TEMPLATES | full}, licences.DICE)
