@@ -41,7 +41,8 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind in brackets."""
-    return with_text(docs, personal_data.masked(spark, personal_data.learn(docs))(F.col("text")))
+    known = personal_data.with_patterns(docs, personal_data.learn(docs))
+    return with_text(known, personal_data.masked()("text", "trusted")).select(docs.columns)
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -86,8 +86,7 @@ def near_vector_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """Personal data in every document: counts and digest of what its form gives away, and all places."""
     docs = table(spark, base_dir, "documents")
-    find = pii.finder(spark, pii.learn(docs))
-    found = docs.select("doc_id", find(F.col("text")).alias("found"))
+    found = pii.with_patterns(docs.select("doc_id", "text"), pii.learn(docs)).select("doc_id", pii.finder()("text", "trusted").alias("found"))
     formed = F.filter("found", lambda x: ~x["learned"])
     written = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
     kinds = F.transform(formed, lambda x: x["kind"])

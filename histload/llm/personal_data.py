@@ -14,7 +14,7 @@ from __future__ import annotations
 import re
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from histload.llm.common import stored
@@ -33,8 +33,6 @@ AROUND = ".,;:!?()[]{}<>\"'"
 
 #: A pattern needs so many different identifiers of a kind, and this trust.
 SUPPORT, TRUST = 5, 0.8
-#: Patterns that a model holds at most, the best supported ones.
-PATTERNS = 10_000
 #: Turns at least.
 TURNS = 3
 LONGEST = 64
@@ -130,8 +128,8 @@ def pattern(text: str, start: int) -> str | None:
     return " ".join(words) if len(words) == 2 and all(words) and not DIGIT.search("".join(words)) else None
 
 
-def learn(docs: DataFrame, text: str = "text") -> dict[str, int]:
-    """Patterns to trust, each with the place of its kind in ``KINDS``, from all of ``docs``."""
+def learn(docs: DataFrame, text: str = "text") -> DataFrame:
+    """All patterns to trust (``pattern``), each with the place of its kind in ``KINDS`` (``kind``), from all of ``docs``."""
 
     @F.arrow_udf("array<struct<pattern:string,identifier:string,kind:int>>")
     def contexts(texts: pa.Array) -> pa.Array:
@@ -159,23 +157,36 @@ def learn(docs: DataFrame, text: str = "text") -> dict[str, int]:
         before, known, turn = known, trust.where(f"trust >= {TRUST}").count(), turn + 1
         if turn >= TURNS and known <= before:
             break
-    best = trust.where(f"trust >= {TRUST}").orderBy(F.desc("support"), "pattern", "kind").limit(PATTERNS)
-    return {r["pattern"]: r["kind"] for r in reversed(best.collect())}
+    best = trust.where(f"trust >= {TRUST}").groupBy("pattern").agg(F.min(F.struct((-F.col("support")).alias("least"), "kind")).alias("best"))
+    return stored(best.select("pattern", "best.kind"), "trusted-patterns")
 
 
-def finder(spark, patterns: dict[str, int]):
-    """A function from a text column to its personal data, ordered by start and kind.
+def with_patterns(docs: DataFrame, patterns: DataFrame, text: str = "text") -> DataFrame:
+    """Add ``trusted``: those of ``patterns`` that stand before a candidate in the row's text."""
+
+    @F.arrow_udf("array<string>")
+    def before(texts: pa.Array) -> pa.Array:
+        return pa.array([sorted({p for a, _ in unformed(t, formed(t)) if (p := pattern(t, a))}) if t else [] for t in texts.to_pylist()], pa.list_(pa.string()))
+
+    # Equal texts have equal patterns, so rows need no key of their own.
+    asked = docs.select(F.xxhash64(text).alias("text_hash"), F.explode(before(text)).alias("pattern")).distinct()
+    trusted = stored(asked.join(patterns, "pattern").groupBy("text_hash").agg(F.collect_list(F.struct("pattern", "kind")).alias("trusted")), "patterns-by-text")
+    return docs.join(trusted, F.xxhash64(docs[text]) == trusted["text_hash"], "left").drop("text_hash")
+
+
+def finder():
+    """A function from a text and its trusted patterns to its personal data, ordered by start and kind.
 
     Each has ``kind``, ``start`` and ``end`` (in characters, end exclusive) and
     ``learned``, true where a pattern pointed it out. Null and empty texts have
     none.
     """
-    shared = spark.sparkContext.broadcast(patterns)  # at most PATTERNS entries
 
     @F.arrow_udf("array<struct<kind:string,start:int,end:int,learned:boolean>>")
-    def find(texts: pa.Array) -> pa.Array:
-        trusted, rows = shared.value, []
-        for t in texts.to_pylist():
+    def find(texts: pa.Array, patterns: pa.Array) -> pa.Array:
+        rows = []
+        for t, own in zip(texts.to_pylist(), patterns.to_pylist(), strict=True):
+            trusted = {p["pattern"]: p["kind"] for p in own or []}
             found = [(a, k, b, False) for a, k, b in formed(t or "")]
             if trusted and t:
                 more = ((a, trusted.get(pattern(t, a)), b, True) for a, b in unformed(t, [f[:3] for f in found]))
@@ -183,20 +194,17 @@ def finder(spark, patterns: dict[str, int]):
             rows.append([{"kind": KINDS[k], "start": a, "end": b, "learned": new} for a, k, b, new in found])
         return pa.array(rows, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("learned", pa.bool_())])))
 
-    def apply(text: Column) -> Column:
-        return find(text)
-
-    return apply
+    return find
 
 
-def masked(spark, patterns: dict[str, int]):
-    """A function from a text column to the text with its personal data replaced by their kinds in brackets."""
-    shared = spark.sparkContext.broadcast(patterns)
+def masked():
+    """A function from a text and its trusted patterns to the text with its personal data replaced by their kinds in brackets."""
 
     @F.arrow_udf("string")
-    def mask(texts: pa.Array) -> pa.Array:
-        trusted, rows = shared.value, []
-        for t in texts.to_pylist():
+    def mask(texts: pa.Array, patterns: pa.Array) -> pa.Array:
+        rows = []
+        for t, own in zip(texts.to_pylist(), patterns.to_pylist(), strict=True):
+            trusted = {p["pattern"]: p["kind"] for p in own or []}
             known = formed(t or "")
             more = [(a, trusted[p], b) for a, b in unformed(t, known) if (p := pattern(t, a)) in trusted] if trusted and t else []
             out, past = [], 0
@@ -207,7 +215,4 @@ def masked(spark, patterns: dict[str, int]):
             rows.append("".join([*out, t[past:]]) if out else t)
         return pa.array(rows, pa.string())
 
-    def apply(text: Column) -> Column:
-        return mask(text)
-
-    return apply
+    return mask

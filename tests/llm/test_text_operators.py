@@ -55,10 +55,10 @@ def test_contexts_reveal_identifiers_without_form(spark):
     rows = [(f"My phone is +1 555 010 {1000 + i} now.",) for i in range(20)] + [("My phone is 0555-0199-22 now, box 12345678.",), (None,), ("",)]
     df = spark.createDataFrame(rows, "text string")
     patterns = personal_data.learn(df)
-    assert patterns == {"phone is": 3}
-    masked = [r[0] for r in df.select(personal_data.masked(spark, patterns)(F.col("text"))).collect()]
-    assert masked[-3:] == ["My phone is [phone] now, box 12345678.", None, ""]
-    assert personal_data.learn(df.limit(0)) == {}
+    assert dict(patterns.collect()) == {"phone is": 3}
+    masked = dict(personal_data.with_patterns(df, patterns).select("text", personal_data.masked()("text", "trusted")).collect())
+    assert len(masked) == len(rows) and [masked[r[0]] for r in rows[-3:]] == ["My phone is [phone] now, box 12345678.", None, ""]
+    assert dict(personal_data.learn(df.limit(0)).collect()) == {}
 
 
 def test_licences_by_likeness(spark):
@@ -71,7 +71,14 @@ def test_found_identifiers_make_further_patterns_trusted(spark):
     rows = [f"My phone is +1 555 010 {1000 + i} now." for i in range(60)]
     rows += [f"{before} 0555-0199-{10 + i} now." for i in range(10) for before in ("My phone is", "Please ring me:")]
     df = spark.createDataFrame([(r,) for r in rows], "text string")
-    assert personal_data.learn(df) == {"phone is": 3, "ring me": 3}
+    assert dict(personal_data.learn(df).collect()) == {"phone is": 3, "ring me": 3}
+
+
+def test_any_number_of_patterns_is_used(spark):
+    df = spark.range(10_500).select(F.format_string("word%s is 0555-0199-22", F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")).alias("text"))
+    patterns = df.select(F.regexp_extract("text", "^(.* is)", 1).alias("pattern"), F.lit(3).alias("kind"))
+    masked = personal_data.with_patterns(df, patterns).select(personal_data.masked()("text", "trusted").alias("text"))
+    assert masked.where("text like '% is [phone]'").count() == 10_500
 
 
 def test_full_licences_and_notices_within_lines():
