@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from histload.llm import bpe, licences, near_vectors, ngram_join, packing, quality, repeats
+from histload.llm import bpe, filter_audit, importance, licences, near_vectors, ngram_join, packing, quality, repeats, token_files, word_tokens
 from histload.llm import personal_data as pii
 from histload.llm.common import text_or_empty
+from histload.session import run_dir
 
 #: Tokens in a training sequence, and the token that ends a document.
 SEQUENCE, END = 1024, 2
@@ -106,3 +107,24 @@ def licence_notices(spark: SparkSession, base_dir: str) -> DataFrame:
     found = docs.select("doc_id", licences.scanner()(F.col("text")).alias("notices"))
     best = F.array_min(F.transform("notices", lambda n: F.struct((-n["dice"]).alias("least"), n["licence"].alias("licence"))))
     return found.select("doc_id", F.size("notices").cast("long").alias("n_notices"), best["licence"].alias("licence"), (-best["least"]).alias("dice"), "notices")
+
+
+def token_files_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the word tokens of all documents to compressed files and read them back: place, number and checksum of each document's tokens."""
+    vocabulary = bpe.read_vocabulary(name="word_bpe_49k.json")
+    folder = run_dir(spark, "token-files")
+    encode = word_tokens.encoder(spark, vocabulary, end=1)
+    token_files.write(table(spark, base_dir, "documents"), "doc_id", "text", encode, word_tokens.word_tokens(vocabulary).size, folder)
+    return token_files.read(spark, folder).select(
+        F.col("key").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def resampled_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A quarter of the documents drawn by how much their wording is that of the benchmark: all weights, and the ranks of those drawn."""
+    return importance.resample(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"))
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five common filters remove from each source of documents, in every order."""
+    return filter_audit.audit(table(spark, base_dir, "documents"), table(spark, base_dir, "labels"), filter_audit.web_filters())
