@@ -1,15 +1,16 @@
 """Changes of history tables that a stop cannot leave half-done.
 
-A change is staged, noted in the table ``<name>__pending``, swapped in, and its
-days are logged in ``<name>__runs``; then the note goes. ``recover``, which each
-load calls first, finishes a change that is still noted: swapping the staged
-partitions in again gives the same table. A first write is noted before it
-starts, and one that stopped is emptied and loaded anew.
+A change is staged, noted in the table's properties, swapped in, and its days are
+logged in ``<name>__runs``; then the note goes. ``recover``, which each load calls
+first, finishes a change that is still noted: swapping the staged partitions in
+again gives the same table. A first write is noted before it starts, and one that
+stopped loses its log, is emptied and loaded anew.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,13 +21,16 @@ from histload.sources.tables import (
     create_table_if_absent,
     drop_table,
     rebalanced,
+    set_note,
     stage_partitions,
+    table_notes,
     target_exists,
     write_table,
 )
 
 RUNS_DDL = "run_day date, logged_at timestamp"
-PENDING_DDL = "staging string, part_col string, touched array<date>, days array<date>"
+#: The table property that notes an unfinished change.
+PENDING = "histload.pending"
 
 
 class OutOfOrder(ValueError):
@@ -37,10 +41,6 @@ def runs_table(table: str) -> str:
     return f"{table}__runs"
 
 
-def pending_table(table: str) -> str:
-    return f"{table}__pending"
-
-
 def applied_days(spark: SparkSession, table: str) -> set[dt.date]:
     """The days already loaded into ``table``, from its run log."""
     if not target_exists(spark, runs_table(table)):
@@ -69,24 +69,29 @@ def _log(spark: SparkSession, table: str, days: Sequence[dt.date]) -> None:
 
 
 def _note(spark: SparkSession, table: str, staging: str | None, part_col: str, touched: Sequence, days: Sequence[dt.date]) -> None:
-    row = spark.createDataFrame([(staging, part_col, list(touched), list(days))], PENDING_DDL).coalesce(1)
-    write_table(spark, row, pending_table(table))
+    dates = lambda some: [d and d.isoformat() for d in some]
+    set_note(spark, table, PENDING, json.dumps([staging, part_col, dates(touched), dates(days)]))
 
 
 def recover(spark: SparkSession, table: str) -> None:
     """Finish the change of ``table`` that an earlier load left noted, if any."""
-    if not target_exists(spark, pending_table(table)):
+    if not target_exists(spark, table):
+        return
+    note = table_notes(spark, table).get(PENDING)
+    if not note:
         return
-    for note in spark.table(pending_table(table)).collect():  # a single row
-        if note["staging"]:
-            apply_staged_partitions(spark, table, note["staging"], note["part_col"], note["touched"])
-            _log(spark, table, note["days"])
-        else:
-            spark.createDataFrame([], spark.table(table).schema).write.insertInto(table, overwrite=True)
-            spark.catalog.refreshTable(table)
-        drop_table(spark, pending_table(table))
-        if note["staging"]:
-            drop_table(spark, note["staging"])
+    staging, part_col, *dates = json.loads(note)
+    touched, days = ([d and dt.date.fromisoformat(d) for d in some] for some in dates)
+    if not staging:
+        drop_table(spark, runs_table(table))
+        spark.createDataFrame([], spark.table(table).schema).write.insertInto(table, overwrite=True)
+        spark.catalog.refreshTable(table)
+    elif target_exists(spark, staging):  # dropped last, when all else is done
+        apply_staged_partitions(spark, table, staging, part_col, touched)
+        if not set(days) <= applied_days(spark, table):
+            _log(spark, table, days)
+        drop_table(spark, staging)
+    set_note(spark, table, PENDING, None)
 
 
 def fill(spark: SparkSession, table: str, rows: DataFrame, part_col: str, days: Sequence[dt.date] = ()) -> None:
@@ -98,7 +103,7 @@ def fill(spark: SparkSession, table: str, rows: DataFrame, part_col: str, days:
     rebalanced(rows.select(*spark.table(table).columns), [part_col]).write.insertInto(table, overwrite=True)
     spark.catalog.refreshTable(table)
     _log(spark, table, days)
-    drop_table(spark, pending_table(table))
+    set_note(spark, table, PENDING, None)
 
 
 def rewrite(spark: SparkSession, table: str, rows: DataFrame, part_col: str, touched: Sequence, days: Sequence[dt.date] = ()) -> None:

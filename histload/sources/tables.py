@@ -2,9 +2,12 @@
 
 Parquet tables have no ``MERGE``, ``UPDATE`` or ``DELETE``, and a plan may not
 overwrite a table it reads. Every change is therefore computed as the new
-content of the partitions it touches, frozen in a staging table, and then
-swapped in with a dynamic partition overwrite. Partitions the change empties
-are dropped. Untouched partitions keep their files.
+content of the partitions it touches and written once, into a folder within the
+table's own. Then the catalog drops the old partitions, files included, and
+takes the new ones from where they lie. Untouched partitions keep their files.
+
+The catalog does not own the files of an external table, so there the new
+content is staged elsewhere and copied in with a dynamic partition overwrite.
 
 A single writer per table is assumed.
 """
@@ -23,6 +26,12 @@ from histload.schemas import check_fits, conform
 from histload.session import unique_name
 
 
+#: Folder within a table's own that holds the partitions put in place by changes.
+CHANGES = "_changes"
+#: Noted on a staging table once partitions begin to be replaced by its own.
+SWITCHING = "histload.switching"
+
+
 class NotATable(TypeError):
     """The name belongs to a view or another non-table relation."""
 
@@ -186,27 +195,64 @@ def distinct_values(df: DataFrame, col: str) -> list:
     return [r[0] for r in df.select(col).distinct().collect()]
 
 
-def table_partitions(spark: SparkSession, table: str, col: str) -> list:
-    """Values of a table's single partition column, read from the catalog
-    (no scan). The NULL partition is ``None``; values keep the column's type."""
+def partition_folders(spark: SparkSession, table: str, col: str) -> dict:
+    """The folder name (``col=value``) of each value of a table's single partition
+    column, read from the catalog (no scan). The NULL partition is ``None``;
+    values keep the column's type."""
     dtype = dict((f.name, f.dataType) for f in spark.table(table).schema.fields)[col]
-    out = []
+    out = {}
     for (spec,) in spark.sql(f"SHOW PARTITIONS {table}").collect():
         raw = spec.split("=", 1)[1]
         if raw == "__HIVE_DEFAULT_PARTITION__":
-            out.append(None)
+            value = None
         elif isinstance(dtype, T.DateType):
-            out.append(dt.date.fromisoformat(raw))
+            value = dt.date.fromisoformat(raw)
         elif isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
-            out.append(int(raw))
+            value = int(raw)
         else:
-            out.append(raw)
+            value = raw
+        out[value] = spec
     return out
 
 
+def table_partitions(spark: SparkSession, table: str, col: str) -> list:
+    return list(partition_folders(spark, table, col))
+
+
+def _some(values: Sequence) -> Iterator[Sequence]:
+    """``values`` in lots that fit into one statement."""
+    return (values[i : i + 500] for i in range(0, len(values), 500))
+
+
 def drop_partitions(spark: SparkSession, table: str, col: str, values: Sequence) -> None:
-    for v in values:
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({_partition_spec(col, v)})")
+    for some in _some(values):
+        specs = ", ".join(f"PARTITION ({_partition_spec(col, v)})" for v in some)
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
+
+
+def add_partitions(spark: SparkSession, table: str, col: str, locations: dict) -> None:
+    """Add the partitions whose files lie at ``locations``, by value."""
+    for some in _some(list(locations.items())):
+        specs = " ".join(f"PARTITION ({_partition_spec(col, v)}) LOCATION '{at}'" for v, at in some)
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {specs}")
+
+
+def about_table(spark: SparkSession, table: str) -> dict[str, str]:
+    """What the catalog says of a table, such as its ``Type``, ``Provider`` and ``Location``."""
+    return {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+
+
+def table_notes(spark: SparkSession, table: str) -> dict[str, str]:
+    """The table's properties."""
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+
+
+def set_note(spark: SparkSession, table: str, name: str, value: str | None) -> None:
+    """Set a property of the table, or remove it. Takes no Spark job, and is seen whole or not at all."""
+    if value is None:
+        spark.sql(f"ALTER TABLE {table} UNSET TBLPROPERTIES IF EXISTS ('{name}')")
+    else:
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{name}' = '{value}')")
 
 
 @contextlib.contextmanager
@@ -223,13 +269,18 @@ def dynamic_overwrite(spark: SparkSession) -> Iterator[None]:
 
 def stage_partitions(spark: SparkSession, table: str, new_rows: DataFrame, part_col: str, name: str | None = None) -> str:
     """Freeze the new content of a set of partitions in a staging table with
-    the target's layout. Returns the staging table's name."""
+    the target's layout and format. Returns the staging table's name.
+
+    Its files lie within a managed target's folder, where the target takes
+    them over; they stay when the staging table is dropped."""
     name = name or unique_name(f"{table.replace('.', '_')}__parts")
-    target_cols = spark.table(table).columns
+    about = about_table(spark, table)
     drop_table(spark, name)
-    rebalanced(new_rows.select(*target_cols), [part_col]).write.format("parquet").mode("overwrite").partitionBy(
-        part_col
-    ).saveAsTable(name)
+    rows = rebalanced(new_rows.select(*spark.table(table).columns), [part_col])
+    writer = rows.write.format(about["Provider"]).mode("overwrite").partitionBy(part_col)
+    if about["Type"] == "MANAGED":
+        writer = writer.option("path", f"{about['Location']}/{CHANGES}/{name}")
+    writer.saveAsTable(name)
     return name
 
 
@@ -241,21 +292,29 @@ def apply_staged_partitions(
     touched: Sequence,
     only: Sequence | None = None,
 ) -> None:
-    """Replace ``table``'s touched partitions with the staged content, then
-    drop the touched partitions the staged content leaves empty.
+    """Replace ``table``'s touched partitions with the staged content, and drop
+    those that the staged content leaves empty.
 
     Applying the same staging table again gives the same table, so a run
     that stopped half-way is finished by applying it once more. ``only``
     limits the step to some of the touched partitions."""
     scope = list(touched) if only is None else [v for v in touched if v in set(only) or (v is None and None in only)]
-    staged_rows = spark.table(staging)
-    present = set(table_partitions(spark, staging, part_col)) & set(scope)
-    target_cols = spark.table(table).columns
-    if present:
-        with dynamic_overwrite(spark):
-            staged_rows.where(partition_filter(part_col, scope)).select(*target_cols).write.insertInto(table, overwrite=True)
-    emptied = [v for v in scope if v not in present]
-    drop_partitions(spark, table, part_col, emptied)
+    folders = {v: f for v, f in partition_folders(spark, staging, part_col).items() if v in set(scope)}
+    location = about_table(spark, staging)["Location"]
+    if f"/{CHANGES}/" in location:
+        if SWITCHING in table_notes(spark, staging):  # begun before: what is in place already must not be dropped
+            served = spark.table(table).where(partition_filter(part_col, scope)).inputFiles()
+            placed = {v for v, f in folders.items() if any(f"/{staging}/{f}/" in path for path in served)}
+            scope = [v for v in scope if v not in placed]
+        set_note(spark, staging, SWITCHING, "true")
+        drop_partitions(spark, table, part_col, scope)
+        add_partitions(spark, table, part_col, {v: f"{location}/{folders[v]}" for v in scope if v in folders})
+    else:
+        if folders:
+            with dynamic_overwrite(spark):
+                rows = spark.table(staging).where(partition_filter(part_col, scope))
+                rows.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+        drop_partitions(spark, table, part_col, [v for v in scope if v not in folders])
     spark.catalog.refreshTable(table)
 
 

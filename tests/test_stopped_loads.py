@@ -11,6 +11,7 @@ from histload.plans import incremental, rewrites
 from histload.plans.scd2_load import catch_up_scd2
 from histload.plans.snapshot_load import catch_up_snapshot
 from histload.session import unique_name
+from histload.sources import tables
 from tests.conftest import assert_same_rows, data_dir, rows_of
 
 DAYS = [dt.date(2024, 1, 1), dt.date(2024, 1, 8), dt.date(2024, 1, 15)]
@@ -55,16 +56,17 @@ def test_stopped_history_loads(spark, monkeypatch, load):
     base = data_dir("sf0.001")
     whole = unique_name("whole")
     load(spark, base, whole, DAYS[:2])
+    begun = rows_of(spark.table(whole))
     load(spark, base, whole, DAYS)
-    table = unique_name("stopped")
-    stops = [(stop_before, "_log"), (stop_after, "_note")]  # a first write, then a rewrite
-    for stop, step in stops:
+    for stop, step in [(stop_after, "_note"), (stop_before, "_log"), (stop_after, "_log")]:  # of a first write
+        table = unique_name("stopped")
         stop(monkeypatch, rewrites, step)
         with pytest.raises(Stopped):
             load(spark, base, table, DAYS[:2])
-    load(spark, base, table, DAYS[:2])
-    for stop, step in [(stop_after, "_note"), (stop_after, "apply_staged_partitions")]:
-        stop(monkeypatch, rewrites, step)
+        load(spark, base, table, DAYS[:2])
+        assert_same_rows(rows_of(spark.table(table)), begun)
+    for stop, step in [(stop_after, "_note"), (stop_before, "add_partitions"), (stop_after, "apply_staged_partitions")]:
+        stop(monkeypatch, tables if step == "add_partitions" else rewrites, step)
         with pytest.raises(Stopped):
             load(spark, base, table, DAYS)
             load(spark, base, table, [*DAYS, dt.date(2024, 1, 22)])

@@ -2,6 +2,7 @@
 refused appends, create-if-absent and in-memory tables."""
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from histload.jobs import common, snapshots, transactions
 from histload.plans import incremental
 from histload.schemas import SchemaMismatch
-from histload.session import unique_name
+from histload.session import run_dir, unique_name
 from histload.sources import tables
 from tests.conftest import assert_same_rows, data_dir, rows_of
 
@@ -94,3 +95,23 @@ def test_new_table_leaves_a_folder_it_does_not_know_alone(spark):
     written = tables.write_table(spark, spark.range(5), name)
     assert written.count() == 5
     assert spark.read.parquet(folder).count() == 3
+
+
+def test_changed_partitions_are_written_once(spark):
+    """A managed table takes over staged files; an external one, whose files the catalog does not own, gets copies."""
+    days = [dt.date(2024, 1, d) for d in (1, 2, 3)]
+    row = "a int, p date"
+    for location in (None, run_dir(spark, "external")):
+        table = unique_name("switched")
+        tables.write_table(spark, spark.createDataFrame([(1, days[0]), (2, days[1]), (3, None), (4, days[2])], row), table, ["p"], fmt="orc", location=location)
+        staging = tables.stage_partitions(spark, table, spark.createDataFrame([(10, days[0]), (30, None)], row), "p")
+        written = {os.path.basename(f) for f in spark.table(staging).inputFiles()}
+        for only in ([days[0]], None, None):  # half of it, as if stopped, then all, then all again
+            tables.apply_staged_partitions(spark, table, staging, "p", [days[0], days[1], None], only=only)
+        tables.drop_table(spark, staging)
+        assert_same_rows(rows_of(spark.table(table)), [(10, days[0]), (30, None), (4, days[2])])
+        served = {os.path.basename(f) for f in spark.table(table).inputFiles()}
+        assert (written <= served) == (location is None)
+        tables.rewrite_partitions(spark, table, spark.createDataFrame([(11, days[0])], row), "p", [days[0]])
+        spark.createDataFrame([(12, days[0])], row).write.insertInto(table)
+        assert_same_rows(rows_of(spark.table(table)), [(11, days[0]), (12, days[0]), (30, None), (4, days[2])])
