@@ -30,6 +30,8 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--fact-table", default="stg_transactions")
         s.add_argument("--scd2-table", default="scd2_accounts")
         s.add_argument("--snapshot-table", default=SNAPSHOT_TABLE)
+        s.add_argument("--format", default="parquet", help="format of new tables")
+        s.add_argument("--location", help="folder for new tables; by default the warehouse")
         s.add_argument("--only", choices=daily.LOADS, help="run this load alone")
         s.add_argument(date, dest="date", required=True, type=dt.date.fromisoformat)
     return p
@@ -40,7 +42,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"histload {args.command}").getOrCreate()
     feeds = [read_feed(spark, args.feeds, n) for n in ("account_txns", "accounts", "account_extracts", "load_calendar")]
     loads = [args.only] if args.only else daily.LOADS
-    daily.run_business_date(spark, args.date, *feeds, args.fact_table, args.scd2_table, args.snapshot_table, loads)
+    daily.run_business_date(spark, args.date, *feeds, args.fact_table, args.scd2_table, args.snapshot_table, loads, args.format, args.location)
 
 
 if __name__ == "__main__":

@@ -30,15 +30,31 @@ def source_quality_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
-def _run_on_fresh_tables(spark: SparkSession, base_dir: str, day: dt.date, loads: Sequence[str]) -> list[tuple]:
+#: What the bank's systems declare of their raw feeds.
+DECLARED = (
+    quality.Check("account_txns", "transaction_id", "not_null"),
+    quality.Check("account_txns", "transaction_id", "unique"),
+    quality.Check("account_txns", "transaction_type", "accepted_values", values=("credit", "debit")),
+    quality.Check("account_txns", "account_id", "relationships", refers_to=("accounts", "account_id")),
+    quality.Check("accounts", "account_id", "not_null"),
+    quality.Check("accounts", "account_id", "unique"),
+)
+
+
+def source_declaration_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many rows of the raw feeds break each of their declarations."""
+    return quality.failing_rows({"account_txns": common.transactions(spark, base_dir), "accounts": common.accounts(spark, base_dir)}, DECLARED)
+
+
+def _run_on_fresh_tables(spark: SparkSession, base_dir: str, day: dt.date, loads: Sequence[str], fmt: str = "parquet", location: str | None = None) -> list[tuple]:
     """Bring fresh tables up to the date before ``day``, then run ``loads`` for
     ``day``. Returns per load its name, its table and the table's rows before and after."""
     feeds = [f(spark, base_dir) for f in (common.transactions, common.accounts, common.extracts, common.calendar)]
     names = [common.fresh_table("transactions"), common.fresh_table("accounts_scd2"), f"dbt_snapshots.{common.fresh_table('snapshot_accounts')}"]
     rows = lambda: [spark.table(t).count() if target_exists(spark, t) else 0 for t in names]
-    daily.run_business_date(spark, day - dt.timedelta(days=1), *feeds, *names)
+    daily.run_business_date(spark, day - dt.timedelta(days=1), *feeds, *names, fmt=fmt, location=location)
     before = rows()
-    daily.run_business_date(spark, day, *feeds, *names, loads)
+    daily.run_business_date(spark, day, *feeds, *names, loads, fmt, location)
     return list(zip(daily.LOADS, names, before, rows(), strict=True))
 
 
@@ -49,10 +65,13 @@ def daily_history_run(spark: SparkSession, base_dir: str, day: dt.date = common.
     return spark.createDataFrame([(day, load, table, after) for load, table, _, after in ran], "business_date date, job string, table_name string, table_rows long")
 
 
-def run_one_load(spark: SparkSession, base_dir: str, load: str = "transactions", day: dt.date = common.EXTRACT_DAY) -> DataFrame:
+def run_one_load(
+    spark: SparkSession, base_dir: str, load: str = "transactions", day: dt.date = common.EXTRACT_DAY, fmt: str = "parquet", location: str | None = None
+) -> DataFrame:
     """Run one of the three daily loads by itself for ``day``: the rows of each
-    load's table before and after. The tables of the other two do not change."""
-    ran = _run_on_fresh_tables(spark, base_dir, day, [load])
+    load's table before and after. The tables of the other two do not change.
+    All are created as ``fmt``, below ``location`` if given."""
+    ran = _run_on_fresh_tables(spark, base_dir, day, [load], fmt, location)
     return spark.createDataFrame([(name, before, after) for name, _, before, after in ran], "load string, rows_before long, rows_after long")
 
 
@@ -75,6 +94,17 @@ def accounts_scd2_late_backfill(spark: SparkSession, base_dir: str) -> DataFrame
     return scd2.merge_dates_in_order(history, scd2.stamp(batches))
 
 
+SOURCE_DECLARATION_CHECKS_SQL = """
+SELECT 'account_txns' AS table_name, 'transaction_id' AS column_name, 'not_null' AS rule, count(*) AS failing_rows FROM account_txns WHERE transaction_id IS NULL
+UNION ALL SELECT 'accounts', 'account_id', 'not_null', count(*) FROM accounts WHERE account_id IS NULL
+UNION ALL SELECT 'account_txns', 'transaction_id', 'unique', count(*) FROM account_txns
+  WHERE transaction_id IN (SELECT transaction_id FROM account_txns GROUP BY 1 HAVING count(*) > 1)
+UNION ALL SELECT 'accounts', 'account_id', 'unique', count(*) FROM accounts WHERE account_id IN (SELECT account_id FROM accounts GROUP BY 1 HAVING count(*) > 1)
+UNION ALL SELECT 'account_txns', 'transaction_type', 'accepted_values', count(*) FROM account_txns WHERE transaction_type NOT IN ('credit', 'debit')
+UNION ALL SELECT 'account_txns', 'account_id', 'relationships', count(*) FROM account_txns t
+  WHERE account_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM accounts a WHERE a.account_id = t.account_id)"""
+
+
 def _profile_sql() -> str:
     """DuckDB statement of the feed profile, one SELECT per feed column,
     generated from the declared feed schemas."""

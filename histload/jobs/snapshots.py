@@ -57,6 +57,32 @@ def accounts_snapshot_keep_missing(spark: SparkSession, base_dir: str) -> DataFr
     return snapshot_load.rebuild_snapshot(spark, table, ex, distinct_days(ex), hard_deletes=False)
 
 
+#: Which of a transaction's rows of one day counts: the greatest of these, in this order.
+TRANSACTION_ORDER = ("start_time", "load_timestamp", "amount", "description")
+
+
+def snapshot_run_ts_from_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The weekly account snapshot with missing accounts closed on the date their
+    run really started, taken from the run calendar. Extracts of days that are not
+    in the calendar have no run."""
+    started = {r["business_date"]: r["run_ts"] for r in common.calendar(spark, base_dir).collect()}  # a row for each day
+    ex = common.extracts(spark, base_dir)
+    days = [d for d in distinct_days(ex) if d in started]
+    table = f"dbt_snapshots.{common.fresh_table('snapshot_by_run')}"
+    return snapshot_load.rebuild_snapshot(spark, table, ex, days, run_dates=[started[d] for d in days])
+
+
+def transactions_snapshot_history(spark: SparkSession, base_dir: str, fmt: str = "parquet", location: str | None = None) -> DataFrame:
+    """Every transaction before and after its corrections: the snapshot of the raw
+    deliveries, one run for each load day. A day is no full extract, so missing
+    transactions stay open. Rows without an id or a start time are left out."""
+    raw = common.transactions(spark, base_dir).where("transaction_id is not null and start_time is not null")
+    table = f"dbt_snapshots.{common.fresh_table('snapshot_transactions')}"
+    return snapshot_load.rebuild_snapshot(
+        spark, table, raw, distinct_days(raw), hard_deletes=False, key="transaction_id", updated_at="start_time", order=TRANSACTION_ORDER, fmt=fmt, location=location
+    )
+
+
 def _table_through(spark: SparkSession, base_dir: str, before: dt.date | None) -> str:
     ex = common.extracts(spark, base_dir)
     days = [d for d in distinct_days(ex) if before is None or d < before]
@@ -168,6 +194,19 @@ b AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY acco
       FROM e) WHERE rn = 1)
 SELECT *, md5(CAST(account_id AS VARCHAR) || '|' || strftime(start_date, '%Y-%m-%d')) AS dbt_scd_id,
        start_date AS dbt_updated_at, start_date AS dbt_valid_from, CAST(NULL AS DATE) AS dbt_valid_to FROM b""",
+    "transactions_snapshot_history": """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id, CAST(load_timestamp AS DATE)
+    ORDER BY start_time DESC, load_timestamp DESC, amount DESC NULLS LAST, description DESC NULLS LAST, account_id DESC NULLS LAST,
+             transaction_date DESC NULLS LAST, transaction_type DESC NULLS LAST, end_time DESC NULLS LAST, delete_flag DESC) AS rn
+  FROM account_txns WHERE transaction_id IS NOT NULL AND start_time IS NOT NULL),
+earlier AS (
+  SELECT * EXCLUDE (rn), max(start_time) OVER (PARTITION BY transaction_id ORDER BY CAST(load_timestamp AS DATE)
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest FROM ranked WHERE rn = 1)
+SELECT * EXCLUDE (newest), md5(CAST(transaction_id AS VARCHAR) || '|' || CAST(start_time AS VARCHAR)) AS dbt_scd_id,
+       start_time AS dbt_updated_at, start_time AS dbt_valid_from,
+       lead(start_time) OVER (PARTITION BY transaction_id ORDER BY start_time) AS dbt_valid_to
+FROM earlier WHERE newest IS NULL OR start_time > newest""",
     "snapshot_batch_key_check": """
 SELECT CAST(load_timestamp AS DATE) AS load_day, account_id, count(*) AS rows,
        count(DISTINCT (account_id, first_name, last_name, address, email, mobile, start_date, end_date, load_timestamp))

@@ -1,5 +1,7 @@
-"""Continuous jobs, run over the feeds available now. Each run keeps its
-checkpoint and state in a fresh folder below the shared scratch folder."""
+"""Continuous jobs, run over the feeds available now.
+
+Given a table and a state folder, a job goes on where the last run with them
+stopped. By default it starts anew, with both below the shared scratch folder."""
 
 from __future__ import annotations
 
@@ -12,6 +14,10 @@ from histload.sources.tables import create_schema_if_absent, target_exists
 from histload.streaming import loads
 
 
+#: Files of a feed in a micro-batch, so that a backlog does not become a single one.
+FILES_AT_ONCE = 1000
+
+
 def _warehouse_path(spark: SparkSession, name: str) -> str:
     return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}"
 
@@ -31,28 +37,29 @@ def late_transactions_by_load_day(spark: SparkSession, base_dir: str) -> DataFra
     return loads.monitor_lateness(spark, base_dir, f"{state}/result", f"{state}/checkpoint")
 
 
-def transactions_stream_delete_insert(spark: SparkSession, base_dir: str) -> DataFrame:
+def transactions_stream_delete_insert(spark: SparkSession, base_dir: str, table: str | None = None, state_dir: str | None = None) -> DataFrame:
     """The delete+insert load run continuously, one step per complete day."""
-    return loads.delete_insert_stream(spark, base_dir, common.fresh_table("transactions"), run_dir(spark, "fact-stream"), ended=True)
+    table, state_dir = table or common.fresh_table("transactions"), state_dir or run_dir(spark, "fact-stream")
+    return loads.delete_insert_stream(spark, base_dir, table, state_dir, ended=True, files_at_once=FILES_AT_ONCE)
 
 
-def accounts_history_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def accounts_history_stream(spark: SparkSession, base_dir: str, table: str | None = None, state_dir: str | None = None) -> DataFrame:
     """The type-2 account history kept continuously from the change feed."""
-    state = run_dir(spark, "history-stream")
-    name = common.fresh_table("accounts_history")
+    state = state_dir or run_dir(spark, "history-stream")
+    name = table or common.fresh_table("accounts_history")
     return loads.history_stream(spark, base_dir, f"{name}__versions", name, f"{state}/aside", state)
 
 
-def accounts_snapshot_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def accounts_snapshot_stream(spark: SparkSession, base_dir: str, table: str | None = None, state_dir: str | None = None) -> DataFrame:
     """The weekly account snapshot run continuously, one run per complete
     extract day, into ``dbt_snapshots.snapshot_accounts``. A table of that
     name that this stream did not start is left alone, and the run writes a
     table beside it instead."""
     create_schema_if_absent(spark, "dbt_snapshots")
-    table = SNAPSHOT_TABLE
-    if target_exists(spark, table):
-        table = f"dbt_snapshots.{common.fresh_table('snapshot_accounts')}"
-    return loads.snapshot_stream(spark, base_dir, table, run_dir(spark, "snapshot-stream"), ended=True)
+    if not table:
+        taken = target_exists(spark, SNAPSHOT_TABLE)
+        table = f"dbt_snapshots.{common.fresh_table('snapshot_accounts')}" if taken else SNAPSHOT_TABLE
+    return loads.snapshot_stream(spark, base_dir, table, state_dir or run_dir(spark, "snapshot-stream"), ended=True, files_at_once=FILES_AT_ONCE)
 
 
 # DuckDB statements of the same results over the raw tables; the tests

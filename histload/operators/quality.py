@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -171,3 +175,47 @@ def partition_counts(fact: DataFrame, key: str = "transaction_id", part: str = "
         F.count(F.when(F.col(key).isNull(), 1)).cast("bigint").alias("null_keys"),
         F.sum("amount").cast("decimal(38,0)").alias("total_amount"),
     )
+
+
+@dataclass(frozen=True)
+class Check:
+    """What a source is declared to keep to: ``column`` is ``not_null`` or ``unique``,
+    holds only ``values`` (``accepted_values``), or only what a column of another
+    table holds (``relationships``, ``refers_to`` names table and column)."""
+
+    table: str
+    column: str
+    rule: str
+    values: tuple[str, ...] = ()
+    refers_to: tuple[str, str] | None = None
+
+
+def failing_rows(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """The number of rows that break each check, zero included.
+
+    A NULL breaks ``not_null`` alone, and every row of a repeated value breaks
+    ``unique``. All row by row checks of a table share one scan. For the others its
+    rows are first counted by value, so a value that many rows hold is one row
+    from then on."""
+    unknown = {c.rule for c in checks} - {"not_null", "accepted_values", "unique", "relationships"}
+    if unknown:
+        raise ValueError(f"unknown rules: {sorted(unknown)}")
+    failed = lambda c: F.col(c.column).isNull() if c.rule == "not_null" else ~F.col(c.column).isin(*c.values)
+    named = lambda c, n: F.struct(F.lit(c.table).alias("table_name"), F.lit(c.column).alias("column_name"), F.lit(c.rule).alias("rule"), F.coalesce(n, F.lit(0)).cast("bigint").alias("failing_rows"))
+    results = []
+    for table, rows in tables.items():
+        by_row = [c for c in checks if c.table == table and c.rule in ("not_null", "accepted_values")]
+        if by_row:
+            counted = rows.agg(*[F.count_if(failed(c)).alias(f"n{i}") for i, c in enumerate(by_row)])
+            results.append(counted.select(F.inline(F.array(*[named(c, F.col(f"n{i}")) for i, c in enumerate(by_row)]))))
+    for c in checks:
+        if c.rule not in ("unique", "relationships"):
+            continue
+        values = tables[c.table].where(F.col(c.column).isNotNull()).groupBy(F.col(c.column).alias("value")).agg(F.count("*").alias("n"))
+        if c.rule == "unique":
+            values = values.where("n > 1")
+        else:
+            other, column = c.refers_to
+            values = values.join(tables[other].select(F.col(column).alias("value")), "value", "left_anti")
+        results.append(values.agg(F.sum("n").alias("n")).select(F.inline(F.array(named(c, F.col("n"))))))
+    return reduce(DataFrame.unionByName, results)

@@ -249,3 +249,18 @@ def merge_dates_in_order(
     others = history.where(~F.coalesce(hit, F.lit(False)))
     appended = chained.unionByName(versions.where(F.col(key).isNull()))
     return others.unionByName(closed).unionByName(appended.select(*history.columns))
+
+
+def repaired(history: DataFrame, key: str = "account_id", payload=ACCOUNT_PAYLOAD, prefix: str = "dbt_") -> DataFrame:
+    """A damaged history put right from nothing but its own rows.
+
+    Rows with equal ``payload`` are one version, whatever their ends. Each version
+    ends the day before its key's next one, and the last stays open, as do those
+    without a key. A sound history stays as it is."""
+    h = history_columns(prefix)
+    own = [c for c in history.columns if c not in payload and c != h["valid_to"]]
+    versions = history.groupBy(*payload).agg(F.max(F.struct(*own)).alias("__own")).select(*payload, "__own.*")
+    spread = F.when(F.col(key).isNull(), F.xxhash64(*payload))  # rows without a key are not one group
+    after = F.lead(h["valid_from"]).over(Window.partitionBy(key, "__spread").orderBy(h["valid_from"], *payload))
+    end = F.coalesce(F.when(F.col(key).isNotNull(), F.date_sub(after, 1)), F.lit(END_OF_TIME))
+    return versions.withColumn("__spread", spread).withColumn(h["valid_to"], end).select(*history.columns)

@@ -1,8 +1,9 @@
-"""Timestamp snapshot of a full extract, with hard deletes.
+"""Timestamp snapshot of the batches of any query, with or without hard deletes.
 
 Rows carry ``scd_id`` (lower-case hex MD5 of ``key|updated_at``, so it names
 a *version*), ``updated_at``, ``valid_from`` and ``valid_to``; intervals are
-half-open and the open row has a NULL ``valid_to``. One run against a batch:
+half-open and the open row has a NULL ``valid_to``. They are dates or timestamps,
+as the query's ``updated_at`` column is. One run against a batch:
 
 * a key with no open row is inserted (new, or returning after a close);
 * a strictly later ``updated_at`` closes the open row at that value and
@@ -31,10 +32,11 @@ from pyspark.sql import functions as F
 from histload.functions.dates import loaded_on
 from histload.functions.ids import version_id
 from histload.functions.pick import latest_per_key
-from histload.schemas import ACCOUNTS_RAW, history_columns
+from histload.schemas import history_columns
 
-RAW_COLUMNS = [f.name for f in ACCOUNTS_RAW.fields]
 DAY = "__day"
+#: Which of several rows of a key in one account extract counts: the greatest of these, in this order.
+EXTRACT_ORDER = ("start_date", "load_timestamp", "address")
 
 
 class BatchKeyError(ValueError):
@@ -48,20 +50,20 @@ def extract_batch(extracts: DataFrame, day: dt.date, key: str = "account_id") ->
     return clean_batch(loaded_on(extracts, day), key)
 
 
-def clean_batch(rows: DataFrame, key: str = "account_id", extra_keys: Sequence[str] = ()) -> DataFrame:
-    order = [F.col("start_date"), F.col("load_timestamp"), F.col("address")]
+def clean_batch(rows: DataFrame, key: str = "account_id", extra_keys: Sequence[str] = (), order: Sequence[str] = EXTRACT_ORDER) -> DataFrame:
+    """One row per key, the greatest by ``order``; NULL keys are dropped."""
     keyed = rows.where(F.col(key).isNotNull())
     cols = [c for c in rows.columns]
-    return latest_per_key(keyed, [key, *extra_keys], order, columns=cols).select(*cols)
+    return latest_per_key(keyed, [key, *extra_keys], list(order), columns=cols).select(*cols)
 
 
-def extract_batches(extracts: DataFrame, key: str = "account_id") -> DataFrame:
+def extract_batches(extracts: DataFrame, key: str = "account_id", order: Sequence[str] = EXTRACT_ORDER) -> DataFrame:
     """Cleaned batches of every extract day at once, tagged with ``__day``.
 
     Rows are grouped by key once; the per-day cleaning and the replay's
     windows over each key's days then run without another shuffle."""
     tagged = extracts.where(F.col(key).isNotNull()).withColumn(DAY, F.to_date("load_timestamp")).repartition(key)
-    return clean_batch(tagged, key, extra_keys=[DAY])
+    return clean_batch(tagged, key, extra_keys=[DAY], order=order)
 
 
 def check_batch_keys(batch: DataFrame, key: str = "account_id") -> None:
@@ -82,20 +84,22 @@ def stamp(batch: DataFrame, key: str = "account_id", updated_at: str = "start_da
     return batch.select(
         "*",
         version_id(key, updated_at).alias(h["scd_id"]),
-        F.col(updated_at).cast("date").alias(h["updated_at"]),
-        F.col(updated_at).cast("date").alias(h["valid_from"]),
-        F.lit(None).cast("date").alias(h["valid_to"]),
+        F.col(updated_at).alias(h["updated_at"]),
+        F.col(updated_at).alias(h["valid_from"]),
+        F.lit(None).cast(batch.schema[updated_at].dataType).alias(h["valid_to"]),
     )
 
 
-def classify_changes(target: DataFrame, batch: DataFrame, key: str = "account_id", prefix: str = "dbt_") -> DataFrame:
+def classify_changes(
+    target: DataFrame, batch: DataFrame, key: str = "account_id", prefix: str = "dbt_", updated_at: str = "start_date"
+) -> DataFrame:
     """Label each key open in ``target`` or present in ``batch``: ``new``,
     ``changed``, ``unchanged`` or ``missing``."""
     h = history_columns(prefix)
     opened = target.where(F.col(h["valid_to"]).isNull() & F.col(key).isNotNull()).select(
         F.col(key).alias("__ok"), F.col(h["updated_at"]).alias("open_updated_at")
     )
-    b = batch.where(F.col(key).isNotNull()).select(F.col(key).alias("__bk"), F.col("start_date").alias("batch_start_date"))
+    b = batch.where(F.col(key).isNotNull()).select(F.col(key).alias("__bk"), F.col(updated_at).alias("batch_start_date"))
     j = opened.join(b, opened["__ok"] == b["__bk"], "full_outer")
     change = (
         F.when(F.col("__ok").isNull(), "new")
@@ -134,10 +138,11 @@ def merge(
     closed = target.where(~is_open)
     b = batch.select(F.col(key).alias("__bk"), F.col(updated_at).alias("__bu"))
     j = opened.join(b, opened[key] == b["__bk"], "left")
-    new_to = F.when(F.col("__bk").isNotNull() & (F.col("__bu") > F.col(h["updated_at"])), F.col("__bu").cast("date"))
+    kind = target.schema[h["valid_to"]].dataType
+    new_to = F.when(F.col("__bk").isNotNull() & (F.col("__bu") > F.col(h["updated_at"])), F.col("__bu"))
     if hard_deletes:
-        new_to = new_to.when(F.col("__bk").isNull(), F.lit(run_date))
-    opened_out = j.withColumn(h["valid_to"], new_to.otherwise(F.lit(None).cast("date"))).select(*target.columns)
+        new_to = new_to.when(F.col("__bk").isNull(), F.lit(run_date).cast(kind))
+    opened_out = j.withColumn(h["valid_to"], new_to.otherwise(F.lit(None).cast(kind))).select(*target.columns)
     o = opened.select(F.col(key).alias("__ok"), F.col(h["updated_at"]).alias("__ou"))
     ins = batch.join(o, batch[key] == o["__ok"], "left").where(
         F.col("__ok").isNull() | (F.col(updated_at) > F.col("__ou"))
@@ -197,12 +202,11 @@ def replay(
     h = history_columns(prefix)
     x = annotate_runs(batches, days, hard_deletes, key, updated_at).where(F.col("__ins"))
     wi = Window.partitionBy(key, "__run").orderBy("__i")
-    nxt = F.lead(updated_at).over(wi).cast("date")
+    nxt, kind = F.lead(updated_at).over(wi), batches.schema[updated_at].dataType
     m = len(days)
-    gone = _day_at(run_dates, F.col("__end") + 1) if hard_deletes else F.lit(None).cast("date")
-    end = F.when(F.col("__end") < m, gone) if hard_deletes else F.lit(None).cast("date")
+    end = F.when(F.col("__end") < m, _day_at(run_dates, F.col("__end") + 1).cast(kind)) if hard_deletes else F.lit(None).cast(kind)
     x = x.withColumn("__vt", F.coalesce(nxt, end))
-    out = stamp(x.select(*RAW_COLUMNS, "__vt"), key, updated_at, prefix)
+    out = stamp(x.select(*[c for c in batches.columns if c != DAY], "__vt"), key, updated_at, prefix)
     return out.withColumn(h["valid_to"], F.col("__vt")).drop("__vt")
 
 

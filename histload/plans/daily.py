@@ -36,16 +36,21 @@ def run_business_date(
     scd2_table: str,
     snapshot_table: str,
     loads: Sequence[str] = LOADS,
+    fmt: str = "parquet",
+    location: str | None = None,
 ) -> None:
-    """Bring the tables of ``loads`` up to ``day``; the others stay as they are."""
+    """Bring the tables of ``loads`` up to ``day``; the others stay as they are.
+    New tables are created as ``fmt``, each in a folder of its name below ``location``."""
+    place = lambda table: {"fmt": fmt, "location": location and f"{location.rstrip('/')}/{table}"}
     unknown = set(loads) - set(LOADS)
     if unknown:
         raise ValueError(f"no such load: {sorted(unknown)}; there are {LOADS}")
     known = calendar.where(F.col("business_date") <= F.lit(day)).select("business_date", "has_extract").collect()
     dates = sorted(r.business_date for r in known)
     if "transactions" in loads:
-        incremental.load_transactions(spark, transactions, fact_table, dates)
+        incremental.load_transactions(spark, transactions, fact_table, dates, **place(fact_table))
     if "account_history" in loads:
-        catch_up_scd2(spark, scd2_table, scd2.clean_versions(accounts), dates)
+        catch_up_scd2(spark, scd2_table, scd2.clean_versions(accounts), dates, **place(scd2_table))
     if "account_snapshot" in loads:
-        catch_up_snapshot(spark, snapshot_table, extracts, sorted(r.business_date for r in known if r.has_extract))
+        extract_days = sorted(r.business_date for r in known if r.has_extract)
+        catch_up_snapshot(spark, snapshot_table, extracts, extract_days, **place(snapshot_table))

@@ -73,10 +73,10 @@ def progress_table(table: str) -> str:
     return f"{table}__progress"
 
 
-def create_fact_table(spark: SparkSession, table: str) -> bool:
+def create_fact_table(spark: SparkSession, table: str, fmt: str = "parquet", location: str | None = None) -> bool:
     """Create the empty seven-column table partitioned by ``start_time`` and
     its progress log, unless present. Refuses a view of that name."""
-    created = create_table_if_absent(spark, table, TRANSACTIONS_FACT, [FACT_PARTITION])
+    created = create_table_if_absent(spark, table, TRANSACTIONS_FACT, [FACT_PARTITION], fmt, location)
     if not target_exists(spark, progress_table(table)):
         spark.createDataFrame([], PROGRESS_DDL).write.format("parquet").saveAsTable(progress_table(table))
     return created
@@ -184,14 +184,16 @@ def load_transactions(
     table: str,
     dates: Sequence[dt.date],
     dates_per_step: int | None = None,
+    fmt: str = "parquet",
+    location: str | None = None,
 ) -> DataFrame:
     """Bring ``table`` up to date with the business ``dates``: create it if
     absent, finish an interrupted step, run the first load into a new or
     empty table, then delete+insert the dates not done yet,
     ``dates_per_step`` at a time (all at once by default). A table that
     already holds rows but has no logged run is loaded incrementally, never
-    replaced. Returns the table."""
-    created = create_fact_table(spark, table)
+    replaced. Returns the table. ``fmt`` and ``location`` are those of a new one."""
+    created = create_fact_table(spark, table, fmt, location)
     finish_interrupted(spark, table)
     done = completed_dates(spark, table)
     todo = sorted(d for d in set(dates) if d not in done)

@@ -24,6 +24,7 @@ from histload.sources.tables import (
     set_note,
     stage_partitions,
     table_notes,
+    table_partitions,
     target_exists,
     write_table,
 )
@@ -88,16 +89,18 @@ def recover(spark: SparkSession, table: str) -> None:
         spark.catalog.refreshTable(table)
     elif target_exists(spark, staging):  # dropped last, when all else is done
         apply_staged_partitions(spark, table, staging, part_col, touched)
-        if not set(days) <= applied_days(spark, table):
+        if days and not set(days) <= applied_days(spark, table):
             _log(spark, table, days)
         drop_table(spark, staging)
     set_note(spark, table, PENDING, None)
 
 
-def fill(spark: SparkSession, table: str, rows: DataFrame, part_col: str, days: Sequence[dt.date] = ()) -> None:
-    """Make ``rows`` the whole content of ``table``, created if absent, and
-    ``days`` the only days in its run log."""
-    create_table_if_absent(spark, table, rows.schema, [part_col])
+def fill(
+    spark: SparkSession, table: str, rows: DataFrame, part_col: str, days: Sequence[dt.date] = (), fmt: str = "parquet", location: str | None = None
+) -> None:
+    """Make ``rows`` the whole content of ``table``, created if absent (as ``fmt``
+    at ``location``), and ``days`` the only days in its run log."""
+    create_table_if_absent(spark, table, rows.schema, [part_col], fmt, location)
     _note(spark, table, None, part_col, [], days)
     drop_table(spark, runs_table(table))
     rebalanced(rows.select(*spark.table(table).columns), [part_col]).write.insertInto(table, overwrite=True)
@@ -106,8 +109,11 @@ def fill(spark: SparkSession, table: str, rows: DataFrame, part_col: str, days:
     set_note(spark, table, PENDING, None)
 
 
-def rewrite(spark: SparkSession, table: str, rows: DataFrame, part_col: str, touched: Sequence, days: Sequence[dt.date] = ()) -> None:
-    """Make ``rows`` the whole content of the ``touched`` partitions and log ``days`` as loaded."""
+def rewrite(spark: SparkSession, table: str, rows: DataFrame, part_col: str, touched: Sequence | None, days: Sequence[dt.date] = ()) -> None:
+    """Make ``rows`` the whole content of the ``touched`` partitions (None: of the
+    whole table, which ``rows`` may come from) and log ``days`` as loaded."""
     staging = stage_partitions(spark, table, rows, part_col)
+    if touched is None:
+        touched = list({*table_partitions(spark, table, part_col), *table_partitions(spark, staging, part_col)})
     _note(spark, table, staging, part_col, touched, days)
     recover(spark, table)

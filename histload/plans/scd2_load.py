@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from histload.functions.dates import END_OF_TIME
 from histload.operators import scd2
-from histload.schemas import history_columns
+from histload.schemas import history_columns, scd2_columns
 from histload.plans import rewrites
 from histload.sources.tables import distinct_values, partition_filter, staged, target_exists
 
@@ -45,8 +45,11 @@ def load_scd2(
     prefix: str = "dbt_",
     skip_stale: bool = False,
     days: Sequence[dt.date] = (),
+    fmt: str = "parquet",
+    location: str | None = None,
 ) -> DataFrame:
-    """Run one batch into the history ``table``, log ``days`` as loaded and return the table."""
+    """Run one batch into the history ``table``, log ``days`` as loaded and return the table.
+    A new table is created as ``fmt`` at ``location``."""
     h = history_columns(prefix)
     columns = list(batch.columns) + [h["valid_from"], h["valid_to"], h["scd_id"], h["dlet_flag"]]
     exists = target_exists(spark, table)
@@ -54,7 +57,7 @@ def load_scd2(
     with staged(spark, batch) as frozen:
         stamped = scd2.stamp(frozen, key, updated_at, prefix)
         if not exists:
-            rewrites.fill(spark, table, stamped, h["valid_to"], days)
+            rewrites.fill(spark, table, stamped, h["valid_to"], days, fmt, location)
             return read_history(spark, table, columns)
         target = read_history(spark, table, columns)
         opened = target.where(scd2.is_open(prefix))
@@ -93,6 +96,8 @@ def load_scd2_dates(
     key: str = "account_id",
     updated_at: str = "start_date",
     prefix: str = "dbt_",
+    fmt: str = "parquet",
+    location: str | None = None,
 ) -> DataFrame:
     """Load the effective ``dates`` in order. ``versions`` holds cleaned rows
     (one per key and date, NULL-key rows distinct).
@@ -118,7 +123,7 @@ def load_scd2_dates(
         _check_one_row_per_key_and_date(frozen, key, updated_at)
         if not target_exists(spark, table):
             history = scd2.history_from_versions(frozen, key, updated_at, prefix)
-            rewrites.fill(spark, table, history, h["valid_to"], dates)
+            rewrites.fill(spark, table, history, h["valid_to"], dates, fmt, location)
             return read_history(spark, table, columns)
         target = read_history(spark, table, columns)
         if scd2.chain_violations(target, frozen, key, updated_at, prefix).limit(1).count():
@@ -133,7 +138,20 @@ def load_scd2_dates(
     return read_history(spark, table, columns)
 
 
-def catch_up_scd2(spark: SparkSession, table: str, versions: DataFrame, dates: Sequence[dt.date]) -> None:
+def catch_up_scd2(
+    spark: SparkSession, table: str, versions: DataFrame, dates: Sequence[dt.date], fmt: str = "parquet", location: str | None = None
+) -> None:
     """Load those of the effective ``dates`` that the run log of ``table`` lacks."""
     rewrites.recover(spark, table)
-    load_scd2_dates(spark, table, versions, rewrites.days_left(spark, table, dates))
+    load_scd2_dates(spark, table, versions, rewrites.days_left(spark, table, dates), fmt=fmt, location=location)
+
+
+def repair_scd2(spark: SparkSession, table: str, prefix: str = "dbt_") -> DataFrame:
+    """Put a history right that repeated runs have damaged, using only the table
+    itself; see ``scd2.repaired``. The repaired rows are written beside the damaged
+    ones, which go once all are there: a stopped repair loses nothing, and the
+    next load or repair finishes it. The log of loaded days stays."""
+    rewrites.recover(spark, table)
+    columns = scd2_columns(prefix)
+    rewrites.rewrite(spark, table, scd2.repaired(read_history(spark, table, columns), prefix=prefix), history_columns(prefix)["valid_to"], None)
+    return read_history(spark, table, columns)

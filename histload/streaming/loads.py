@@ -54,17 +54,21 @@ def monitor_lateness(spark: SparkSession, folder: str, path: str, checkpoint: st
     return spark.read.parquet(path)
 
 
-def delete_insert_stream(spark: SparkSession, folder: str, table: str, state_dir: str, ended: bool = False) -> DataFrame:
+def delete_insert_stream(
+    spark: SparkSession, folder: str, table: str, state_dir: str, ended: bool = False, files_at_once: int | None = None
+) -> DataFrame:
     """Apply each complete load day of the raw feed to the fact ``table`` as
     a delete+insert step (only touched partitions are rewritten). Steps go
     through the table's progress log, so a micro-batch replayed after a
     failure finishes or skips its step instead of applying it twice.
 
     The newest load day waits for the next one, across stops and restarts with
-    the same ``state_dir``. ``ended`` says that the feed is over and applies it
-    too; rows of an applied day that arrive later raise ``LateRows``."""
+    the same ``state_dir``. ``ended`` says that the feed is over for now and applies
+    it too. A whole day that arrives after later ones is applied when it is there:
+    the last run wins, not the latest day. More rows of an applied day raise
+    ``LateRows``."""
     incremental.create_fact_table(spark, table)
-    buffer = DayBuffer(spark, f"{state_dir}/held", RUN)
+    buffer = DayBuffer(spark, f"{state_dir}/held", RUN, late_days=True)
 
     def apply(rows: DataFrame, days: list[dt.date], step_id: str) -> None:
         incremental.finish_interrupted(spark, table)
@@ -75,7 +79,7 @@ def delete_insert_stream(spark: SparkSession, folder: str, table: str, state_dir
         incremental.finish_interrupted(spark, table)
         buffer.process(project_transactions(df, load_day().alias(RUN)), batch_id, apply)
 
-    stream = feed_stream(spark, folder, "account_txns")
+    stream = feed_stream(spark, folder, "account_txns", files_at_once)
     run_until_caught_up(stream.writeStream.foreachBatch(process), f"{state_dir}/checkpoint")
     if ended:
         buffer.flush(project_transactions(stream, load_day().alias(RUN)).schema, apply)
@@ -128,7 +132,9 @@ def history_stream(
     return spark.table(history_table).select(*hist_cols)
 
 
-def snapshot_stream(spark: SparkSession, folder: str, table: str, state_dir: str, ended: bool = False) -> DataFrame | None:
+def snapshot_stream(
+    spark: SparkSession, folder: str, table: str, state_dir: str, ended: bool = False, files_at_once: int | None = None
+) -> DataFrame | None:
     """Run the account snapshot once per complete extract day, dated by that
     day. The table's run log names the applied days, so a day replayed after a
     failure is skipped.
@@ -157,7 +163,7 @@ def snapshot_stream(spark: SparkSession, folder: str, table: str, state_dir: str
     def process(df: DataFrame, batch_id: int) -> None:
         buffer.process(df.withColumn(day_col, F.to_date("load_timestamp")), batch_id, apply)
 
-    stream = feed_stream(spark, folder, "account_extracts")
+    stream = feed_stream(spark, folder, "account_extracts", files_at_once)
     run_until_caught_up(stream.writeStream.foreachBatch(process), f"{state_dir}/checkpoint")
     if ended:
         buffer.flush(stream.withColumn(day_col, F.to_date("load_timestamp")).schema, apply)

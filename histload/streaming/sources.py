@@ -8,13 +8,13 @@ from histload.schemas import FEEDS
 
 
 def feed_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of feed ``name`` in ``folder``: files named
-    ``<name>.parquet`` or ``<name>*.parquet`` (one per delivery), with the
-    feed's declared schema, never an inferred one."""
-    reader = spark.readStream.schema(FEEDS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream the Parquet files of feed ``name`` in ``folder``: files, or folders
+    of files, named ``<name>.parquet`` or ``<name>*.parquet`` (one per delivery),
+    with the feed's declared schema, never an inferred one."""
+    reader = spark.readStream.schema(FEEDS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def run_until_caught_up(stream_writer, checkpoint: str) -> None:

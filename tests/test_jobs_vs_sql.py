@@ -32,6 +32,7 @@ CASES.update({name: (getattr(accounts, name), sql) for name, sql in accounts.RES
 CASES.update({name: (getattr(snapshots, name), sql) for name, sql in snapshots.RESULT_SQL.items()})
 CASES.update({name: (getattr(streams, name), sql) for name, sql in streams.RESULT_SQL.items()})
 CASES["source_quality_profile"] = (operations.source_quality_profile, operations.SOURCE_QUALITY_PROFILE_SQL)
+CASES["source_declaration_checks"] = (operations.source_declaration_checks, operations.SOURCE_DECLARATION_CHECKS_SQL)
 CASES["accounts_history_stream"] = (streams.accounts_history_stream, accounts.RESULT_SQL["accounts_history_rebuild"])
 
 
