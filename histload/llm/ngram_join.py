@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from histload.llm.common import binaries, shingle_sets, stored
@@ -25,12 +25,18 @@ from histload.llm.components import components
 #: Frequent shingles that are put last in the order. Which ones they are
 #: changes the work, never the result.
 LAST = 100_000
+#: Hashes, or bytes of text, that a Python worker holds at a time, and rows.
+LOT, ROWS = 500_000, 500
 #: A shingle in more prefixes than this is indexed in pairs.
 FREQUENT = 200
 #: Documents of each index entry that all others of it are compared with first.
 CENTRES = 8
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(i, ROWS) for batch in batches for i in range(0, len(batch), ROWS))
+
+
 def frequent_shingles(docs: DataFrame, text: str, words: int) -> np.ndarray:
     """The hashes of the ``LAST`` most repeated shingles, most frequent first, from all of ``docs``."""
 
@@ -40,11 +46,11 @@ def frequent_shingles(docs: DataFrame, text: str, words: int) -> np.ndarray:
             return pa.record_batch([pa.array(found[n > 2].view(np.int64)), pa.array(n[n > 2])], ["shingle", "n"])
 
         held, size = [], 0
-        for batch in batches:
-            for s in shingle_sets(binaries(batch.column(0)), words):
+        for batch in slices(batches):
+            for s in shingle_sets(binaries(batch.column(0)), words, LOT):
                 held.append(s)
                 size += len(s)
-                if size > 3_000_000:
+                if size > LOT:
                     yield repeated(held)
                     held, size = [], 0
         if held:
@@ -72,8 +78,8 @@ def describe(docs: DataFrame, key: str, text: str, words: int, percent: int) ->
         return np.sort(places)[: len(s) + percent * len(s) // -100 + 2]
 
     def describe_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = list(shingle_sets(binaries(batch.column(1)), words))
+        for batch in slices(batches):
+            sets = list(shingle_sets(binaries(batch.column(1)), words, LOT))
             prefixes = [prefix(s).view(np.int64) for s in sets]
             yield pa.record_batch(
                 [
@@ -204,8 +210,12 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
     equal = filled.join(copies, "digest").where("id <> a").select("a", F.col("id").alias("b"))
     first = filled.join(copies.select(F.col("a").alias("id"), "digest"), ["id", "digest"], "left_semi")
     tokens = first.select("id", "n", F.explode("prefix").alias("token"))
-    repeated = tokens.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
-    entries = stored(tokens.join(repeated, "token"), "shingle-index")
+    # Most shingles are met once. They are dealt out once, and dropped where they are counted. The
+    # frequent ones, which are last in the order, would fill a task each, and are counted before they are dealt out.
+    frequent = F.col("token") >= 2**63 - 1 - LAST
+    repeated = tokens.where(frequent).groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
+    rare = tokens.where(~frequent).withColumn("df", F.count("*").over(Window.partitionBy("token"))).where("df > 1")
+    entries = stored(tokens.where(frequent).join(repeated, "token").unionByName(rare), "shingle-index")
 
     near = lambda a, b: f"least({a}, {b}) * 100 >= greatest({a}, {b}) * {percent}"
 
