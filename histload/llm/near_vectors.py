@@ -2,7 +2,8 @@
 
 Vectors belong to the inverted list of the nearest coarse centroid and are
 described by codes of what remains, one code for each subspace. A vector looks
-through its own list and those of which it lies close enough to the border,
+through its own list and those whose border is at most half as far as a link can
+reach, so that at least one of two linked vectors looks through the other's list,
 rules most vectors out by distances looked up from their codes, and compares
 the rest by their exact cosine. The distance of a vector to its own codes is
 kept with it, so that ruling out never loses a link.
@@ -25,9 +26,6 @@ from histload.llm.components import components
 SAMPLE = 20_000
 #: Vectors to a list, list entries or visitors to a task's block, and codes to a subspace.
 LIST, BLOCK, CODES = 2_000, 2_000, 64
-#: Neighbours are spread over all directions, so few lie further across a
-#: border than so many times their distance over the root of the dimensions.
-REACH = 4.0
 
 
 def centroids(x: np.ndarray, k: int, turns: int = 8, seed: int = 5) -> np.ndarray:
@@ -124,9 +122,9 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
         return out / np.sqrt((out**2).sum(1, keepdims=True))
 
     drawn = distinct.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("v").toArrow()
-    quantiser = spark.sparkContext.broadcast(Quantiser.fit(matrix(drawn.column(0)), int(np.clip(n // LIST, 1, 1024))))  # bounded by SAMPLE
+    quantiser = spark.sparkContext.broadcast(Quantiser.fit(matrix(drawn.column(0)), int(np.clip(n // LIST, 1, SAMPLE // 4))))  # bounded by SAMPLE
     far = np.sqrt(2 - 2 * cosine)
-    fields = "label {0}, size int, list int, visits boolean, id long, copies long, unit binary".format(rows.schema["label"].dataType.simpleString())
+    fields = "label {0}, size int, list int, visits boolean, id long, copies long, own int, visited array<int>, unit binary".format(rows.schema["label"].dataType.simpleString())
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coarse = quantiser.value.coarse
@@ -138,13 +136,17 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
                 to = squares(unit, coarse)
                 own = to.argmin(1)
                 beyond = (to - to[np.arange(len(to)), own][:, None]) / (2 * apart[own])
-                row, lists = np.nonzero((beyond <= far * min(1, REACH / np.sqrt(width))) | (np.arange(len(coarse)) == own[:, None]))
+                row, lists = np.nonzero((beyond <= far / 2 + 1e-9) | (np.arange(len(coarse)) == own[:, None]))
                 take = pa.array(np.concatenate([np.arange(len(unit)), row]))
                 both = np.concatenate([own, lists]).astype(np.int32)
                 binary = pa.array([u.tobytes() for u in unit], pa.binary())
                 size = pa.array([len(v) for v in batch.column("v").to_pylist()], pa.int32())
                 visits = pa.array(np.arange(len(both)) >= len(unit))
-                yield pa.record_batch([batch.column("label").take(take), size.take(take), pa.array(both), visits, batch.column("id").take(take), batch.column("copies").take(take), binary.take(take)], ["label", "size", "list", "visits", "id", "copies", "unit"])
+                ends = np.searchsorted(row, np.arange(len(unit) + 1)).astype(np.int32)
+                visited = pa.ListArray.from_arrays(pa.array(ends), pa.array(lists.astype(np.int32)))
+                columns = [batch.column("label").take(take), size.take(take), pa.array(both), visits, batch.column("id").take(take), batch.column("copies").take(take)]
+                columns += [pa.array(own.astype(np.int32)).take(take), visited.take(pa.array([*range(len(unit)), *[None] * len(row)], pa.int64())), binary.take(take)]
+                yield pa.record_batch(columns, ["label", "size", "list", "visits", "id", "copies", "own", "visited", "unit"])
 
     entries = stored(distinct.mapInArrow(assign, fields), "vector-lists")
     place = ["label", "size", "list"]
@@ -160,6 +162,11 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
         unit = np.frombuffer(b"".join(block.column("unit").to_pylist()), np.float64).reshape(-1, width)
         visits, ids, copies = (np.asarray(block.column(c).combine_chunks().to_numpy(zero_copy_only=False)) for c in ("visits", "id", "copies"))
         own = quantiser.value
+        home = np.asarray(block.column("own"))
+        back = np.zeros((len(unit), len(own.coarse)), bool)  # the lists that a listed vector visits itself
+        looked = block.column("visited").to_pylist()
+        for i in np.flatnonzero(~visits):
+            back[i, looked[i]] = True
         rest = unit - own.coarse[block.column("list")[0].as_py()]
         listed = np.flatnonzero(~visits)
         codes, error = own.encode(rest[listed])
@@ -173,12 +180,13 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
             a.append(x[near & (ids[x] != ids[y])])
             b.append(y[near & (ids[x] != ids[y])])
         a, b = (np.concatenate(x) if x else np.empty(0, np.int64) for x in (a, b))
-        linked = np.bincount(a, copies[b], len(ids)).astype(np.int64)
+        once = ~back[b, home[a]]  # found from this side only, so counted for both here
+        linked = (np.bincount(a, copies[b], len(ids)) + np.bincount(b[once], copies[a[once]], len(ids))).astype(np.int64)
         some = np.flatnonzero(linked)
         left, right = forest(ids[a], ids[b])
         return pa.table({"a": np.concatenate([ids[some], left]), "b": np.concatenate([ids[some], right]), "n": np.concatenate([linked[some], np.zeros(len(left), np.int64)])})
 
-    found = stored(spread.select(*place, "row", "column", "visits", "id", "copies", "unit").groupBy(*place, "row", "column").applyInArrow(compare, "a long, b long, n long"), "vector-links")
+    found = stored(spread.select(*place, "row", "column", "visits", "id", "copies", "own", "visited", "unit").groupBy(*place, "row", "column").applyInArrow(compare, "a long, b long, n long"), "vector-links")
     counts = found.groupBy(F.col("a").alias("first")).agg(F.sum("n").alias("n"))
     groups = components(found.select("a", "b"))
     firsts = distinct.select("label", "v", F.col("id").alias("first"), "copies").join(counts, "first", "left").join(groups.withColumnRenamed("id", "first"), "first", "left")

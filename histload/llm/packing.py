@@ -96,7 +96,8 @@ def pack(pieces: DataFrame, size: int, length: str = "length") -> DataFrame:
     empty table stays empty.
     """
     kept = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    rows = stored(pieces.select(*[F.col(f"`{c}`") for c in kept]), "pieces").withColumn("pack_row", F.monotonically_increasing_id())
+    # Numbered before they are stored: a later scan may split the files in another way.
+    rows = stored(pieces.select(*[F.col(f"`{c}`") for c in kept], F.monotonically_increasing_id().alias("pack_row")), "pieces")
     rows = rows.withColumns({"pack_part": F.shiftright("pack_row", 33), "pack_length": F.col(f"`{length}`").cast("long")})
     counts = stored(rows.groupBy("pack_part", "pack_length").agg(F.count("*").alias("n")), "piece-counts")
     histogram = {r["pack_length"]: r["n"] for r in counts.groupBy("pack_length").agg(F.sum("n").alias("n")).collect()}  # a row for each length

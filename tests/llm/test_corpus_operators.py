@@ -121,6 +121,37 @@ def test_pieces_fill_sequences_without_gaps(spark):
     assert packing.pack(packing.cut(df.limit(0), "ids", 10), 10).count() == 0
 
 
+def test_places_stay_when_files_are_split_anew(spark):
+    """As when executors are lost and fewer cores read larger splits."""
+    draw = random.Random(9)
+    df = spark.createDataFrame([(i, draw.randint(1, 10)) for i in range(4000)], "id long, length int").repartition(7)
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    packed = packing.pack(df, 10)
+    try:
+        spark.conf.set(key, "4k")
+        rows = packed.collect()
+    finally:
+        spark.conf.set(key, before)
+    taken = {(r.sequence_id, r.offset + i) for r in rows for i in range(r.length)}
+    assert len(rows) == 4000 and len(taken) == sum(r.length for r in rows) and max(at for _, at in taken) < 10
+    assert len({s for s, _ in taken}) == max(s for s, _ in taken) + 1 <= 1.02 * len(taken) / 10
+
+
+@pytest.mark.parametrize("dimensions", [64, 256])
+def test_near_vectors_in_few_directions(spark, monkeypatch, dimensions):
+    """Vectors that vary in six dimensions lie across many borders between lists."""
+    monkeypatch.setattr(near_vectors, "LIST", 60)
+    draw = np.random.default_rng(1)
+    x = np.zeros((1200, dimensions))
+    x[:, :6] = draw.normal(size=(1200, 6))
+    df = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.93).sum(1) - 1
+    got = {r.vec_id: r.n_links for r in near_vectors.near_vectors(df).collect()}
+    assert want.sum() > 500 and [got[i] for i in range(1200)] == want.tolist()
+
+
 def test_training_sequences_hold_all_tokens(spark):
     texts = ["one two three " * 900, "a short text", "", None]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
