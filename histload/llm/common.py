@@ -29,6 +29,20 @@ def tasks_for(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, longer by underscores where ``df`` has a column of that name."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def own_columns(df: DataFrame, *left_out: str) -> list:
+    """The columns of ``df`` without those ``left_out``, whatever their names hold."""
+    skipped = {c.lower() for c in left_out}
+    return [F.col(f"`{c}`") for c in df.columns if c.lower() not in skipped]
+
+
 def text_or_empty(name: str):
     return F.coalesce(F.col(name), F.lit(""))
 

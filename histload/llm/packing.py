@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from histload.llm.common import stored
+from histload.llm.common import own_columns, stored
 
 
 def cut(docs: DataFrame, ids: str, size: int) -> DataFrame:
@@ -95,10 +95,10 @@ def pack(pieces: DataFrame, size: int, length: str = "length") -> DataFrame:
     follow each other without gaps from 0. Equal rows take a place each; an
     empty table stays empty.
     """
-    kept = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
+    kept = F.struct(*own_columns(pieces, "sequence_id", "offset")).alias("pack_piece")  # apart from the names used below
     # Numbered before they are stored: a later scan may split the files in another way.
-    rows = stored(pieces.select(*[F.col(f"`{c}`") for c in kept], F.monotonically_increasing_id().alias("pack_row")), "pieces")
-    rows = rows.withColumns({"pack_part": F.shiftright("pack_row", 33), "pack_length": F.col(f"`{length}`").cast("long")})
+    rows = stored(pieces.select(kept, F.col(length).cast("long").alias("pack_length"), F.monotonically_increasing_id().alias("pack_row")), "pieces")
+    rows = rows.withColumn("pack_part", F.shiftright("pack_row", 33))
     counts = stored(rows.groupBy("pack_part", "pack_length").agg(F.count("*").alias("n")), "piece-counts")
     histogram = {r["pack_length"]: r["n"] for r in counts.groupBy("pack_length").agg(F.sum("n").alias("n")).collect()}  # a row for each length
     runs = np.array(plan(histogram, size) or [(0, 0, 0, 1, 0)], np.int64)
@@ -117,4 +117,4 @@ def pack(pieces: DataFrame, size: int, length: str = "length") -> DataFrame:
     within = Window.partitionBy("pack_part", "pack_length").orderBy("pack_row")
     ranked = rows.withColumn("pack_rank", F.row_number().over(within) - 1).join(starts, ["pack_part", "pack_length"])
     placed = ranked.withColumn("pack_place", place("pack_length", F.col("pack_start") + F.col("pack_rank")))
-    return placed.select(*[F.col(f"`{c}`") for c in kept], "pack_place.*")
+    return placed.select("pack_piece.*", "pack_place.*")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from histload.llm.common import stored
+from histload.llm.common import free_name, own_columns, stored
 
 KINDS = ["email", "ip", "card", "phone"]
 LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
@@ -162,7 +162,10 @@ def learn(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def with_patterns(docs: DataFrame, patterns: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``trusted``: those of ``patterns`` that stand before a candidate in the row's text."""
+    """Add ``trusted``: those of ``patterns`` that stand before a candidate in the row's text.
+
+    A column of that name is replaced; all others stay, whatever their names.
+    """
 
     @F.arrow_udf("array<string>")
     def before(texts: pa.Array) -> pa.Array:
@@ -171,7 +174,9 @@ def with_patterns(docs: DataFrame, patterns: DataFrame, text: str = "text") -> D
     # Equal texts have equal patterns, so rows need no key of their own.
     asked = docs.select(F.xxhash64(text).alias("text_hash"), F.explode(before(text)).alias("pattern")).distinct()
     trusted = stored(asked.join(patterns, "pattern").groupBy("text_hash").agg(F.collect_list(F.struct("pattern", "kind")).alias("trusted")), "patterns-by-text")
-    return docs.join(trusted, F.xxhash64(docs[text]) == trusted["text_hash"], "left").drop("text_hash")
+    name = free_name(docs, "text_hash")
+    kept = docs.select(own_columns(docs, "trusted"))
+    return kept.join(trusted.withColumnRenamed("text_hash", name), F.xxhash64(text) == F.col(name), "left").drop(name)
 
 
 def finder():

@@ -25,7 +25,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from histload.llm.common import binaries, mix, stored, tasks_for
+from histload.llm.common import binaries, free_name, mix, own_columns, stored, tasks_for
 
 #: Strings of so many bytes are sought, by words of so many.
 LENGTH, WORD = 50, 8
@@ -241,7 +241,8 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     Adds to each row ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed
     bytes) and ``kept`` (what is left, binary). Matches are judged on the texts
     as given and do not cross documents. Rows with the same key do not cut each
-    other; a null key neither cuts nor is cut; null texts are empty.
+    other; a null key neither cuts nor is cut; null texts are empty. The new
+    columns replace those of the same names; all others stay.
     """
     groups = GROUPS * tasks_for(docs)
     tagged = not docs.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").isEmpty()
@@ -283,7 +284,8 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_words(source, groups))  # fewer than 43 for each group
     parts = source.mapInArrow(deal, "part int, about binary, text binary")
     found = parts.groupBy("part").applyInArrow(compare, "id long, place long, mask long")
-    marks = found.groupBy(F.col("id").alias("repeat_id")).agg(F.collect_list(F.struct("place", "mask")).alias("repeat_marks"))
+    by, marked, new = (free_name(docs, name) for name in ("repeat_id", "repeat_marks", "repeat_cut"))
+    marks = found.groupBy(F.col("id").alias(by)).agg(F.collect_list(F.struct("place", "mask")).alias(marked))
 
     @F.arrow_udf("struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>")
     def cut(texts: pa.Array, marked: pa.Array) -> pa.Array:
@@ -312,9 +314,9 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["n_bytes", "n_removed", "n_spans", "kept"])
 
     added = ["n_bytes", "n_removed", "n_spans", "kept"]
-    kept = [F.col(f"`{c}`") for c in docs.columns if c not in added]
-    joined = docs.select(*kept).join(marks, docs[key] == F.col("repeat_id"), "left")
-    return joined.withColumn("repeat_cut", cut(F.col(text), "repeat_marks")).select(*kept, "repeat_cut.*")
+    kept = own_columns(docs, *added)
+    joined = docs.select(*kept).join(marks, F.col(key) == F.col(by), "left")
+    return joined.withColumn(new, cut(F.col(text), marked)).select(*kept, f"{new}.*")
 
 
 def readable():

@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, Filter, In, InputPartition, WriterCommitMessage
 
+from histload.llm.common import free_name, own_columns
+
 SCHEMA = "record_id string, record_type string, target_uri string, date string, refers_to string, payload_digest string, payload_bytes long, payload binary"
 #: Columns that are headers of a record as they stand.
 HEADERS = {"record_id": "warc-record-id", "record_type": "warc-type", "target_uri": "warc-target-uri", "date": "warc-date", "refers_to": "warc-refers-to"}
@@ -221,11 +223,13 @@ def mark_revisits(pages: DataFrame, key: str, payload: str, least: int = 1000) -
 
     Of pages with equal payloads of at least ``least`` bytes, the one with the
     largest ``key`` is the response and the others revisit it. Adds
-    ``record_type`` and ``original``, the response's key for revisits.
+    ``record_type`` and ``original``, the response's key for revisits, which
+    replace columns of these names; all others stay, whatever their names.
     """
+    by, first = free_name(pages, "revisit_digest"), free_name(pages, "first_key")
     digest = F.when(F.octet_length(payload) >= least, F.sha1(payload))
-    marked = pages.withColumn("revisit_digest", digest)
-    kept = marked.where("revisit_digest is not null").groupBy("revisit_digest").agg(F.max(key).alias("original"), F.count("*").alias("n")).where("n > 1")
-    joined = marked.join(kept.drop("n"), "revisit_digest", "left")
-    again = F.col("original").isNotNull() & (F.col(key).isNull() | (F.col(key) < F.col("original")))
-    return joined.select(*[F.col(f"`{c}`") for c in pages.columns], F.when(again, "revisit").otherwise("response").alias("record_type"), F.when(again, F.col("original")).alias("original"))
+    marked = pages.withColumn(by, digest)
+    kept = marked.where(F.col(by).isNotNull()).groupBy(by).agg(F.max(key).alias(first), F.count("*").alias("n")).where("n > 1")
+    joined = marked.join(kept.drop("n"), by, "left")
+    again = F.col(first).isNotNull() & (F.col(key).isNull() | (F.col(key) < F.col(first)))
+    return joined.select(*own_columns(pages, "record_type", "original"), F.when(again, "revisit").otherwise("response").alias("record_type"), F.when(again, F.col(first)).alias("original"))
