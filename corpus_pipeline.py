@@ -12,13 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from histload.llm import jobs, ngram_join, personal_data, quality, repeats
-from histload.llm.common import stored
+from histload.llm.common import own_columns, stored
 
 
-def with_text(docs: DataFrame, text) -> DataFrame:
-    """Replace the text, and the count of its characters where the documents have one."""
-    changed = docs.withColumn("text", text)
-    return changed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else changed
+def set_aside(docs: DataFrame) -> DataFrame:
+    """Keys and texts, and all else in one column, out of the way of the columns that a stage adds."""
+    return docs.select("doc_id", "text", F.struct(*own_columns(docs, "text")).alias("others"))
+
+
+def with_text(docs: DataFrame, changed: DataFrame, text) -> DataFrame:
+    """The columns of ``docs`` from ``changed``, with another text, and its count of characters where ``docs`` have one."""
+    new = {"text": text}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.char_length(text).cast(docs.schema["n_chars"].dataType)
+    return changed.select(*[new.get(c, F.col(f"others.`{c}`")).alias(c) for c in docs.columns])
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,19 +37,18 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group that shares 80% of its 5-word shingles. Documents without a key stay."""
     others = ngram_join.near_copies(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(others, "doc_id", "left_anti").select(own_columns(docs))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; a document that is all repeats keeps an empty text."""
-    cut = repeats.without_repeats(docs.drop("n_bytes", "n_removed", "n_spans", "kept"))
-    return with_text(cut, repeats.readable()(F.col("kept"))).select(docs.columns)
+    return with_text(docs, repeats.without_repeats(set_aside(docs)), repeats.readable()(F.col("kept")))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind in brackets."""
-    known = personal_data.with_patterns(docs, personal_data.learn(docs))
-    return with_text(known, personal_data.masked()("text", "trusted")).select(docs.columns)
+    known = personal_data.with_patterns(set_aside(docs), personal_data.learn(docs))
+    return with_text(docs, known, personal_data.masked()("text", "trusted"))
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
