@@ -12,7 +12,7 @@ from histload.functions.dates import day_bounds, loaded_on
 from histload.jobs import common
 from histload.operators import quality, reconcile
 from histload.operators import transactions as tx
-from histload.plans import incremental
+from histload.plans import delivery_log, incremental
 from histload.session import shared_dir
 from histload.sources import tables
 
@@ -129,6 +129,47 @@ def transactions_load_resume(
     return incremental.load_transactions(spark, raw, table, dates)
 
 
+def transactions_withdraw_day(spark: SparkSession, base_dir: str, day: dt.date = common.RERUN_DAY) -> DataFrame:
+    """After the full load, withdraw the faulty delivery of ``day``: its rows
+    go, and the rows that they had replaced come back."""
+    raw = common.transactions(spark, base_dir)
+    table = common.fresh_table("transactions")
+    incremental.load_transactions(spark, raw, table, common.calendar_dates(spark, base_dir))
+    return incremental.withdraw_date(spark, raw, table, day)
+
+
+def transactions_load_new_columns(spark: SparkSession, base_dir: str, since: dt.date = common.RERUN_DAY) -> DataFrame:
+    """The daily load of a source that begins to deliver closing times and
+    deletion flags on ``since``: the table gets both columns then, and rows
+    loaded before have nulls there."""
+    raw = common.transactions(spark, base_dir)
+    table = common.fresh_table("transactions")
+    dates = common.calendar_dates(spark, base_dir)
+    new = ["end_time", "delete_flag"]
+    incremental.load_transactions(spark, raw.drop(*new), table, [d for d in dates if d < since])
+    return incremental.load_transactions(spark, raw, table, dates, new_columns=new)
+
+
+def transactions_change_feed(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """Which rows each business date's run added to the fact table and took
+    out of it, kept in a table for consumers that follow it. Called again with
+    the same ``table``, it adds only the dates that came since."""
+    dates = common.calendar_dates(spark, base_dir)
+    return incremental.publish_changes(spark, common.transactions(spark, base_dir), table or common.fresh_table("changes"), dates)
+
+
+def transactions_merge_on_read(spark: SparkSession, base_dir: str, compacted: dt.date = common.TABLE_AS_OF_DAY) -> DataFrame:
+    """The fact table kept as its deliveries: runs only append, and reading
+    resolves them. Compacted after the run of ``compacted``."""
+    raw = common.transactions(spark, base_dir)
+    table = common.fresh_table("deliveries")
+    dates = common.calendar_dates(spark, base_dir)
+    delivery_log.append_runs(spark, raw, table, [d for d in dates if d <= compacted])
+    delivery_log.compact(spark, table)
+    delivery_log.append_runs(spark, raw, table, dates)
+    return delivery_log.current(spark, table)
+
+
 def daily_load_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per business date of the full load: batch rows and keys, rows
     replaced, new keys and table rows after the run."""
@@ -239,25 +280,57 @@ FROM account_txns
 """
 
 
-def _state_sql(last_day: str) -> str:
-    """The fact table after the calendar's runs through ``last_day``."""
+def _state_sql(last_day: str, source: str = "account_txns", more: str = "") -> str:
+    """The fact table after the calendar's runs through ``last_day``, with ``more`` columns."""
     return f"""
 WITH cal AS (SELECT min(business_date) AS d1 FROM load_calendar),
 runs AS (
   SELECT a.*, greatest(CAST(a.load_timestamp AS DATE), cal.d1) AS run
-  FROM account_txns a, cal
+  FROM {source} a, cal
   WHERE CAST(a.load_timestamp AS DATE) <= DATE '{last_day}'
     AND (CAST(a.load_timestamp AS DATE) <= cal.d1
          OR CAST(a.load_timestamp AS DATE) IN (SELECT business_date FROM load_calendar))),
 ranked AS (SELECT *, max(run) OVER (PARTITION BY transaction_id) AS last_run FROM runs)
 SELECT transaction_id, account_id, CAST(transaction_date AS DATE) AS transaction_date, amount,
-       transaction_type, description, CAST(start_time AS DATE) AS start_time
+       transaction_type, description, CAST(start_time AS DATE) AS start_time{more}
 FROM ranked WHERE transaction_id IS NULL OR run = last_run
 """
 
 
 INCREMENTAL_LOAD_SQL = _state_sql("2024-03-31")
 TABLE_AS_OF_SQL = _state_sql("2024-02-10")
+WITHDRAW_DAY_SQL = _state_sql(
+    "2024-03-31", "(SELECT * FROM account_txns WHERE CAST(load_timestamp AS DATE) <> DATE '2024-02-15')"
+)
+LOAD_NEW_COLUMNS_SQL = _state_sql(
+    "2024-03-31",
+    more=""",
+       CASE WHEN run >= DATE '2024-02-15' THEN end_time END AS end_time,
+       CASE WHEN run >= DATE '2024-02-15' THEN delete_flag END AS delete_flag""",
+)
+
+CHANGE_FEED_SQL = """
+WITH cal AS (SELECT min(business_date) AS d1, max(business_date) AS dn FROM load_calendar),
+runs AS (
+  SELECT greatest(CAST(load_timestamp AS DATE), d1) AS business_date, transaction_id, account_id,
+         CAST(transaction_date AS DATE) AS transaction_date, amount, transaction_type, description,
+         CAST(start_time AS DATE) AS start_time
+  FROM account_txns, cal
+  WHERE CAST(load_timestamp AS DATE) <= dn
+    AND (CAST(load_timestamp AS DATE) <= d1
+         OR CAST(load_timestamp AS DATE) IN (SELECT business_date FROM load_calendar))),
+replaced AS (SELECT transaction_id, business_date,
+                    lead(business_date) OVER (PARTITION BY transaction_id ORDER BY business_date) AS next
+             FROM (SELECT DISTINCT transaction_id, business_date FROM runs WHERE transaction_id IS NOT NULL)),
+signed AS (
+  SELECT *, 1 AS n FROM runs
+  UNION ALL
+  SELECT r.* REPLACE (p.next AS business_date), -1
+  FROM runs r JOIN replaced p USING (transaction_id, business_date) WHERE p.next IS NOT NULL)
+SELECT business_date, transaction_id, account_id, transaction_date, amount, transaction_type, description, start_time,
+       CAST(sum(n) AS BIGINT) AS change
+FROM signed GROUP BY ALL HAVING sum(n) <> 0
+"""
 
 REPLAY_DAY_SQL = f"""
 WITH loaded AS ({INCREMENTAL_LOAD_SQL}),

@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from histload.functions.dates import load_day, loaded_on, on_or_before_day
@@ -66,9 +66,9 @@ def delete_insert(target: DataFrame, batch: DataFrame, key: str = FACT_KEY) -> D
     return delete_by_key(target, batch, key).unionByName(batch.select(*target.columns))
 
 
-def runs_of(raw: DataFrame, dates: Sequence[dt.date], first_run: bool = True) -> DataFrame:
+def runs_of(raw: DataFrame, dates: Sequence[dt.date], first_run: bool = True, more: Sequence[str] = ()) -> DataFrame:
     """Projected rows tagged (column ``__run``) with the business date whose
-    run loads them.
+    run loads them. ``more`` names columns to carry besides the seven.
 
     With ``first_run``, ``dates[0]`` is a first load that takes every row
     arrived by then; each later date takes the rows that arrived on it. Rows
@@ -76,7 +76,7 @@ def runs_of(raw: DataFrame, dates: Sequence[dt.date], first_run: bool = True) ->
     left out. Run dates are a short bounded list, so they become literals."""
     dates = sorted(dates)
     if not dates:
-        return project_transactions(raw.limit(0), F.lit(None).cast("date").alias(RUN))
+        return project_transactions(raw.limit(0), *map(F.col, more), F.lit(None).cast("date").alias(RUN))
     d1, dn = dates[0], dates[-1]
     day = load_day()
     later = [d for d in dates if d > d1] if first_run else list(dates)
@@ -85,7 +85,7 @@ def runs_of(raw: DataFrame, dates: Sequence[dt.date], first_run: bool = True) ->
         cond = cond | (day <= F.lit(d1))
     src = on_or_before_day(raw, dn).where(cond)
     run = F.greatest(day, F.lit(d1)) if first_run else day
-    return project_transactions(src, run.alias(RUN))
+    return project_transactions(src, *map(F.col, more), run.alias(RUN))
 
 
 def latest_run_rows(tagged: DataFrame, key: str = FACT_KEY) -> DataFrame:
@@ -116,6 +116,30 @@ def apply_runs(target: DataFrame, tagged: DataFrame, key: str = FACT_KEY) -> Dat
     return delete_by_key(target, tagged, key).unionByName(winners)
 
 
+def table_changes(raw: DataFrame, dates: Sequence[dt.date], since: dt.date | None = None, key: str = FACT_KEY) -> DataFrame:
+    """What each date's run adds to the table and takes out of it: per
+    ``business_date`` and distinct row, the ``change`` in its number of copies.
+
+    A run's rows of a key come with it and go with the key's next run, so each
+    delivered row counts once for and once against, whatever the number of
+    dates. The runs of a key are first reduced to one row for each. With
+    ``since``, only dates after it are worked out, from their keys alone."""
+    tagged = runs_of(raw, dates)
+    if since is not None:
+        new, old = tagged.where(F.col(RUN) > since), tagged.where(F.col(RUN) <= since)
+        tagged = new.unionByName(old.join(new.select(key).distinct(), key, "left_semi"))
+    keyed = tagged.where(F.col(key).isNotNull())
+    after = F.lead(RUN).over(Window.partitionBy(key).orderBy(RUN))
+    runs = keyed.select(key, RUN).distinct().withColumn("__next", after)
+    copies = keyed.groupBy(*FACT_COLUMNS, RUN).agg(F.count(F.lit(1)).alias("__n"))
+    replaced = copies.join(runs.where(F.col("__next").isNotNull()), [key, RUN])
+    unkeyed = tagged.where(F.col(key).isNull()).groupBy(*FACT_COLUMNS, RUN).agg(F.count(F.lit(1)).alias("__n"))
+    come = copies.unionByName(unkeyed).select(F.col(RUN).alias("business_date"), *FACT_COLUMNS, "__n")
+    gone = replaced.select(F.col("__next").alias("business_date"), *FACT_COLUMNS, (-F.col("__n")).alias("__n"))
+    changes = come.unionByName(gone).groupBy("business_date", *FACT_COLUMNS).agg(F.sum("__n").alias("change"))
+    return changes.where((F.col("change") != 0) & (F.lit(True) if since is None else F.col("business_date") > since))
+
+
 def touched_partition_values(
     target: DataFrame, batch: DataFrame, key: str = FACT_KEY, part: str = FACT_PARTITION
 ) -> DataFrame:

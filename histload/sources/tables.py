@@ -336,9 +336,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def cache_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+def cache_table(spark: SparkSession, df: DataFrame, name: str, key: str | None = None) -> DataFrame:
     """Register ``df`` under ``name`` and hold it in memory until
-    :func:`release_table`. Reads by the name use the cached copy."""
+    :func:`release_table`. Reads by the name use the cached copy.
+
+    With ``key``, the copy is dealt out and sorted by it once, and joins on it
+    shuffle and sort only their other side. Meant for keys that few rows share."""
+    if key:
+        df = df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), key).sortWithinPartitions(key)
     df.createOrReplaceTempView(name)
     spark.catalog.cacheTable(name)
     spark.table(name).count()

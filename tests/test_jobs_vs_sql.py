@@ -3,7 +3,7 @@ tables and over the small copy with NULLs, repeats and repeated keys."""
 
 import pytest
 
-from histload.jobs import accounts, operations, snapshots, streams, transactions
+from histload.jobs import accounts, operations, snapshots, statements, streams, transactions
 from tests.conftest import assert_same_rows, data_dir, duck, norm_rows, rows_of
 
 CASES = {
@@ -27,6 +27,12 @@ CASES = {
         transactions.transactions_deleted_still_loaded,
         transactions.DELETED_STILL_LOADED_SQL,
     ),
+    "transactions_withdraw_day": (transactions.transactions_withdraw_day, transactions.WITHDRAW_DAY_SQL),
+    "transactions_load_new_columns": (transactions.transactions_load_new_columns, transactions.LOAD_NEW_COLUMNS_SQL),
+    "transactions_change_feed": (transactions.transactions_change_feed, transactions.CHANGE_FEED_SQL),
+    "transactions_merge_on_read": (transactions.transactions_merge_on_read, transactions.INCREMENTAL_LOAD_SQL),
+    "account_monthly_statement": (statements.account_monthly_statement, statements.MONTHLY_STATEMENT_SQL),
+    "statement_corrections": (statements.statement_corrections, statements.CORRECTIONS_SQL),
 }
 CASES.update({name: (getattr(accounts, name), sql) for name, sql in accounts.RESULT_SQL.items()})
 CASES.update({name: (getattr(snapshots, name), sql) for name, sql in snapshots.RESULT_SQL.items()})
