@@ -11,7 +11,7 @@ from histload.jobs import common
 from histload.plans.snapshot_load import SNAPSHOT_TABLE
 from histload.session import run_dir
 from histload.sources.tables import create_schema_if_absent, target_exists
-from histload.streaming import loads
+from histload.streaming import account_history, loads
 
 
 #: Files of a feed in a micro-batch, so that a backlog does not become a single one.
@@ -46,8 +46,8 @@ def transactions_stream_delete_insert(spark: SparkSession, base_dir: str, table:
 def accounts_history_stream(spark: SparkSession, base_dir: str, table: str | None = None, state_dir: str | None = None) -> DataFrame:
     """The type-2 account history kept continuously from the change feed."""
     state = state_dir or run_dir(spark, "history-stream")
-    name = table or common.fresh_table("accounts_history")
-    return loads.history_stream(spark, base_dir, f"{name}__versions", name, f"{state}/aside", state)
+    table = table or common.fresh_table("accounts_history")
+    return account_history.history_stream(spark, base_dir, table, f"{state}/aside", state, files_at_once=FILES_AT_ONCE)
 
 
 def accounts_snapshot_stream(spark: SparkSession, base_dir: str, table: str | None = None, state_dir: str | None = None) -> DataFrame:

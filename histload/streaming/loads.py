@@ -1,6 +1,5 @@
 """Continuous loads: raw ingest, arrival monitoring, delete+insert of
-complete load days, the type-2 history kept from the change feed, and the
-snapshot run once per complete extract day."""
+complete load days, and the snapshot run once per complete extract day."""
 
 from __future__ import annotations
 
@@ -8,22 +7,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from histload.functions.dates import load_day
-from histload.functions.pick import latest_per_key
-from histload.operators import quality, scd2, snapshot
+from histload.operators import quality, snapshot
 from histload.operators.transactions import FACT_COLUMNS, RUN, project_transactions
 from histload.plans import incremental, rewrites
 from histload.plans.snapshot_load import load_snapshot, read_snapshot, rebuild_snapshot
-from histload.schemas import ACCOUNT_PAYLOAD, ACCOUNTS_RAW, scd2_columns
-from histload.sources.tables import (
-    create_table_if_absent,
-    distinct_values,
-    partition_filter,
-    rewrite_partitions,
-    target_exists,
-)
+from histload.sources.tables import target_exists
 from histload.streaming.day_buffer import DayBuffer
 from histload.streaming.sources import feed_stream, run_until_caught_up
 
@@ -86,52 +76,6 @@ def delete_insert_stream(
     return spark.table(table).select(*FACT_COLUMNS)
 
 
-VERSION_COLUMNS = ACCOUNT_PAYLOAD + ["load_timestamp"]
-BUCKET = "__bucket"
-
-
-def history_stream(
-    spark: SparkSession, folder: str, versions_table: str, history_table: str, aside_path: str, state_dir: str, buckets: int = 16
-) -> DataFrame:
-    """Keep the type-2 account history from the change feed.
-
-    The stream's state is a versions table: per account and start date, the
-    row with the latest arrival (then the greatest address). Both it and the
-    history are partitioned by a hash bucket of the account, and a
-    micro-batch rewrites only the buckets of the accounts it carries: their
-    versions are merged, and their history is recomputed from the versions,
-    each ending the day before the account's next one. Merging is
-    idempotent, so a replayed micro-batch changes nothing, and arrival order
-    does not matter. Rows with a NULL account or start date are set aside
-    at ``aside_path``."""
-    vschema = T.StructType([f for f in ACCOUNTS_RAW.fields if f.name in VERSION_COLUMNS])
-    create_table_if_absent(spark, versions_table, T.StructType(vschema.fields + [T.StructField(BUCKET, T.IntegerType())]), [BUCKET])
-    hist_cols = scd2_columns()
-    empty_hist = scd2.stamp(spark.createDataFrame([], vschema).select(*ACCOUNT_PAYLOAD)).select(*hist_cols)
-    create_table_if_absent(spark, history_table, empty_hist.withColumn(BUCKET, F.lit(0)).schema, [BUCKET])
-    bucket = F.pmod(F.xxhash64("account_id"), F.lit(buckets)).cast("int")
-
-    def process(df: DataFrame, batch_id: int) -> None:
-        keyed = F.col("account_id").isNotNull() & F.col("start_date").isNotNull()
-        df.where(~keyed).write.mode("overwrite").parquet(f"{aside_path}/batch={batch_id}")
-        fresh = df.where(keyed).select(*VERSION_COLUMNS).withColumn(BUCKET, bucket)
-        touched = distinct_values(fresh, BUCKET)
-        if not touched:
-            return
-        current = spark.table(versions_table).where(partition_filter(BUCKET, touched))
-        merged = latest_per_key(
-            current.unionByName(fresh), ["account_id", "start_date"], ["load_timestamp", "address"], VERSION_COLUMNS + [BUCKET]
-        )
-        rewrite_partitions(spark, versions_table, merged, BUCKET, touched)
-        scoped = spark.table(versions_table).where(partition_filter(BUCKET, touched))
-        rebuilt = scd2.history_from_versions(scoped.select(*ACCOUNT_PAYLOAD)).select(*hist_cols).withColumn(BUCKET, bucket)
-        rewrite_partitions(spark, history_table, rebuilt, BUCKET, touched)
-
-    stream = feed_stream(spark, folder, "accounts")
-    run_until_caught_up(stream.writeStream.foreachBatch(process), f"{state_dir}/checkpoint")
-    return spark.table(history_table).select(*hist_cols)
-
-
 def snapshot_stream(
     spark: SparkSession, folder: str, table: str, state_dir: str, ended: bool = False, files_at_once: int | None = None
 ) -> DataFrame | None:

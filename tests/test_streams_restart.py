@@ -12,9 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from histload.jobs import common
-from histload.operators import scd2
 from histload.plans.snapshot_load import rebuild_snapshot
-from histload.schemas import scd2_columns
 from histload.session import unique_name
 from histload.sources.feeds import distinct_days
 from histload.streaming import loads
@@ -82,19 +80,6 @@ def test_ingest_stream_restarts_exactly_once(spark):
     assert_same_rows(rows_of(out.drop("load_day")), rows_of(raw))
 
 
-def test_history_stream_restarts_and_ignores_order(spark):
-    folder, files = deliveries("accounts", [dt.date(2024, 2, 1), dt.date(2024, 3, 1)])
-    state = tempfile.mkdtemp(prefix="stream-state-")
-    name = unique_name("hist_stream")
-    for f in reversed(files):
-        deliver(f)
-        out = loads.history_stream(spark, folder, f"{name}__v", name, os.path.join(state, "aside"), state)
-    accts = common.accounts(spark, data_dir("odd"))
-    keyed = accts.where("account_id IS NOT NULL AND start_date IS NOT NULL")
-    expected = scd2.history_from_versions(scd2.clean_versions(keyed)).select(*scd2_columns())
-    assert_same_rows(rows_of(out), rows_of(expected))
-
-
 def test_snapshot_stream_restarts(spark):
     """The second stop parts an extract day: half its rows come before, half after it."""
     folder, files = deliveries("account_extracts", [dt.date(2024, 1, 20)])
