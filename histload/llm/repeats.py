@@ -50,7 +50,9 @@ def words(text: np.ndarray) -> np.ndarray:
     """The eight bytes from each place on as one number; the last seven places have none."""
     x = text.astype(np.uint64)
     for step in (1, 2, 4):
-        x = x[:-step] | (x[step:] << np.uint64(8 * step))
+        further = x[step:] << np.uint64(8 * step)
+        further |= x[:-step]
+        x = further
     return x
 
 
@@ -66,7 +68,9 @@ def lowest(hashes: np.ndarray, width: int) -> np.ndarray:
 
 def spread(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """``first[i]``, ``first[i] + 1`` and so on, ``sizes[i]`` of them, for all i."""
-    return np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(int(sizes.sum()))
+    places = np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+    places += np.arange(len(places))
+    return places
 
 
 def tag(text: bytes, tagged: bool) -> int:
@@ -90,8 +94,13 @@ def ranks(word: np.ndarray, frequent: np.ndarray) -> np.ndarray:
 def alike(word: np.ndarray, begin: np.ndarray, kind: str | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """An order that brings equal strings together, where each lot of equal ones begins in it, and a name for each string."""
     single = mix(word)
-    triple = single[:-16] + single[8:-8] * np.uint64(3) + single[16:] * np.uint64(5)
-    names = triple[begin] + triple[begin + 24] * np.uint64(7) + single[begin + PARTS[-1]] * np.uint64(11)
+    last = single[begin + PARTS[-1]] * np.uint64(11)
+    triple = single[8:-8] * np.uint64(3)
+    triple += single[:-16]
+    single *= np.uint64(5)
+    triple += single[16:]
+    names = triple[begin] + triple[begin + 24] * np.uint64(7) + last
+    del single, triple
     order = np.argsort(names, kind=kind)
     name = names[order]
     same = name[1:] == name[:-1]
@@ -140,18 +149,16 @@ def windows(keys: np.ndarray, texts: list[bytes], groups: int, tagged: bool = Tr
     whole = np.frombuffer(b"".join(texts), np.uint8)
     if len(whole) < LENGTH:
         return
-    word = words(whole)
-    low = lowest(ranks(word, frequent), LENGTH - WORD + 1)
-    starts = np.cumsum(lengths) - lengths
-    at = spread(starts, np.maximum(lengths - LENGTH + 1, 0))
-    owner = np.repeat(np.arange(len(texts)), np.maximum(lengths - LENGTH + 1, 0))
-    if not len(at):
+    starts, strings = np.cumsum(lengths) - lengths, np.maximum(lengths - LENGTH + 1, 0)
+    if not strings.any():
         return
-    own = low[at]
-    new = np.concatenate([[True], (own[1:] != own[:-1]) | (owner[1:] != owner[:-1])])
-    run = np.flatnonzero(new)
-    since = np.arange(len(at)) - np.repeat(run, np.diff(np.append(run, len(at))))
-    first = np.flatnonzero(since % WINDOW == 0)
+    at = spread(starts, strings)
+    owner = np.repeat(np.arange(len(texts), dtype=np.int32), strings)
+    word = words(whole)
+    own = lowest(ranks(word, frequent), LENGTH - WORD + 1)[at]
+    run = np.flatnonzero(np.append(True, (own[1:] != own[:-1]) | (owner[1:] != owner[:-1])))
+    pieces = -(-np.diff(np.append(run, len(at))) // WINDOW)
+    first = np.repeat(run, pieces) + WINDOW * spread(np.zeros(len(run), np.int64), pieces)
     sizes = np.diff(np.append(first, len(at)))
     group = (mix(own[first]) % np.uint64(groups)).astype(np.int64)
     sums = np.array([tag(t, tagged) for t in texts], np.int64)
