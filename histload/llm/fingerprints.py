@@ -17,35 +17,76 @@ from pyspark.sql import functions as F
 HASHES = 64
 
 
-def phrases(text: str) -> set[str]:
-    """The phrases of ``text``; a last piece that is a phrase already adds none.
+def parse(text: str, known: set[str], at: int = 0, size: int = 1) -> tuple[int, int]:
+    """Add the phrases of ``text`` from place ``at`` on to those ``known``, and tell where the last piece begins.
 
-    A phrase without its last character is a phrase too, so the length of the
-    next one can be searched from that of the one before, up or down.
+    That piece is a phrase already, or empty, and adds none. A phrase without its
+    last character is a phrase too, so the length of the next one can be searched
+    from that of the one before (``size``), up or down.
     """
-    known: set[str] = set()
-    at, size, n = 0, 1, len(text)
+    n = len(text)
     while at < n:
-        if text[at : at + size] in known:
-            size += 1
-            while at + size <= n and text[at : at + size] in known:
+        piece = text[at : at + size]
+        if piece in known:
+            while piece in known:
                 size += 1
-            if at + size > n:
-                break
+                if at + size > n:
+                    return at, size
+                piece = text[at : at + size]
         else:
-            while size > 1 and text[at : at + size - 1] not in known:
+            size = len(piece)
+            while size > 1 and (shorter := text[at : at + size - 1]) not in known:
+                piece = shorter
                 size -= 1
-        known.add(text[at : at + size])
+        known.add(piece)
         at += size
+    return at, size
+
+
+def phrases(text: str) -> set[str]:
+    """The phrases of ``text``."""
+    known: set[str] = set()
+    parse(text, known)
     return known
 
 
+def lowest_hashes(found: set[str]) -> np.ndarray:
+    """The fingerprint of a set of phrases, in numbers."""
+    hashes = pd.util.hash_array(np.array(list(found), dtype=object), categorize=False) >> np.uint64(32)
+    return np.unique(hashes)[:HASHES]
+
+
+def written(hashes: np.ndarray) -> str:
+    return hashes.astype(">u4").tobytes().hex()
+
+
 def fingerprint(text: str) -> str:
-    found = phrases(text)
-    if not found:
-        return ""
-    hashes = np.unique(pd.util.hash_array(np.array(list(found), dtype=object), categorize=False) >> np.uint64(32))
-    return hashes[:HASHES].astype(">u4").tobytes().hex()
+    return written(lowest_hashes(phrases(text)))
+
+
+def common_beginning(a: str, b: str) -> int:
+    """How many characters two texts begin with alike."""
+    alike, most = 0, min(len(a), len(b))
+    while alike < most:
+        middle = (alike + most + 1) // 2
+        if a[alike:middle] == b[alike:middle]:
+            alike = middle
+        else:
+            most = middle - 1
+    return alike
+
+
+def fingerprints_of_both(a: str, b: str) -> tuple[str, str]:
+    """The fingerprints of two texts; what they begin with alike is parsed once."""
+    shared: set[str] = set()
+    end = parse(a[: common_beginning(a, b)], shared)
+    lowest = lowest_hashes(shared)
+    out = []
+    for text in (a, b):
+        known = shared.copy()
+        parse(text, known, *end)
+        out.append(written(np.union1d(lowest, lowest_hashes(known - shared))[:HASHES]))
+    return out[0], out[1]
 
 
 def likeness(a: str, b: str) -> float:
@@ -69,6 +110,20 @@ def fingerprints():
     return of
 
 
+def revision_fingerprints():
+    """A function from a text column and one of revised texts to the fingerprints of both, ``before`` and ``after``.
+
+    Costs less than two separate calls, the more the later a text was changed.
+    """
+
+    @F.arrow_udf("before string, after string")
+    def of(texts: pa.Array, revised: pa.Array) -> pa.Array:
+        both = [fingerprints_of_both(a.as_py() or "", b.as_py() or "") for a, b in zip(texts, revised, strict=True)]
+        return pa.StructArray.from_arrays([pa.array([pair[i] for pair in both], pa.string()) for i in (0, 1)], ["before", "after"])
+
+    return of
+
+
 def likenesses():
     """A function from two fingerprint columns to their likeness; null if either is."""
 

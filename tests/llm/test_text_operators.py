@@ -100,6 +100,8 @@ def test_phrases_equal_a_plain_parse():
                 known.add(phrase)
                 phrase = ""
         assert fingerprints.phrases(text) == known
+    for a, b in [("", ""), ("", "ab"), ("abab" * 9, "abab" * 9), ("abcabcabc and on", "abcabcabx"), ("a" * 40, "a" * 37 + "b"), ("xy", "zxy")]:
+        assert fingerprints.fingerprints_of_both(a, b) == (fingerprints.fingerprint(a), fingerprints.fingerprint(b))
     same = fingerprints.fingerprint("one text and more of it")
     assert fingerprints.likeness(same, same) == 1 and fingerprints.likeness(same, "") == 0 and fingerprints.likeness("", "") == 1
 
