@@ -3,7 +3,8 @@
 Texts and templates are normalised to words and compared by the Dice
 coefficient of their sets of word bigrams: twice the shared ones over the sum
 of both. Passages are runs of whole sentences or lines anywhere in a text, of
-about a template's size. Templates are short notices and full licence texts; one
+about a template's size; a short one must also name the same version and kind of
+licence as the template. Templates are short notices and full licence texts; one
 that shares too few bigrams with the whole text is not looked for.
 """
 
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from importlib import resources
 
 import pyarrow as pa
@@ -19,18 +21,28 @@ from pyspark.sql import functions as F
 #: Licence notices by SPDX identifier.
 TEMPLATES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'],
+    "Apache-1.1": ["Licensed under the Apache License, Version 1.1.", "Licensed under the Apache Software License, Version 1.1."],
     "MIT": ["Released under the MIT License.", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction."],
     "GPL-3.0-only": ["This work is licensed under the GNU General Public License, version 3."],
     "GPL-2.0-only": ["This work is licensed under the GNU General Public License, version 2."],
+    "GPL-1.0-only": ["This work is licensed under the GNU General Public License, version 1."],
+    "AGPL-3.0-only": ["This work is licensed under the GNU Affero General Public License, version 3."],
+    "LGPL-2.1-only": ["This work is licensed under the GNU Lesser General Public License, version 2.1."],
     "LGPL-3.0-only": ["This work is licensed under the GNU Lesser General Public License, version 3."],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "BSD-3-Clause": ["Use of this source code is governed by a BSD-style license.", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0.", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."],
+    "CC-BY-NC-SA-4.0": ["Licensed under CC BY-NC-SA 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."],
+    "CC-BY-NC-ND-4.0": ["Licensed under CC BY-NC-ND 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."],
     "CC0-1.0": ["To the extent possible under law, the author has waived all copyright and related rights to this work."],
 }
 DICE = 0.8
+#: Words that tell licences with otherwise like notices apart. Notices of up to so many bigrams must agree in them.
+TELLING = {"affero", "lesser", "library", "nc", "nd", "sa", "noncommercial", "noderivatives", "noderivs", "sharealike"}
+SHORT = 30
 SENTENCE = re.compile(r"(?<=[.;:!?])\s+")
 WORD = re.compile(r"[^\W_]+(?:\.[0-9]+)*")
 
@@ -40,6 +52,12 @@ def bigrams(text: str) -> frozenset[tuple[str, str]]:
     return frozenset(zip(words, words[1:], strict=False))
 
 
+def telling_words(pairs: Iterable[tuple[str, str]]) -> tuple[set[str], set[str]]:
+    """The words of some bigrams that name a kind of licence, and their numbers, such as versions."""
+    words = {word.removesuffix(".0") for pair in pairs for word in pair}
+    return words & TELLING, {word for word in words if word[0].isdigit()}
+
+
 def full_texts() -> dict[str, list[str]]:
     """The full licence texts that come with this package, by SPDX identifier."""
     files = resources.files("histload.llm").joinpath("licence_texts").iterdir()
@@ -59,6 +77,7 @@ class Scanner:
 
     def best_runs(self, template: frozenset, pairs: list, starts: list[int]) -> list[tuple[int, float, int, int]]:
         """For each start of a sentence or line the run that is most like ``template``: shared bigrams, coefficient, start and end."""
+        telling = telling_words(template) if len(template) <= SHORT else None
         most, found = len(template) * (2 - self.dice) / self.dice + 1e-9, []
         for k, start in enumerate(starts[:-1]):
             if template.isdisjoint(pairs[start : starts[k + 1]]):
@@ -72,7 +91,9 @@ class Scanner:
                     break
                 dice = 2 * shared / (len(seen) + len(template))
                 if dice >= self.dice and (best is None or dice > best[1]):
-                    best = shared, dice, start, end
+                    names, numbers = telling_words(seen) if telling else (None, None)
+                    if not telling or (names == telling[0] and numbers >= telling[1]):
+                        best = shared, dice, start, end
             if best:
                 found.append(best)
         return found

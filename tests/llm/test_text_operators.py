@@ -113,3 +113,24 @@ def test_quality_is_learned_from_good_and_unlabelled_texts():
     assert (model.scores(good[400:]) > 0.5).mean() > 0.95 and (model.scores(bad[100:]) < 0.5).mean() > 0.95
     untaught = quality.fit(np.empty((0, 14)), good, 0.4)
     assert np.allclose(untaught.scores(np.array([quality.describe(b"")])), 0.4)
+
+
+@pytest.mark.parametrize(
+    ("notice", "licence"),
+    [
+        ("Licensed under CC BY-ND 4.0.", "CC-BY-ND-4.0"),
+        ("This work is licensed under CC BY-NC-SA 4.0.", "CC-BY-NC-SA-4.0"),
+        ("This work is licensed under the GNU Affero General Public License, version 3.", "AGPL-3.0-only"),
+        ("This work is licensed under the GNU General Public License, version 3.0.", "GPL-3.0-only"),
+        ("This work is licensed under the GNU General Public License, version 1.", "GPL-1.0-only"),
+        ("Licensed under the Apache License, Version 1.1.", "Apache-1.1"),
+        ("Licensed under the Apache License, Version 3.0.", None),  # made up for the test: there is none
+        (licences.full_texts()["BSD-2-Clause"][0], "BSD-2-Clause"),
+        (licences.full_texts()["BSD-3-Clause"][0], "BSD-3-Clause"),
+    ],
+)
+def test_like_notices_are_told_apart(notice, licence):
+    full = licences.full_texts()
+    known = {name: [*licences.TEMPLATES.get(name, []), *full.get(name, [])] for name in licences.TEMPLATES | full}
+    found = licences.Scanner(known, licences.DICE).scan(f"Some words before.\n{notice}\nAnd some after.")
+    assert [f["licence"] for f in found] == ([licence] if licence else [])
