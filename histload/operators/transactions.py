@@ -111,9 +111,13 @@ def table_after(raw: DataFrame, dates: Sequence[dt.date], key: str = FACT_KEY) -
 
 def apply_runs(target: DataFrame, tagged: DataFrame, key: str = FACT_KEY) -> DataFrame:
     """The table after applying run-tagged batches to ``target`` in run order
-    with delete+insert. Equals applying them one by one."""
-    winners = latest_run_rows(tagged, key).select(*target.columns)
-    return delete_by_key(target, tagged, key).unionByName(winners)
+    with delete+insert. Equals applying them one by one.
+
+    The target's rows count as those of a run before all others, so one join
+    resolves them with the batches. An anti join of their keys alone would be
+    small in bytes, and adaptive execution would put all its rows in a few tasks."""
+    held = target.withColumn(RUN, F.lit("0001-01-01").cast("date"))
+    return latest_run_rows(held.unionByName(tagged.select(*held.columns)), key).select(*target.columns)
 
 
 def table_changes(raw: DataFrame, dates: Sequence[dt.date], since: dt.date | None = None, key: str = FACT_KEY) -> DataFrame:

@@ -3,6 +3,8 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from histload.operators import transactions as tx
 from histload.plans import incremental
 from histload.session import unique_name
@@ -86,3 +88,14 @@ def test_existing_table_without_log_is_loaded_incrementally(spark):
     drop_table(spark, incremental.progress_table(table))
     out = incremental.load_transactions(spark, raw, table, [D[2]])
     assert triples(out) == sorted([(9, 90, D[1]), (1, 11, D[2])], key=repr)
+
+
+def test_runs_are_resolved_with_the_table_in_one_join(spark):
+    target = fact(spark, (1, 10, D[1]), (2, 20, D[1]), (2, 20, D[1]), (None, 30, D[1]))
+    first = fact(spark, (1, 11, D[2]), (3, 31, D[2])).withColumn(tx.RUN, F.lit(D[2]))
+    second = fact(spark, (1, 12, D[3]), (1, 13, D[3]), (None, 30, D[1])).withColumn(tx.RUN, F.lit(D[3]))
+    out = tx.apply_runs(target, first.unionByName(second))
+    assert triples(out) == sorted(
+        [(1, 12, D[3]), (1, 13, D[3]), (2, 20, D[1]), (2, 20, D[1]), (3, 31, D[2]), (None, 30, D[1]), (None, 30, D[1])], key=repr)
+    # A second join, of keys alone, would put all its rows in a few tasks: they are small until they are sorted.
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
