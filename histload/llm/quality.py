@@ -22,6 +22,8 @@ from histload.llm.common import binaries
 #: At most so many positives, and as many unlabelled texts, are learned from.
 SAMPLE = 8_000
 HIDDEN = 16
+#: Texts that a Python worker copies out of a batch at a time.
+ROWS = 500
 MARKS = b".,;:'\"?!-()"
 
 
@@ -59,6 +61,11 @@ def describe(text: bytes) -> list[float]:
     ]
 
 
+def described(texts: pa.Array) -> np.ndarray:
+    """What the classifier sees of each text; only ``ROWS`` of them are copied at a time."""
+    return np.array([describe(t) for i in range(0, len(texts), ROWS) for t in binaries(texts.slice(i, ROWS))])
+
+
 @dataclass
 class Model:
     """A network with one hidden layer over standardized features."""
@@ -121,7 +128,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
 
     @F.arrow_udf("array<double>")
     def features(texts: pa.Array) -> pa.Array:
-        return pa.array([[float(x) for x in describe(t)] for t in binaries(texts)], pa.list_(pa.float64()))
+        return pa.array([*described(texts)], pa.list_(pa.float64()))
 
     def drawn(keys: DataFrame) -> np.ndarray:
         some = keys.where(F.col(key).isNotNull()).select(key).distinct().orderBy(F.xxhash64(key), key).limit(sample)
@@ -144,7 +151,7 @@ def scorer(spark, model: Model):
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        seen = np.array([describe(t) for t in binaries(texts)])
+        seen = described(texts)
         return pa.array(shared.value.scores(seen) if len(seen) else [], pa.float64())
 
     def apply(text: Column) -> Column:

@@ -2,8 +2,10 @@
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -134,3 +136,14 @@ def test_like_notices_are_told_apart(notice, licence):
     known = {name: [*licences.TEMPLATES.get(name, []), *full.get(name, [])] for name in licences.TEMPLATES | full}
     found = licences.Scanner(known, licences.DICE).scan(f"Some words before.\n{notice}\nAnd some after.")
     assert [f["licence"] for f in found] == ([licence] if licence else [])
+
+
+def test_texts_are_described_without_a_copy_of_all_of_them():
+    texts = pa.array([None, *(f"{i} some words\n" * 700 for i in range(2999))])
+    tracemalloc.start()
+    seen = quality.described(texts)
+    held = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert held < texts.nbytes / 2
+    assert (seen == [quality.describe((t or "").encode()) for t in texts.to_pylist()]).all()
+    assert not len(quality.described(texts[:0]))
