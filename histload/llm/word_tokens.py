@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -76,7 +77,7 @@ class WordTokens(dict):
             self.learn(new if len(self) + len(new) <= REMEMBERED else seen)
         return [b"".join(map(self.__getitem__, pieces)) for pieces in split]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: Iterable[str]) -> list[bytes]:
         """The tokens of each text, little-endian unsigned 32-bit numbers; a special token's own spelling becomes that token."""
         out: list[bytes] = []
         held, size = [], 0
@@ -113,6 +114,9 @@ def encoder(spark, vocabulary: str, end: int | None = None):
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
         own = word_tokens(shared.value)
-        return pa.array([ids + last for ids in own.encode([t.as_py() or "" for t in texts])], pa.binary())
+        tokens = own.encode(t.as_py() or "" for t in texts)  # one by one, so that only some texts are held twice
+        for i, ids in enumerate(tokens):
+            tokens[i] = ids + last
+        return pa.array(tokens, pa.binary())
 
     return encode

@@ -78,3 +78,22 @@ def test_long_documents_span_blocks_and_damage_is_noticed(tmp_path, monkeypatch)
     path.write_bytes(content)
     with pytest.raises((token_files.Damaged, zlib.error)):
         list(reader.read(file))
+
+
+def test_texts_are_tokenized_as_they_are_read(spark, vocabulary):
+    alive, most = set(), []
+
+    class Text(str):
+        """A text that is known to be held until it is let go."""
+
+        def __del__(self):
+            alive.discard(id(self))
+
+        def as_py(self):
+            alive.add(id(self))
+            most.append(len(alive))
+            return self
+
+    encode = word_tokens.encoder(spark, vocabulary, end=1).func
+    assert len(encode(Text("some words " * 60_000 + str(i)) for i in range(12))) == 12
+    assert max(most) < 8
