@@ -24,8 +24,13 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     come from unpivoting the table to (column, value) pairs, de-duplicated
     with map-side partial aggregation and then counted per column, which
     keeps one simple plan however many columns there are. Values are
-    compared through their text form, which is exact for every feed type."""
+    compared through their text form, which is exact for every feed type.
+
+    Rows are dealt out evenly before repeats are looked for. A task remembers
+    all that it meets, and would otherwise meet a whole split of a file."""
     fields = df.schema.fields
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = df.withColumn("__row", F.monotonically_increasing_id()).repartition(tasks, "__row").select(*[F.col(f"`{f.name}`") for f in fields])
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, f in enumerate(fields):
         c = F.col(f"`{f.name}`")
@@ -43,11 +48,11 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
         for i, f in enumerate(fields)
     ]
     base = plain.select("__rows", F.explode(F.array(*per_column)).alias("c")).select("__rows", "c.*")
-    pairs = df.select(
+    pairs = dealt.select(
         F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.col(f"`{f.name}`").cast("string").alias("v")) for i, f in enumerate(fields)]))
     ).select("col.*")
     distinct = pairs.where(F.col("v").isNotNull()).distinct().groupBy("i").agg(F.count(F.lit(1)).alias("__d"))
-    dup = df.distinct().agg(F.count(F.lit(1)).alias("__distinct")).withColumn("__k", F.lit(1))
+    dup = dealt.distinct().agg(F.count(F.lit(1)).alias("__distinct")).withColumn("__k", F.lit(1))
     out = base.join(distinct, "i", "left").withColumn("__k", F.lit(1)).join(dup, "__k")
     return out.orderBy("i").select(
         F.lit(table_name).alias("table_name"),

@@ -4,6 +4,7 @@ cartesian product or a row-at-a-time Python function."""
 import pytest
 
 from histload.jobs import accounts, snapshots, transactions
+from histload.operators import quality
 from tests.conftest import data_dir
 
 
@@ -54,3 +55,8 @@ def test_no_cartesian_product_or_python_rows(spark, job):
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_feed_profile_deals_rows_out_before_it_looks_for_repeats(spark):
+    plan = plan_of(quality.column_profile(spark.range(0, 100, 1, 1), "numbers"))
+    assert plan.count("REPARTITION_BY_NUM") == 2  # for repeated values and for repeated rows
