@@ -36,7 +36,7 @@ class Model:
     """What the ids of a block so far say about the next ones, for all lanes."""
 
     def __init__(self, ids: int, lanes: int):
-        self.counts = np.ones(ids, np.int64)
+        self.counts = np.ones(ids, np.int32)
         self.below = np.zeros(ids + 1, np.int32)
         self.after = [np.zeros(ids, np.int32), np.zeros(1 << PAIRS, np.int32)]
         self.trust = [np.zeros(ids, np.uint8), np.zeros(1 << PAIRS, np.uint8)]
@@ -45,7 +45,7 @@ class Model:
 
     def predict(self, lanes: int) -> None:
         """The distribution of the next id of the first ``lanes`` lanes."""
-        self.below[1:] = np.cumsum(self.counts)
+        np.cumsum(self.counts, out=self.below[1:])
         self.total = int(self.below[-1])
         one, two = self.last[:, :lanes]
         self.at = [one, (one * 0x9E3779B1 + two * 0x85EBCA6B >> 7) & ((1 << PAIRS) - 1)]
@@ -61,17 +61,24 @@ class Model:
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First part and number of parts of ``ids``: those of the highest order that predicts them."""
-        start = self.below[ids] * self.rest // self.total
-        size = self.below[ids + 1] * self.rest // self.total - start
         self.second_held, self.first_held = ids == self.second, ids == self.first
-        start = np.where(self.second_held, 0, np.where(self.first_held, self.of_second, self.guessed + start))
-        return start, np.where(self.second_held, self.of_second, np.where(self.first_held, self.of_first, size))
+        start = np.where(self.second_held, 0, self.of_second)
+        size = np.where(self.second_held, self.of_second, self.of_first)
+        rare = np.flatnonzero(~(self.second_held | self.first_held))
+        few, rest = ids[rare], self.rest[rare]
+        below = self.below[few] * rest // self.total
+        start[rare] = self.guessed[rare] + below
+        size[rare] = self.below[few + 1] * rest // self.total - below
+        return start, size
 
     def find(self, part: np.ndarray) -> np.ndarray:
         """The ids that hold the given parts."""
-        share = ((np.maximum(part - self.guessed, 0) + 1) * self.total - 1) // self.rest
-        found = np.searchsorted(self.below, share.astype(np.int32), side="right") - 1
-        return np.where(part < self.of_second, self.second, np.where(part < self.guessed, self.first, found))
+        ids = np.where(part < self.of_second, self.second, self.first).astype(np.int64)
+        rare = np.flatnonzero(part >= self.guessed)
+        share = ((part[rare] - self.guessed[rare] + 1) * self.total - 1) // self.rest[rare]
+        order = np.argsort(share)  # neighbours are found faster one after the other
+        ids[rare[order]] = np.searchsorted(self.below, share[order].astype(np.int32), side="right") - 1
+        return ids
 
     def learn(self, ids: np.ndarray) -> None:
         hit = np.where(self.second_held, 1, np.where(self.first_held, 0, 2))
@@ -80,7 +87,7 @@ class Model:
         for after, trust, at, known, (guess, held) in zip(self.after, self.trust, self.at, self.known, guesses, strict=True):
             after[at] = np.where(held | (known > 1), guess, ids)
             trust[at] = np.where(held, MORE[known], LESS[known])
-        np.add.at(self.counts, ids, SIGHTING)
+        np.add.at(self.counts, ids, np.int32(SIGHTING))
         self.total += SIGHTING * len(ids)
         while self.total > 1 << COUNTS:
             self.counts += 1

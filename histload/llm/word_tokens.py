@@ -12,9 +12,11 @@ import json
 import unicodedata
 from collections.abc import Iterable
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import functions as F
@@ -27,7 +29,7 @@ CUTS = regex.compile(r"('(?:[stmd]|re|ve|ll)|\p{N}|[^\s\p{L}\p{N}]+)")
 SPACES = regex.compile(r"[^\S\n]")
 WORD_END = "</w>"
 #: Pieces of text that a Python worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 #: Characters of text that are cut up at a time.
 AT_ONCE = 2_000_000
 
@@ -51,31 +53,41 @@ class WordTokens(dict):
         self.line_break = ranks[b"\n "]
         self.size = max([*ranks.values(), *self.special.values()]) + 1
 
-    def learn(self, pieces: set[str]) -> None:
-        """Work out the tokens of pieces of text without spaces, all in one go with a line break between them."""
-        if len(self) + len(pieces) > REMEMBERED:
-            self.clear()
-        held = list(pieces)
-        spaced = " ".join(CUTS.split(SPACES.sub(" ", "\n".join(held))))
+    def work_out(self, pieces: list[str]) -> list[bytes]:
+        """The tokens of pieces of text without spaces, all in one go with a line break between them."""
+        spaced = " ".join(CUTS.split(SPACES.sub(" ", "\n".join(pieces))))
         ids = self.ranks.encode_to_numpy(" " + spaced.replace("\n", " \n ") + " \n ", disallowed_special=()).astype("<u4")
         ends = np.flatnonzero(ids == self.line_break).tolist()
         tokens = ids.tobytes()
-        start = 0
-        for piece, end in zip(held, ends, strict=True):
-            self[piece] = tokens[4 * start : 4 * end]
-            start = end + 1
+        return [tokens[4 * i : 4 * j] for i, j in zip([0, *(end + 1 for end in ends)], ends)]
 
     def plain(self, texts: list[str]) -> list[bytes]:
-        split = []
+        """The tokens of texts without special ones. Each different piece is looked up once, and remembered if it repeats."""
+        lowered = []
         for text in texts:
             if not text.isascii():
                 text = unicodedata.normalize("NFC", text).replace("Σ", "σ")  # whatever its place in the word
-            split.append(text.lower().replace("\n", " ").split(" "))
-        seen = set().union(*split)
-        new = seen - self.keys()
+            lowered.append(text.lower().replace("\n", " "))
+        split = pc.split_pattern(pa.array(lowered, pa.large_string()), " ")
+        coded = split.flatten().dictionary_encode()
+        seen = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        tokens = list(map(self.get, seen))
+        new = [i for i, known in enumerate(tokens) if known is None]
+        which = coded.indices.to_numpy()
         if new:
-            self.learn(new if len(self) + len(new) <= REMEMBERED else seen)
-        return [b"".join(map(self.__getitem__, pieces)) for pieces in split]
+            if len(self) + len(new) > REMEMBERED:
+                self.clear()
+            repeats = (np.bincount(which, minlength=len(seen)) > 1).tolist()
+            for i, ids in zip(new, self.work_out([seen[i] for i in new]), strict=True):
+                tokens[i] = ids
+                if repeats[i]:
+                    self[seen[i]] = ids
+        known = np.frombuffer(b"".join(tokens), "<u4")
+        lengths = np.fromiter(map(len, tokens), np.int64, len(tokens)) // 4
+        sizes = lengths[which]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        ids = known[np.repeat((np.cumsum(lengths) - lengths)[which] - ends[:-1], sizes) + np.arange(ends[-1])]
+        return [ids[i:j].tobytes() for i, j in pairwise(ends[split.offsets.to_numpy()].tolist())]
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """The tokens of each text, little-endian unsigned 32-bit numbers; a special token's own spelling becomes that token."""

@@ -97,3 +97,19 @@ def test_texts_are_tokenized_as_they_are_read(spark, vocabulary):
     encode = word_tokens.encoder(spark, vocabulary, end=1).func
     assert len(encode(Text("some words " * 60_000 + str(i)) for i in range(12))) == 12
     assert max(most) < 8
+
+
+def test_a_word_that_repeats_is_looked_up_once(vocabulary):
+    looked_up = []
+
+    class Counted(word_tokens.WordTokens):
+        def __getitem__(self, piece):
+            looked_up.append(piece)
+            return super().__getitem__(piece)
+
+        def get(self, piece):
+            looked_up.append(piece)
+            return super().get(piece)
+
+    assert len(Counted(vocabulary).encode(["again and again"] * 50)) == 50
+    assert sorted(looked_up) == ["again", "and"]
