@@ -16,18 +16,12 @@ from __future__ import annotations
 import math
 from itertools import permutations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from histload.llm.bloom import SLOTS, bits_of, in_both, places, slots_for
 from histload.llm.common import stored, text_or_empty
 
-#: Slots for each text, and all of them at most (64 MB of bits). In larger tables slots are shared more
-#: often, so more texts without a copy are shuffled; results stay the same.
-ROOM, SLOTS = 16, 1 << 29
-#: Bits in a piece of the merged filter, as Spark's bitmap functions make them.
-PIECE = 1 << 15
 WHITE = r"[\x20\x09-\x0D]+"
 
 
@@ -43,30 +37,11 @@ def web_filters(text: str = "text") -> dict[str, Column]:
     }
 
 
-def repeated_slots(hashes: DataFrame, slots: int) -> np.ndarray:
-    """A bit for each slot of the counting Bloom filter over the column ``hash``: whether more than one text fell into it."""
-    both = F.explode(F.array(*[F.shiftrightunsigned("hash", by).bitwiseAND(slots - 1) for by in (0, 32)]))
-    counts = hashes.select(both.alias("slot")).groupBy("slot").agg(F.count("*").alias("n")).where("n > 1")
-    position = F.col("slot").bitwiseAND(PIECE - 1)
-    pieces = counts.groupBy(F.shiftright("slot", 15).alias("piece")).agg(F.bitmap_construct_agg(position).alias("bits"))
-    out = np.zeros(-(-slots // PIECE) * PIECE // 8, np.uint8)
-    for r in pieces.toLocalIterator():  # SLOTS bits at most
-        out[r["piece"] * PIECE // 8 :][: len(r["bits"])] = np.frombuffer(r["bits"], np.uint8)
-    return out
-
-
 def maybe_repeated(hashes: DataFrame):
     """A function from a column of text hashes, as in ``hashes``, to whether the text may occur more than once."""
-    slots = min(1 << max(ROOM * hashes.count() - 1, 1).bit_length(), SLOTS)
-    shared = hashes.sparkSession.sparkContext.broadcast(repeated_slots(hashes, slots))
-
-    @F.arrow_udf("boolean")
-    def maybe(column: pa.Array) -> pa.Array:
-        bits, h = shared.value, np.asarray(column).view(np.uint64)
-        places = [(h >> np.uint64(by) & np.uint64(slots - 1)).astype(np.int64) for by in (0, 32)]
-        return pa.array(np.logical_and(*[bits[at >> 3] >> (at & 7) & 1 for at in places]))
-
-    return maybe
+    slots = slots_for(hashes, SLOTS)
+    counts = hashes.select(places("hash", slots).alias("slot")).groupBy("slot").agg(F.count("*").alias("n"))
+    return F.arrow_udf(in_both(hashes.sparkSession, bits_of(counts.where("n > 1"), slots), slots), "boolean")
 
 
 def first_keys(docs: DataFrame, key: str, text: str, maybe) -> DataFrame:

@@ -5,8 +5,8 @@ all shingles, within a prefix of each that grows by one with k. The order puts
 the shingles of frequent passages last, so prefixes hold rare ones. A rare
 shingle is indexed alone. Where a shingle stays frequent within the prefixes,
 k = 2 is used: documents meet only by a pair of such shingles. Every pair of
-documents that meets is verified on the full sets, except where both are
-already known to be in one group.
+documents that meets and whose sketches are close enough is verified on the
+full sets, except where both are already known to be in one group.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from histload.llm.bloom import maybe_among
 from histload.llm.common import binaries, shingle_sets, stored
 from histload.llm.components import components
 
@@ -61,8 +62,28 @@ def frequent_shingles(docs: DataFrame, text: str, words: int) -> np.ndarray:
     return top["shingle"].to_numpy(np.int64).view(np.uint64)
 
 
+def sketch(s: np.ndarray) -> bytes:
+    """Two to four bits for each shingle of a set, and 64 at least: whether the number of shingles that fall into a bit is odd.
+
+    A shingle that only one of two sets has changes one bit, so sketches differ in at most as many bits as sets in shingles.
+    """
+    bits = 1 << max(2 * len(s) - 1, 63).bit_length()
+    odd = np.bincount((s & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def least_apart(x: bytes, y: bytes) -> int:
+    """The least number of shingles that only one of two sets has, by their sketches. The longer one is folded to the other's length."""
+    short, long = sorted((x, y), key=len)
+    folded, size = int.from_bytes(long, "little"), len(long)
+    while size > len(short):
+        size //= 2
+        folded = folded >> 8 * size ^ folded & (1 << 8 * size) - 1
+    return (folded ^ int.from_bytes(short, "little")).bit_count()
+
+
 def describe(docs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
-    """Per row: ``id``, the size ``n`` of its set, the set's ``digest``, its ``prefix`` for k = 2
+    """Per row: ``id``, the size ``n`` of its set, the set's ``digest`` and ``sketch``, its ``prefix`` for k = 2
     and the last place in the order up to which the prefix holds all of the set (``reach``)."""
     last = frequent_shingles(docs, text, words)
     order = np.argsort(last)
@@ -86,13 +107,14 @@ def describe(docs: DataFrame, key: str, text: str, words: int, percent: int) ->
                     batch.column(0).cast(pa.int64()),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
+                    pa.array([sketch(s) for s in sets], pa.binary()),
                     pa.array(prefixes, pa.list_(pa.int64())),
                     pa.array([p[-1] if len(p) < len(s) else 2**63 - 1 for p, s in zip(prefixes, sets, strict=True)], pa.int64()),
                 ],
-                ["id", "n", "digest", "prefix", "reach"],
+                ["id", "n", "digest", "sketch", "prefix", "reach"],
             )
 
-    return docs.select(key, text).mapInArrow(describe_batches, "id long, n long, digest binary, prefix array<long>, reach long")
+    return docs.select(key, text).mapInArrow(describe_batches, "id long, n long, digest binary, sketch binary, prefix array<long>, reach long")
 
 
 def possible(common: str, percent: int):
@@ -149,41 +171,47 @@ def met_by_combinations(frequent: DataFrame, percent: int) -> DataFrame:
 
 
 def likely(pairs: DataFrame, described: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` that their prefixes do not rule out.
-
-    As far as both prefixes reach in the order, what one holds and the other
-    does not is missing there for good, and similar sets miss few shingles.
-    """
+    """The pairs ``a``, ``b`` that their sketches do not rule out."""
 
     @F.arrow_udf("boolean")
     def open_(x: pa.Array, y: pa.Array, sizes: pa.Array, others: pa.Array) -> pa.Array:
         found = []
-        flat_x, flat_y = (np.asarray(v.flatten()) for v in (x, y))
-        ends_x, ends_y = (np.cumsum(np.asarray(v.value_lengths())).tolist() for v in (x, y))
-        i = j = 0
-        for p, q, n, m in zip(ends_x, ends_y, sizes.to_pylist(), others.to_pylist(), strict=True):
-            own, other = flat_x[i:p], flat_y[j:q]
-            i, j = p, q
-            reach = min(own[-1] if len(own) < n else 2**63 - 1, other[-1] if len(other) < m else 2**63 - 1)
+        for p, q, n, m in zip(binaries(x), binaries(y), sizes.to_pylist(), others.to_pylist(), strict=True):
             needed = -(-percent * (n + m) // (100 + percent))
-            common = _common(own, other)
-            found.append(int((own <= reach).sum()) - common <= n - needed and int((other <= reach).sum()) - common <= m - needed)
+            found.append(least_apart(p, q) <= n + m - 2 * needed)
         return pa.array(found, pa.bool_())
 
-    side = lambda name, prefix, n: described.select(F.col("id").alias(name), F.col("prefix").alias(prefix), F.col("n").alias(n))
+    side = lambda name, sketched, n: described.select(F.col("id").alias(name), F.col("sketch").alias(sketched), F.col("n").alias(n))
     joined = pairs.join(side("a", "x", "n"), "a").join(side("b", "y", "m"), "b")
     return joined.where(open_("x", "y", "n", "m")).select("a", "b")
 
 
+def full_sets(docs: DataFrame, key: str, text: str, words: int, ids: DataFrame) -> DataFrame:
+    """The ``id`` and ``shingles`` of the rows that have one of ``ids``, and of a few others.
+
+    Texts stay where they are read: a Bloom filter tells which are wanted.
+    """
+    maybe = maybe_among(ids)
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batch.filter(maybe(batch.column(2))) for batch in batches):
+            found = [s.tobytes() for s in shingle_sets(binaries(batch.column(1)), words, LOT)]
+            yield pa.record_batch([batch.column(0), pa.array(found, pa.binary())], ["id", "shingles"])
+
+    id_ = F.col(key).cast("long")
+    return docs.where(id_.isNotNull()).select(id_.alias("id"), F.col(text).alias("text"), F.xxhash64(id_).alias("hash")).mapInArrow(sets, "id long, shingles binary")
+
+
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose ``sets`` share ``percent`` of their union."""
 
     @F.arrow_udf("boolean")
     def near(left: pa.Array, right: pa.Array) -> pa.Array:
         found = []
-        for x, y in zip(binaries(left), binaries(right), strict=True):
-            common = _common(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64))
-            found.append(100 * common >= percent * ((len(x) + len(y)) // 8 - common))
+        for i in range(0, len(left), ROWS):
+            for x, y in zip(binaries(left.slice(i, ROWS)), binaries(right.slice(i, ROWS)), strict=True):
+                common = _common(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64))
+                found.append(100 * common >= percent * ((len(x) + len(y)) // 8 - common))
         return pa.array(found, pa.bool_())
 
     side = lambda name, shingles: sets.select(F.col("id").alias(name), F.col("shingles").alias(shingles))
@@ -219,16 +247,11 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
 
     near = lambda a, b: f"least({a}, {b}) * 100 >= greatest({a}, {b}) * {percent}"
 
-    @F.arrow_udf("binary")
-    def shingles(texts: pa.Array) -> pa.Array:
-        return pa.array([s.tobytes() for s in shingle_sets(binaries(texts), words)], pa.binary())
-
     def verified(met: DataFrame) -> DataFrame:
         """The links among pairs that met; full sets are made only for documents that may have one."""
         pairs = stored(likely(met.distinct(), described, percent), "near-pairs")
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        source = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).join(wanted, "id", "left_semi")
-        return stored(linked(pairs, stored(source.select("id", shingles("text").alias("shingles")), "shingle-sets"), percent), "near-links")
+        return stored(linked(pairs, stored(full_sets(docs, key, text, words, wanted), "shingle-sets"), percent), "near-links")
 
     # First against a few others, which joins most of a large group without comparing all its pairs.
     centres = [F.min(F.struct(F.xxhash64("id", F.lit(i)).alias("draw"), "id", "n")) for i in range(CENTRES)]

@@ -52,6 +52,26 @@ def test_near_copies_equal_brute_force(spark, monkeypatch, frequent):
     assert ngram_join.near_copies(df.limit(0)).count() == 0
 
 
+def test_sketches_rule_out_only_sets_that_are_apart():
+    draw = np.random.default_rng(9)
+    pool = draw.integers(0, 2**64, 5000, np.uint64)
+    for n in (1, 30, 70, 300, 2000):
+        for changed in (0, 1, n // 10, n // 3, n):
+            x, y = pool[:n], pool[changed : n + changed + changed % 7]
+            apart = len(np.setxor1d(x, y))
+            least = ngram_join.least_apart(ngram_join.sketch(x), ngram_join.sketch(y))
+            assert least <= apart and least >= 0.4 * apart - 2
+
+
+def test_full_sets_are_made_where_texts_are_read(spark, tmp_path):
+    spark.createDataFrame([(i, f"a b c d e f {i}") for i in range(300)] + [(None, "a b")], "doc_id int, text string").write.parquet(f"{tmp_path}/docs")
+    found = ngram_join.full_sets(spark.read.parquet(f"{tmp_path}/docs"), "doc_id", "text", 5, spark.range(0, 300, 30))
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    sets = {r.id: len(r.shingles) // 8 for r in found.collect()}
+    assert {i: sets[i] for i in range(0, 300, 30)} == dict.fromkeys(range(0, 300, 30), 3)
+    assert len(sets) < 60
+
+
 @pytest.mark.parametrize("frequent", [repeats.FREQUENT, 0])
 def test_repeats_equal_brute_force(spark, monkeypatch, frequent):
     monkeypatch.setattr(repeats, "FREQUENT", frequent)
