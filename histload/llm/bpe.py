@@ -32,7 +32,7 @@ import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from histload.llm.common import binaries
+from histload.llm.common import binaries, column_of, texts_of
 
 #: How byte-level tokenizers of this family cut a text into words.
 WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -254,7 +254,7 @@ def encoder(spark, vocabulary: str):
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
         own = codec(shared.value)
-        return pa.array([own.encode(t or "") for t in texts.to_pylist()], pa.binary())
+        return column_of((own.encode(t or "") for t in texts_of(texts)), pa.binary())
 
     def apply(text: Column) -> Column:
         return encode(text)
@@ -285,7 +285,7 @@ def ranks_encoder(spark, ranks: str, special: dict[str, int]):
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
         own = ranks_codec(shared.value, tuple(special.items()))
-        return pa.array([own.encode_to_numpy(t or "", allowed_special="all").astype("<u4").tobytes() for t in texts.to_pylist()], pa.binary())
+        return column_of((own.encode_to_numpy(t or "", allowed_special="all").astype("<u4").tobytes() for t in texts_of(texts)), pa.binary())
 
     def apply(text: Column) -> Column:
         return encode(text)

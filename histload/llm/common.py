@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -110,6 +110,27 @@ def _shingle_sets(texts: list[bytes], words: int) -> list[np.ndarray]:
     return sets
 
 
+def texts_of(column: pa.Array) -> Iterator[str | None]:
+    """The texts of a column one by one, so that the others are held once."""
+    return (x.as_py() for x in column)
+
+
+def bytes_of(column: pa.Array) -> Iterator[bytes]:
+    """A text or binary column as bytes, one by one, nulls as empty."""
+    return (b"" if (held := x.as_buffer()) is None else held.to_pybytes() for x in column)
+
+
+def column_of(values: Iterable[bytes | None], kind: pa.DataType) -> pa.Array:
+    """A column of type ``kind`` (text or binary) from values in bytes, which are not held besides it."""
+    whole, ends, there = bytearray(), [0], []
+    for value in values:
+        whole += value or b""
+        ends.append(len(whole))
+        there.append(value is not None)
+    valid = None if all(there) else pa.array(there).buffers()[1]
+    return pa.Array.from_buffers(kind, len(there), [valid, pa.array(ends, pa.int32()).buffers()[1], pa.py_buffer(whole)])
+
+
 def binaries(column: pa.Array) -> list[bytes]:
     """A text or binary column as bytes, nulls as empty."""
     kind = pa.large_binary() if pa.types.is_large_string(column.type) or pa.types.is_large_binary(column.type) else pa.binary()

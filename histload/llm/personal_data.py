@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from histload.llm.common import free_name, own_columns, stored
+from histload.llm.common import column_of, free_name, own_columns, stored, texts_of
 
 KINDS = ["email", "ip", "card", "phone"]
 LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
@@ -134,7 +134,7 @@ def learn(docs: DataFrame, text: str = "text") -> DataFrame:
     @F.arrow_udf("array<struct<pattern:string,identifier:string,kind:int>>")
     def contexts(texts: pa.Array) -> pa.Array:
         rows = []
-        for t in texts.to_pylist():
+        for t in texts_of(texts):
             known = formed(t or "")
             seen = [*known, *((a, None, b) for a, b in unformed(t or "", known))]
             rows.append([{"pattern": p, "identifier": t[a:b], "kind": k} for a, k, b in seen if (p := pattern(t, a))])
@@ -169,7 +169,7 @@ def with_patterns(docs: DataFrame, patterns: DataFrame, text: str = "text") -> D
 
     @F.arrow_udf("array<string>")
     def before(texts: pa.Array) -> pa.Array:
-        return pa.array([sorted({p for a, _ in unformed(t, formed(t)) if (p := pattern(t, a))}) if t else [] for t in texts.to_pylist()], pa.list_(pa.string()))
+        return pa.array([sorted({p for a, _ in unformed(t, formed(t)) if (p := pattern(t, a))}) if t else [] for t in texts_of(texts)], pa.list_(pa.string()))
 
     # Equal texts have equal patterns, so rows need no key of their own.
     asked = docs.select(F.xxhash64(text).alias("text_hash"), F.explode(before(text)).alias("pattern")).distinct()
@@ -190,7 +190,7 @@ def finder():
     @F.arrow_udf("array<struct<kind:string,start:int,end:int,learned:boolean>>")
     def find(texts: pa.Array, patterns: pa.Array) -> pa.Array:
         rows = []
-        for t, own in zip(texts.to_pylist(), patterns.to_pylist(), strict=True):
+        for t, own in zip(texts_of(texts), patterns.to_pylist(), strict=True):
             trusted = {p["pattern"]: p["kind"] for p in own or []}
             found = [(a, k, b, False) for a, k, b in formed(t or "")]
             if trusted and t:
@@ -205,19 +205,21 @@ def finder():
 def masked():
     """A function from a text and its trusted patterns to the text with its personal data replaced by their kinds in brackets."""
 
+    def without(t: str | None, own: list[dict] | None) -> bytes | None:
+        if t is None:
+            return None
+        trusted = {p["pattern"]: p["kind"] for p in own or []}
+        known = formed(t)
+        more = [(a, trusted[p], b) for a, b in unformed(t, known) if (p := pattern(t, a)) in trusted] if trusted and t else []
+        out, past = [], 0
+        for a, k, b in sorted([*known, *more]):
+            if a >= past:
+                out += [t[past:a], f"[{KINDS[k]}]"]
+            past = max(past, b)
+        return "".join([*out, t[past:]]).encode()
+
     @F.arrow_udf("string")
     def mask(texts: pa.Array, patterns: pa.Array) -> pa.Array:
-        rows = []
-        for t, own in zip(texts.to_pylist(), patterns.to_pylist(), strict=True):
-            trusted = {p["pattern"]: p["kind"] for p in own or []}
-            known = formed(t or "")
-            more = [(a, trusted[p], b) for a, b in unformed(t, known) if (p := pattern(t, a)) in trusted] if trusted and t else []
-            out, past = [], 0
-            for a, k, b in sorted([*known, *more]):
-                if a >= past:
-                    out += [t[past:a], f"[{KINDS[k]}]"]
-                past = max(past, b)
-            rows.append("".join([*out, t[past:]]) if out else t)
-        return pa.array(rows, pa.string())
+        return column_of(map(without, texts_of(texts), patterns.to_pylist()), pa.string())
 
     return mask

@@ -25,7 +25,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from histload.llm.common import binaries, free_name, mix, own_columns, stored, tasks_for
+from histload.llm.common import bytes_of, column_of, free_name, mix, own_columns, stored, tasks_for
 
 #: Strings of so many bytes are sought, by words of so many.
 LENGTH, WORD = 50, 8
@@ -223,7 +223,7 @@ def frequent_words(source: DataFrame, groups: int) -> np.ndarray:
 
         blocks, size, at = [], 0, 0  # at: where the next block begins
         for batch in batches:
-            for t in binaries(batch.column(1)):
+            for t in bytes_of(batch.column(1)):
                 while at < len(t):
                     blocks.append(t[at : at + BLOCK])
                     size += len(blocks[-1])
@@ -261,7 +261,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
         keys, texts, size = [], [], 0
         for batch in batches:
-            for k, t in zip(batch.column(0).to_pylist(), binaries(batch.column(1)), strict=True):
+            for k, t in zip(batch.column(0).to_pylist(), bytes_of(batch.column(1)), strict=True):
                 if len(t) >= LENGTH:
                     keys.append(k)
                     texts.append(t)
@@ -299,8 +299,9 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         flat = marked.flatten()
         places, masks = (np.asarray(flat.field(i)) for i in (0, 1))
         ends = np.cumsum(np.asarray(marked.value_lengths().fill_null(0)))
-        rows = []
-        for t, end, start in zip(binaries(texts), ends.tolist(), [0, *ends[:-1].tolist()], strict=True):
+        counts = []
+
+        def left(t: bytes, start: int, end: int) -> bytes:
             removed = np.zeros(0, bool)
             if end > start:
                 own = places[start:end] >> 32 == tag(t, tagged)
@@ -314,11 +315,12 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                 np.add.at(edges, at + LENGTH, -1)
                 removed = np.cumsum(edges[:-1]) > 0
             n = int(removed.sum())
-            kept = np.frombuffer(t, np.uint8)[~removed].tobytes() if n else t
-            rows.append((len(t), n, int(removed[:1].sum() + (removed[1:] & ~removed[:-1]).sum()), kept))
-        columns = list(zip(*rows, strict=True)) if rows else [[], [], [], []]
-        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-        return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["n_bytes", "n_removed", "n_spans", "kept"])
+            counts.append((len(t), n, int(removed[:1].sum() + (removed[1:] & ~removed[:-1]).sum())))
+            return np.frombuffer(t, np.uint8)[~removed].tobytes() if n else t
+
+        kept = column_of(map(left, bytes_of(texts), [0, *ends[:-1].tolist()], ends.tolist()), pa.binary())
+        numbers = np.array(counts, np.int64).reshape(-1, 3)
+        return pa.StructArray.from_arrays([*(pa.array(numbers[:, i]) for i in range(3)), kept], ["n_bytes", "n_removed", "n_spans", "kept"])
 
     added = ["n_bytes", "n_removed", "n_spans", "kept"]
     kept = own_columns(docs, *added)
@@ -331,6 +333,6 @@ def readable():
 
     @F.arrow_udf("string")
     def read(kept: pa.Array) -> pa.Array:
-        return pa.array([k.decode("utf-8", "ignore") for k in binaries(kept)], pa.string())
+        return column_of((k.decode("utf-8", "ignore").encode() for k in bytes_of(kept)), pa.string())
 
     return read

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from histload.llm import bpe, fingerprints, licences, personal_data, quality
+from histload.llm import bpe, fingerprints, licences, personal_data, quality, repeats
+from histload.llm.common import bytes_of, column_of
 
 ODD = ["", " ", "  a", "a  b", "x\n \n y", "a" * 3000, "don't you'll 12ab", "<|endoftext|> hi", "日本語 😀", " " * 300 + "x", "\x1c \x85 b\xa0c"]
 
@@ -147,3 +148,23 @@ def test_texts_are_described_without_a_copy_of_all_of_them():
     assert held < texts.nbytes / 2
     assert (seen == [quality.describe((t or "").encode()) for t in texts.to_pylist()]).all()
     assert not len(quality.described(texts[:0]))
+
+
+def test_columns_from_bytes_equal_those_from_lists():
+    for values in ([], [None], ["a", None, "", "日本語 😀"], ["a", "b"]):
+        coded = [None if v is None else v.encode() for v in values]
+        for kind, want in ((pa.string(), values), (pa.binary(), coded)):
+            made = column_of(coded, kind)
+            made.validate(full=True)
+            assert made.equals(pa.array(want, kind))
+            assert list(bytes_of(made)) == [v or b"" for v in coded]
+
+
+def test_what_is_left_is_read_without_a_second_copy():
+    kept = pa.array([None, *(b"%d some words\n" % i * 700 for i in range(2999))], pa.binary())
+    tracemalloc.start()
+    texts = repeats.readable().func(kept)
+    held = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert held < kept.nbytes * 1.5  # the result, with room to grow
+    assert texts.to_pylist() == [(k or b"").decode() for k in kept.to_pylist()]
